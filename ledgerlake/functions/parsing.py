@@ -67,10 +67,11 @@ def parse_datetime(value) -> Column:
     t = trim_spaces(value)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, DATETIME_PATTERN, i).cast("int")
+        return F.regexp_extract(t, DATETIME_PATTERN, i).try_cast("int")
 
+    # make_timestamp would roll a 60th second over into the next minute.
     return F.when(
-        t.rlike(DATETIME_PATTERN),
+        t.rlike(DATETIME_PATTERN) & (part(6) < 60),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
     )
 
