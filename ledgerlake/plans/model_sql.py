@@ -179,3 +179,26 @@ def with_model(select_sql: str, as_of: str = "2025-01-01") -> str:
     if body.startswith(","):
         return ctes + body
     return ctes + "\n" + body
+
+
+# Each layer table as a complete statement.
+SILVER_CUSTOMERS_SQL = with_model("SELECT * FROM silver_customers")
+SILVER_EMPLOYEES_SQL = with_model("SELECT * FROM silver_employees")
+SILVER_PRODUCTS_SQL = with_model("SELECT * FROM silver_products")
+SILVER_ORDERS_SQL = with_model("SELECT * FROM silver_orders")
+DIM_CUSTOMERS_SQL = with_model("SELECT * FROM dim_customers")
+DIM_EMPLOYEES_SQL = with_model("SELECT * FROM dim_employees")
+DIM_PRODUCTS_SQL = with_model("SELECT * FROM dim_products")
+FACT_ORDERS_SQL = with_model("SELECT * FROM fact_orders")
+
+LAYER_SQL = {
+    "silver_customers": SILVER_CUSTOMERS_SQL,
+    "silver_employees": SILVER_EMPLOYEES_SQL,
+    "silver_products": SILVER_PRODUCTS_SQL,
+    "silver_orders": SILVER_ORDERS_SQL,
+    "dim_customers": DIM_CUSTOMERS_SQL,
+    "dim_employees": DIM_EMPLOYEES_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "fact_orders": FACT_ORDERS_SQL,
+    "gold_from_raw": FACT_ORDERS_SQL,
+}
