@@ -40,7 +40,7 @@ def _stamp(loaded_at) -> Column:
 def customer_columns() -> list[Column]:
     """Typed customer columns from a customer feed."""
     return [
-        F.col("CustomerID").cast("bigint").alias("CustomerID"),
+        F.col("CustomerID").try_cast("bigint").alias("CustomerID"),
         trim_spaces("FirstName").alias("FirstName"),
         trim_spaces("LastName").alias("LastName"),
         trim_spaces("Country").alias("Country"),
@@ -50,9 +50,9 @@ def customer_columns() -> list[Column]:
 
 def employee_columns() -> list[Column]:
     """Typed employee columns from an HR feed; a manager of 0 means none."""
-    manager = F.col("ManagerID").cast("bigint")
+    manager = F.col("ManagerID").try_cast("bigint")
     return [
-        F.col("EmployeeID").cast("bigint").alias("EmployeeID"),
+        F.col("EmployeeID").try_cast("bigint").alias("EmployeeID"),
         trim_spaces("FirstName").alias("FirstName"),
         trim_spaces("LastName").alias("LastName"),
         trim_spaces("Department").alias("Department"),
@@ -66,7 +66,7 @@ def employee_columns() -> list[Column]:
 def product_columns() -> list[Column]:
     """Typed product columns from a product catalogue."""
     return [
-        F.col("ProductID").cast("bigint").alias("ProductID"),
+        F.col("ProductID").try_cast("bigint").alias("ProductID"),
         trim_spaces("Product").alias("Product"),
         trim_spaces("Category").alias("Category"),
         parse_money("Price").alias("Price"),
@@ -77,10 +77,10 @@ def order_columns(source: Column | str) -> list[Column]:
     """Typed order-line columns; both order feeds are typed alike."""
     tag = F.lit(source) if isinstance(source, str) else source
     return [
-        F.col("OrderID").cast("bigint").alias("OrderID"),
-        F.col("ProductID").cast("bigint").alias("ProductID"),
-        F.col("CustomerID").cast("bigint").alias("CustomerID"),
-        F.col("SalesPersonID").cast("bigint").alias("SalesPersonID"),
+        F.col("OrderID").try_cast("bigint").alias("OrderID"),
+        F.col("ProductID").try_cast("bigint").alias("ProductID"),
+        F.col("CustomerID").try_cast("bigint").alias("CustomerID"),
+        F.col("SalesPersonID").try_cast("bigint").alias("SalesPersonID"),
         parse_date("OrderDate").alias("OrderDate"),
         parse_date("ShipDate").alias("ShipDate"),
         trim_spaces("OrderStatus").alias("OrderStatus"),

@@ -16,6 +16,7 @@ from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, build_gold
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import reports as R
+from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.sources.feeds import read_feeds
 
 
@@ -257,3 +258,46 @@ def dash_yoy_change(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def salesperson_year_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.salesperson_year_matrix(gold_from_feeds(spark, feed_dir))
+
+
+# --------------------------------------------------------- warehouse
+
+# Ad hoc question answered over the stored gold tables by ``run_gold_sql``:
+# sales, units and orders per customer country and year.
+GOLD_SQL_EXAMPLE = """
+SELECT c.Country, f.OrderYear, CAST(SUM(f.Sales) AS DECIMAL(22,2)) AS TotalSales,
+       CAST(SUM(f.Quantity) AS BIGINT) AS TotalQuantity, COUNT(DISTINCT f.OrderID) AS Orders
+FROM fact_orders f JOIN dim_customers c ON f.CustomerID = c.CustomerID
+GROUP BY c.Country, f.OrderYear
+"""
+
+
+def land_bronze(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Land the five feeds as bronze text tables; returns rows per table."""
+    return Warehouse(spark).land_bronze(read_feeds(spark, feed_dir))
+
+
+def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Full refresh that publishes only when all checks pass; returns failing checks."""
+    return Warehouse(spark).refresh(read_feeds(spark, feed_dir))
+
+
+def warehouse_refresh_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Full refresh publishing accepted rows; returns the quarantined rows."""
+    return Warehouse(spark).refresh_with_quarantine(read_feeds(spark, feed_dir))
+
+
+def run_gold_sql(spark: SparkSession, feed_dir: str, text: str = GOLD_SQL_EXAMPLE) -> DataFrame:
+    """Publish gold from the feeds, then answer SQL ``text`` over the stored tables."""
+    wh = Warehouse(spark)
+    wh.create()
+    wh.publish_gold(gold_from_feeds(spark, feed_dir))
+    return wh.sql(text)
+
+
+def dashboard_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Publish gold once, then write every dashboard dataset to its own folder."""
+    wh = Warehouse(spark)
+    wh.create()
+    wh.publish_gold(gold_from_feeds(spark, feed_dir))
+    return wh.dashboard_snapshot()
