@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import checks as C
+from ledgerlake.operators import hierarchy as H
 from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, build_gold
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import dashboard as D
@@ -301,3 +302,21 @@ def dashboard_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
     wh.create()
     wh.publish_gold(gold_from_feeds(spark, feed_dir))
     return wh.dashboard_snapshot()
+
+
+# --------------------------------------------------------- hierarchy
+
+def manager_cycles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Employees whose chain of managers loops back to them."""
+    return H.manager_cycles(silver_tables(read_feeds(spark, feed_dir))["silver_employees"])
+
+
+def reporting_chain(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Top of the management chain and the levels to it, per employee."""
+    return H.reporting_chain(gold_from_feeds(spark, feed_dir).employees)
+
+
+def team_sales_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales of each manager's whole team, everyone below them included."""
+    gold = gold_from_feeds(spark, feed_dir)
+    return H.team_sales_rollup(gold.employees, gold.fact)
