@@ -202,14 +202,15 @@ ORDER_KEY = ["OrderID", "ProductID"]
 _ORDER_VALUES = [c for c in ORDER_COLUMNS if c not in ORDER_KEY] + ["SourceSystem"]
 
 
-def typed_order_lines(raw: DataFrame) -> DataFrame:
+def typed_order_lines(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type raw tagged order lines and flag row-level problems in ``_problem``.
 
     A blank input ShipDate means not shipped; a non-blank one must be a
     real date.  Negative quantities and over-long texts are bad values.
+    Columns named in ``keep`` are carried along unchanged.
     """
     typed = raw.select(*order_columns(F.col("SourceSystem")),
-                       (~is_blank("ShipDate")).alias("_ship_given"))
+                       (~is_blank("ShipDate")).alias("_ship_given"), *keep)
     extra_bad = ((F.col("_ship_given") & F.col("ShipDate").isNull())
                  | (F.col("Quantity") < 0))
     return (typed.withColumn("_problem", row_problem(ORDER_REQUIRED, ORDER_TEXT_LIMITS, extra_bad))

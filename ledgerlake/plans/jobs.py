@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import checks as C
 from ledgerlake.operators import hierarchy as H
 from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, build_gold
+from ledgerlake.operators.merge import upsert_drops
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import reports as R
 from ledgerlake.plans.warehouse import Warehouse
+from ledgerlake.session import checkpoint_root, scratch_path
+from ledgerlake.streaming import drops_stream as S
+from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
 from ledgerlake.sources.feeds import read_feeds
 
 
@@ -320,3 +324,55 @@ def team_sales_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Sales of each manager's whole team, everyone below them included."""
     gold = gold_from_feeds(spark, feed_dir)
     return H.team_sales_rollup(gold.employees, gold.fact)
+
+
+# ------------------------------------------------------------- drops
+
+def read_drop_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return spark.read.schema(DROP_LINE_SCHEMA).parquet(f"{feed_dir.rstrip('/')}/order_drops.parquet")
+
+
+def ingest_order_drops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Parse the raw daily order files into bronze order rows of text."""
+    rows, _rejects = parse_drop_lines(read_drop_lines(spark, feed_dir))
+    return rows
+
+
+def drops_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The fact with every order line replaced by its latest valid drop version."""
+    rows, _rejects = parse_drop_lines(read_drop_lines(spark, feed_dir))
+    merged, _invalid = upsert_drops(gold_from_feeds(spark, feed_dir), rows)
+    return merged
+
+
+# ---------------------------------------------------------- streaming
+
+def _published_dimensions(spark: SparkSession, feed_dir: str) -> Gold:
+    """Dimensions built once and checkpointed, so each micro-batch joins stored rows."""
+    gold = gold_from_feeds(spark, feed_dir)
+    checkpoint_root(spark)
+    return Gold(gold.customers.checkpoint(eager=True), gold.employees.checkpoint(eager=True),
+                gold.products.checkpoint(eager=True), gold.fact)
+
+
+def _drop_source(feed_dir: str) -> str:
+    return f"{feed_dir.rstrip('/')}/order_drops*.parquet"
+
+
+def order_drops_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the drop files and return the latest valid version of each order line."""
+    out = scratch_path(spark, "order-drops-stream")
+    dims = _published_dimensions(spark, feed_dir)
+    lines = S.read_drop_stream(spark, _drop_source(feed_dir))
+    for query in S.start_version_queries(lines, dims, out):
+        query.awaitTermination()
+    return S.current_order_lines(spark, out)
+
+
+def drop_sales_by_day_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the drop files and return running daily sales over the kept versions."""
+    out = scratch_path(spark, "drop-sales-by-day")
+    dims = _published_dimensions(spark, feed_dir)
+    lines = S.read_drop_stream(spark, _drop_source(feed_dir))
+    S.start_daily_query(lines, dims, out).awaitTermination()
+    return S.daily_sales(spark, out)

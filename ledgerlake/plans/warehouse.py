@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import checks as C
-from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, build_gold
+from ledgerlake.operators.gold import DEFAULT_AS_OF, ORDER_KEY, Gold, build_gold
+from ledgerlake.operators.merge import judge_drop_rows, latest_versions, merge_into_fact
 from ledgerlake.operators.quarantine import quarantine
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import dashboard as D
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import checkpoint_root, warehouse_root
+from ledgerlake.sources.drops import parse_drop_lines
 from ledgerlake.sources.feeds import (
     BRONZE_TABLES,
     FEED_COLUMNS,
@@ -59,6 +61,12 @@ DASHBOARD_DATASETS = {
 }
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise in the shared checkpoint folder, cutting the lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -221,6 +229,36 @@ class Warehouse:
         self.publish(silver, gold)
         return self.read(QUARANTINE_TABLE).drop("loaded_at")
 
+    def apply_drops(self, drop_lines: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+        """Merge parsed drop files into the stored fact, rewriting only touched years.
+
+        Malformed lines and invalid rows go to the ``drop_rejects`` table.
+        The years touched are those of the winning versions and of the
+        lines they replace; only those ``OrderYear`` partitions are read,
+        merged, checkpointed and overwritten (dynamic partition overwrite).
+        Running it again with the same drops changes nothing but loaded_at.
+        Returns the rejected rows.
+        """
+        loaded_at = loaded_at or _now()
+        rows, malformed = parse_drop_lines(drop_lines)
+        gold = self.gold()
+        judged = judge_drop_rows(rows, gold)
+        winners = _cut(latest_versions(judged.where(F.col("reason").isNull()).drop("reason")))
+        fact = self.read("fact_orders")
+        replaced_years = fact.join(winners.select(*ORDER_KEY), ORDER_KEY, "left_semi").select("OrderYear")
+        years = (winners.select(F.year("OrderDate").alias("OrderYear")).unionByName(replaced_years)
+                 .distinct())
+        touched = fact.join(years, "OrderYear", "left_semi")
+        merged = _cut(merge_into_fact(touched, winners, loaded_at))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("OrderYear").parquet(self.path("fact_orders")))
+        self._declare("fact_orders", merged.schema)
+        rejects = (malformed.select("DropFile", "LineNo", F.lit("malformed_line").alias("reason"))
+                   .unionByName(judged.where(F.col("reason").isNotNull())
+                                .select("DropFile", "LineNo", "reason")))
+        self._write("drop_rejects", rejects.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
+        return self.read("drop_rejects")
+
     # ------------------------------------------------------------ reading
 
     def read(self, table: str) -> DataFrame:
