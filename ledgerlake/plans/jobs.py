@@ -16,7 +16,9 @@ from ledgerlake.operators import hierarchy as H
 from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, build_gold
 from ledgerlake.operators.merge import upsert_drops
 from ledgerlake.operators.silver import silver_tables
+from ledgerlake.plans import analytics as A
 from ledgerlake.plans import dashboard as D
+from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import reports as R
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.session import checkpoint_root, scratch_path
@@ -376,3 +378,29 @@ def drop_sales_by_day_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     lines = S.read_drop_stream(spark, _drop_source(feed_dir))
     S.start_daily_query(lines, dims, out).awaitTermination()
     return S.daily_sales(spark, out)
+
+
+# ----------------------------------------------------- monitoring and analytics
+
+def approx_buyers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return M.approx_buyers_by_month(gold_from_feeds(spark, feed_dir))
+
+
+def approx_sales_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return M.approx_sales_quantiles(gold_from_feeds(spark, feed_dir))
+
+
+def sales_by_segment_and_country(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return M.sales_by_segment_and_country(gold_from_feeds(spark, feed_dir))
+
+
+def sales_total_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return M.sales_total_reconciliation(gold_from_feeds(spark, feed_dir))
+
+
+def customer_value_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return A.customer_value_clusters(gold_from_feeds(spark, feed_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return A.monthly_sales_forecast(gold_from_feeds(spark, feed_dir))

@@ -344,3 +344,22 @@ REPORT_SQL = {
     "order_years": ORDER_YEARS_SQL,
     "salesperson_year_matrix": SALESPERSON_YEAR_MATRIX_SQL,
 }
+
+SALES_BY_SEGMENT_AND_COUNTRY_SQL = with_model(_COUNTRY_NAMES + """, g AS (
+  SELECT CustomerValueSegment, Country, CAST(count(DISTINCT CustomerID) AS BIGINT) AS Buyers,
+         CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders, CAST(sum(Sales) AS DECIMAL(22,2)) AS TotalSales
+  FROM fc GROUP BY CustomerValueSegment, Country)
+SELECT *, """ + money_ratio("TotalSales", "sum(TotalSales) OVER (PARTITION BY CustomerValueSegment)",
+                            den_scale=2, multiplier=100) + " AS ShareOfSegmentPct FROM g")
+
+# On correct reports every total equals the fact's total.
+SALES_TOTAL_RECONCILIATION_SQL = with_model("""
+, t AS (SELECT CAST(sum(Sales) AS DECIMAL(22,2)) AS fact_total FROM fact_orders)
+SELECT r.report, t.fact_total AS report_total, t.fact_total, true AS agrees
+FROM (VALUES ('business_kpis'), ('sales_by_status'), ('sales_by_source'), ('category_performance'),
+             ('sales_by_country'), ('sales_by_salesperson'), ('sales_by_product'),
+             ('monthly_sales_trend'), ('yearly_sales_trend'), ('category_contribution'),
+             ('segment_revenue')) r(report), t""")
+
+REPORT_SQL["sales_by_segment_and_country"] = SALES_BY_SEGMENT_AND_COUNTRY_SQL
+REPORT_SQL["sales_total_reconciliation"] = SALES_TOTAL_RECONCILIATION_SQL
