@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 MONEY_PATTERN = r"^-?[0-9]{1,10}(\.[0-9]+)?\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 MONEY_TYPE = "decimal(12,2)"
 
@@ -54,26 +54,23 @@ def parse_money(value) -> Column:
 
 
 def parse_date(value) -> Column:
-    """A real calendar day written yyyy-M-d, else NULL."""
+    """A real calendar day written yyyy-M-d, else NULL.
+
+    The pattern fixes the layout; the cast then rejects days that do not
+    exist (2001-02-30, 1988-4-31).
+    """
     t = trim_spaces(value)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-M-d"))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))
 
 
 def parse_datetime(value) -> Column:
     """A real wall-clock time written yyyy-M-d H:m:s, else NULL.
 
-    Built from its parts so the result is time-zone free (timestamp_ntz).
+    Cast to timestamp_ntz, so the result is time-zone free; the cast
+    rejects impossible days, hour 24 and second 60.
     """
     t = trim_spaces(value)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DATETIME_PATTERN, i).try_cast("int")
-
-    # make_timestamp would roll a 60th second over into the next minute.
-    return F.when(
-        t.rlike(DATETIME_PATTERN) & (part(6) < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(t.rlike(DATETIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def money_is_valid(value) -> Column:

@@ -84,23 +84,47 @@ class Gold:
 
 # ---------------------------------------------------------------- helpers
 
-def key_versions(df: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
-    """Per key: the smallest and largest value tuple, and whether they agree.
+def row_fingerprints(value_columns: list[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row's values.
 
-    ``_single`` is true exactly when every row of the key carries the same
-    values, i.e. the key has one distinct row.
+    Each column's null flag is hashed beside its value, so rows that
+    differ only in where their nulls sit never share a hash.  Two
+    versions of one key are told apart unless both hashes collide
+    (odds about 2^-128 per pair).
     """
-    version = F.struct(*[F.col(c) for c in value_columns])
-    return (df.groupBy(*keys)
-            .agg(F.min(version).alias("_lo"), F.max(version).alias("_hi"))
-            .withColumn("_single", F.col("_lo").eqNullSafe(F.col("_hi"))))
+    parts: list[Column] = []
+    for c in value_columns:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.xxhash64(*parts), F.xxhash64(F.lit("second"), *parts)
+
+
+def key_versions(df: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
+    """Per non-null key: ``_single``, true exactly when all its rows carry the same values."""
+    h1, h2 = row_fingerprints(value_columns)
+    present = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+    return (present.groupBy(*keys)
+            .agg(F.min(h1).alias("_h1_lo"), F.max(h1).alias("_h1_hi"),
+                 F.min(h2).alias("_h2_lo"), F.max(h2).alias("_h2_hi"))
+            .select(*keys, ((F.col("_h1_lo") == F.col("_h1_hi"))
+                            & (F.col("_h2_lo") == F.col("_h2_hi"))).alias("_single")))
 
 
 def single_version_rows(df: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
-    """The one distinct row of every key that has exactly one."""
-    return (key_versions(df, keys, value_columns)
-            .where("_single")
-            .select(*keys, *[F.col("_lo")[c].alias(c) for c in value_columns]))
+    """The one distinct row of every key that has exactly one.
+
+    Per key only the smallest and largest of two row hashes travel through
+    the shuffle (a hash aggregate, combined on each task before it, so a
+    key repeated across a third of the table costs one small row per
+    task).  Keys whose hashes agree have one distinct version; the rows are
+    then hash-joined to those keys on their key partitioning, and exact
+    repeats collapse in a distinct that needs no further shuffle.
+    Rows with a null key are never accepted.
+    """
+    present = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
+    single = key_versions(present, keys, value_columns).where("_single").select(*keys)
+    return (present.select(*keys, *value_columns)
+            .join(single.hint("shuffle_hash"), keys, "left_semi")
+            .distinct())
 
 
 def any_null(columns: list[str]) -> Column:

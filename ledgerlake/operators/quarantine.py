@@ -23,6 +23,7 @@ from ledgerlake.operators.gold import (
     employee_problem,
     key_versions,
     product_problem,
+    single_version_rows,
     typed_order_lines,
 )
 from ledgerlake.operators.silver import (
@@ -61,8 +62,7 @@ def order_rejects(order_feed: DataFrame, order_archive_feed: DataFrame, gold: Go
     duplicates = (raw.distinct()
                   .join(versions.where(~F.col("_single")).select(*ORDER_KEY), ORDER_KEY, "left_semi")
                   .select("SourceSystem", *ORDER_KEY, F.lit("duplicate_key").alias("reason")))
-    single = versions.where("_single").select(
-        *ORDER_KEY, *[F.col("_lo")[c].alias(c) for c in _ORDER_VALUES])
+    single = single_version_rows(raw, ORDER_KEY, _ORDER_VALUES)
     typed = typed_order_lines(single)
     customers = gold.customers.select("CustomerID", F.lit(True).alias("_c"))
     products = gold.products.select("ProductID", F.lit(True).alias("_p"))
