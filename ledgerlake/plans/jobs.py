@@ -20,8 +20,9 @@ from ledgerlake.plans import analytics as A
 from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import reports as R
+from ledgerlake.plans.serving import served_gold
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.session import checkpoint_root, scratch_path
+from ledgerlake.session import scratch_path
 from ledgerlake.streaming import drops_stream as S
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
 from ledgerlake.sources.feeds import read_feeds
@@ -32,38 +33,55 @@ def gold_from_feeds(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) ->
     return build_gold(read_feeds(spark, feed_dir), as_of)
 
 
+def report_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Gold:
+    """The star schema reports read: stored once per state of the feeds."""
+    return served_gold(spark, feed_dir, as_of)
+
+
 # ------------------------------------------------------------ layers
 
 def silver_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return silver_tables(read_feeds(spark, feed_dir))["silver_customers"]
+    """Replace the stored silver customer table; returns it as stored."""
+    return Warehouse(spark).replace(
+        "silver_customers", silver_tables(read_feeds(spark, feed_dir))["silver_customers"])
 
 
 def silver_employees(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return silver_tables(read_feeds(spark, feed_dir))["silver_employees"]
+    """Replace the stored silver employee table; returns it as stored."""
+    return Warehouse(spark).replace(
+        "silver_employees", silver_tables(read_feeds(spark, feed_dir))["silver_employees"])
 
 
 def silver_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return silver_tables(read_feeds(spark, feed_dir))["silver_products"]
+    """Replace the stored silver product table; returns it as stored."""
+    return Warehouse(spark).replace(
+        "silver_products", silver_tables(read_feeds(spark, feed_dir))["silver_products"])
 
 
 def silver_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return silver_tables(read_feeds(spark, feed_dir))["silver_orders"]
+    """Replace the stored silver order table; returns it as stored."""
+    return Warehouse(spark).replace(
+        "silver_orders", silver_tables(read_feeds(spark, feed_dir))["silver_orders"])
 
 
 def dim_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return gold_from_feeds(spark, feed_dir).customers
+    """Replace the stored customer dimension; returns it as stored."""
+    return Warehouse(spark).replace("dim_customers", gold_from_feeds(spark, feed_dir).customers)
 
 
 def dim_employees(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return gold_from_feeds(spark, feed_dir).employees
+    """Replace the stored employee dimension; returns it as stored."""
+    return Warehouse(spark).replace("dim_employees", gold_from_feeds(spark, feed_dir).employees)
 
 
 def dim_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return gold_from_feeds(spark, feed_dir).products
+    """Replace the stored product dimension; returns it as stored."""
+    return Warehouse(spark).replace("dim_products", gold_from_feeds(spark, feed_dir).products)
 
 
 def fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return gold_from_feeds(spark, feed_dir).fact
+    """Replace the stored fact (every OrderYear partition); returns it as stored."""
+    return Warehouse(spark).replace("fact_orders", gold_from_feeds(spark, feed_dir).fact)
 
 
 def gold_from_raw(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -100,171 +118,172 @@ def data_quality_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ------------------------------------------------------- exploration
 
 def order_date_range(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.order_date_range(gold_from_feeds(spark, feed_dir))
+    return R.order_date_range(report_gold(spark, feed_dir))
 
 
 def shipping_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.shipping_lag(gold_from_feeds(spark, feed_dir))
+    return R.shipping_lag(report_gold(spark, feed_dir))
 
 
 def employee_ages(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.employee_ages(gold_from_feeds(spark, feed_dir))
+    return R.employee_ages(report_gold(spark, feed_dir))
 
 
 def age_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.age_by_department(gold_from_feeds(spark, feed_dir))
+    return R.age_by_department(report_gold(spark, feed_dir))
 
 
 def orders_by_year(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.orders_by_year(gold_from_feeds(spark, feed_dir))
+    return R.orders_by_year(report_gold(spark, feed_dir))
 
 
 def business_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.business_kpis(gold_from_feeds(spark, feed_dir))
+    return R.business_kpis(report_gold(spark, feed_dir))
 
 
 def sales_by_status(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.sales_by_status(gold_from_feeds(spark, feed_dir))
+    return R.sales_by_status(report_gold(spark, feed_dir))
 
 
 def sales_by_source(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.sales_by_source(gold_from_feeds(spark, feed_dir))
+    return R.sales_by_source(report_gold(spark, feed_dir))
 
 
 def category_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.category_performance(gold_from_feeds(spark, feed_dir))
+    return R.category_performance(report_gold(spark, feed_dir))
 
 
 def sales_by_country(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.sales_by_country(gold_from_feeds(spark, feed_dir))
+    return R.sales_by_country(report_gold(spark, feed_dir))
 
 
 def salary_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.salary_by_department(gold_from_feeds(spark, feed_dir))
+    return R.salary_by_department(report_gold(spark, feed_dir))
 
 
 def sales_by_salesperson(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.sales_by_salesperson(gold_from_feeds(spark, feed_dir))
+    return R.sales_by_salesperson(report_gold(spark, feed_dir))
 
 
 def segment_distribution(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.segment_distribution(gold_from_feeds(spark, feed_dir))
+    return R.segment_distribution(report_gold(spark, feed_dir))
 
 
 def sales_by_product(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.sales_by_product(gold_from_feeds(spark, feed_dir))
+    return R.sales_by_product(report_gold(spark, feed_dir))
 
 
 # --------------------------------------------------------- analytics
 
 def monthly_sales_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.monthly_sales_trend(gold_from_feeds(spark, feed_dir))
+    return R.monthly_sales_trend(report_gold(spark, feed_dir))
 
 
 def yearly_sales_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.yearly_sales_trend(gold_from_feeds(spark, feed_dir))
+    return R.yearly_sales_trend(report_gold(spark, feed_dir))
 
 
 def running_total_by_year(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.running_total_by_year(gold_from_feeds(spark, feed_dir))
+    return R.running_total_by_year(report_gold(spark, feed_dir))
 
 
 def moving_average_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.moving_average_sales(gold_from_feeds(spark, feed_dir))
+    return R.moving_average_sales(report_gold(spark, feed_dir))
 
 
 def salesperson_yoy(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.salesperson_yoy(gold_from_feeds(spark, feed_dir))
+    return R.salesperson_yoy(report_gold(spark, feed_dir))
 
 
 def salesperson_next_year(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.salesperson_next_year(gold_from_feeds(spark, feed_dir))
+    return R.salesperson_next_year(report_gold(spark, feed_dir))
 
 
 def category_contribution(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.category_contribution(gold_from_feeds(spark, feed_dir))
+    return R.category_contribution(report_gold(spark, feed_dir))
 
 
 def product_share_of_category(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.product_share_of_category(gold_from_feeds(spark, feed_dir))
+    return R.product_share_of_category(report_gold(spark, feed_dir))
 
 
 def segment_overview(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.segment_overview(gold_from_feeds(spark, feed_dir))
+    return R.segment_overview(report_gold(spark, feed_dir))
 
 
 def segment_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.segment_revenue(gold_from_feeds(spark, feed_dir))
+    return R.segment_revenue(report_gold(spark, feed_dir))
 
 
 def customer_rank_in_segment(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.customer_rank_in_segment(gold_from_feeds(spark, feed_dir))
+    return R.customer_rank_in_segment(report_gold(spark, feed_dir))
 
 
 def monthly_sales_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.monthly_sales_summary(gold_from_feeds(spark, feed_dir))
+    """Replace the stored fact and publish the monthly summary view; returns the view."""
+    return Warehouse(spark).publish_monthly_view(gold_from_feeds(spark, feed_dir).fact)
 
 
 # --------------------------------------------------------- dashboard
 
 def dash_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_kpis(gold_from_feeds(spark, feed_dir))
+    return D.dash_kpis(report_gold(spark, feed_dir))
 
 
 def dash_monthly_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_monthly_sales(gold_from_feeds(spark, feed_dir))
+    return D.dash_monthly_sales(report_gold(spark, feed_dir))
 
 
 def dash_category_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_category_sales(gold_from_feeds(spark, feed_dir))
+    return D.dash_category_sales(report_gold(spark, feed_dir))
 
 
 def dash_country_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_country_sales(gold_from_feeds(spark, feed_dir))
+    return D.dash_country_sales(report_gold(spark, feed_dir))
 
 
 def dash_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_segments(gold_from_feeds(spark, feed_dir))
+    return D.dash_segments(report_gold(spark, feed_dir))
 
 
 def dash_salesperson_yoy(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_salesperson_yoy(gold_from_feeds(spark, feed_dir))
+    return D.dash_salesperson_yoy(report_gold(spark, feed_dir))
 
 
 def dash_running_total(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_running_total(gold_from_feeds(spark, feed_dir))
+    return D.dash_running_total(report_gold(spark, feed_dir))
 
 
 def dash_salary(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_salary(gold_from_feeds(spark, feed_dir))
+    return D.dash_salary(report_gold(spark, feed_dir))
 
 
 def top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.top_products(gold_from_feeds(spark, feed_dir))
+    return D.top_products(report_gold(spark, feed_dir))
 
 
 def dash_category_share(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_category_share(gold_from_feeds(spark, feed_dir))
+    return D.dash_category_share(report_gold(spark, feed_dir))
 
 
 def dash_moving_average(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_moving_average(gold_from_feeds(spark, feed_dir))
+    return D.dash_moving_average(report_gold(spark, feed_dir))
 
 
 def order_years(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.order_years(gold_from_feeds(spark, feed_dir))
+    return D.order_years(report_gold(spark, feed_dir))
 
 
 def running_total_for_year(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.running_total_for_year(gold_from_feeds(spark, feed_dir))
+    return D.running_total_for_year(report_gold(spark, feed_dir))
 
 
 def dash_yoy_change(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.dash_yoy_change(gold_from_feeds(spark, feed_dir))
+    return D.dash_yoy_change(report_gold(spark, feed_dir))
 
 
 def salesperson_year_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return D.salesperson_year_matrix(gold_from_feeds(spark, feed_dir))
+    return D.salesperson_year_matrix(report_gold(spark, feed_dir))
 
 
 # --------------------------------------------------------- warehouse
@@ -298,7 +317,7 @@ def run_gold_sql(spark: SparkSession, feed_dir: str, text: str = GOLD_SQL_EXAMPL
     """Publish gold from the feeds, then answer SQL ``text`` over the stored tables."""
     wh = Warehouse(spark)
     wh.create()
-    wh.publish_gold(gold_from_feeds(spark, feed_dir))
+    wh.publish_gold(report_gold(spark, feed_dir))
     return wh.sql(text)
 
 
@@ -306,7 +325,7 @@ def dashboard_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Publish gold once, then write every dashboard dataset to its own folder."""
     wh = Warehouse(spark)
     wh.create()
-    wh.publish_gold(gold_from_feeds(spark, feed_dir))
+    wh.publish_gold(report_gold(spark, feed_dir))
     return wh.dashboard_snapshot()
 
 
@@ -319,12 +338,12 @@ def manager_cycles(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def reporting_chain(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Top of the management chain and the levels to it, per employee."""
-    return H.reporting_chain(gold_from_feeds(spark, feed_dir).employees)
+    return H.reporting_chain(report_gold(spark, feed_dir).employees)
 
 
 def team_sales_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Sales of each manager's whole team, everyone below them included."""
-    gold = gold_from_feeds(spark, feed_dir)
+    gold = report_gold(spark, feed_dir)
     return H.team_sales_rollup(gold.employees, gold.fact)
 
 
@@ -341,20 +360,32 @@ def ingest_order_drops(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def drops_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The fact with every order line replaced by its latest valid drop version."""
+    """The stored fact with every order line replaced by its latest valid drop version.
+
+    Gold is published from the feeds, then the drops are merged into the
+    stored fact in place: only the OrderYear partitions the drops touch
+    are rewritten, and invalid drop rows go to the ``drop_rejects`` table.
+    Returns the stored fact.
+    """
+    wh = Warehouse(spark)
+    wh.create()
+    wh.publish_gold(gold_from_feeds(spark, feed_dir))
+    wh.apply_drops(read_drop_lines(spark, feed_dir))
+    return wh.read("fact_orders")
+
+
+def drops_merged(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The same merge as ``drops_upsert`` as one lazy plan, storing nothing."""
     rows, _rejects = parse_drop_lines(read_drop_lines(spark, feed_dir))
-    merged, _invalid = upsert_drops(gold_from_feeds(spark, feed_dir), rows)
+    merged, _invalid = upsert_drops(report_gold(spark, feed_dir), rows)
     return merged
 
 
 # ---------------------------------------------------------- streaming
 
 def _published_dimensions(spark: SparkSession, feed_dir: str) -> Gold:
-    """Dimensions built once and checkpointed, so each micro-batch joins stored rows."""
-    gold = gold_from_feeds(spark, feed_dir)
-    checkpoint_root(spark)
-    return Gold(gold.customers.checkpoint(eager=True), gold.employees.checkpoint(eager=True),
-                gold.products.checkpoint(eager=True), gold.fact)
+    """Stored dimensions, so each micro-batch joins rows read from storage."""
+    return report_gold(spark, feed_dir)
 
 
 def _drop_source(feed_dir: str) -> str:
@@ -383,24 +414,24 @@ def drop_sales_by_day_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ----------------------------------------------------- monitoring and analytics
 
 def approx_buyers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return M.approx_buyers_by_month(gold_from_feeds(spark, feed_dir))
+    return M.approx_buyers_by_month(report_gold(spark, feed_dir))
 
 
 def approx_sales_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return M.approx_sales_quantiles(gold_from_feeds(spark, feed_dir))
+    return M.approx_sales_quantiles(report_gold(spark, feed_dir))
 
 
 def sales_by_segment_and_country(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return M.sales_by_segment_and_country(gold_from_feeds(spark, feed_dir))
+    return M.sales_by_segment_and_country(report_gold(spark, feed_dir))
 
 
 def sales_total_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return M.sales_total_reconciliation(gold_from_feeds(spark, feed_dir))
+    return M.sales_total_reconciliation(report_gold(spark, feed_dir))
 
 
 def customer_value_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return A.customer_value_clusters(gold_from_feeds(spark, feed_dir))
+    return A.customer_value_clusters(report_gold(spark, feed_dir))
 
 
 def monthly_sales_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return A.monthly_sales_forecast(gold_from_feeds(spark, feed_dir))
+    return A.monthly_sales_forecast(report_gold(spark, feed_dir))

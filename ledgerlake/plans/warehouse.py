@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import checks as C
-from ledgerlake.operators.gold import DEFAULT_AS_OF, ORDER_KEY, Gold, build_gold
+from ledgerlake.operators.gold import DEFAULT_AS_OF, FACT_COLUMNS, ORDER_KEY, Gold, build_gold
 from ledgerlake.operators.merge import judge_drop_rows, latest_versions, merge_into_fact
 from ledgerlake.operators.quarantine import quarantine
 from ledgerlake.operators.silver import silver_tables
@@ -153,6 +153,18 @@ class Warehouse:
         writer.parquet(self.path(table))
         self._declare(table, df.schema)
 
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace one stored table with ``df``; returns the table as stored."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self._write(table, df)
+        return self.read(table)
+
+    def publish_monthly_view(self, fact: DataFrame) -> DataFrame:
+        """Replace the stored fact and publish the monthly summary view over it."""
+        self.replace("fact_orders", fact)
+        self._declare_view()
+        return self.monthly_view()
+
     @staticmethod
     def _bronze(feed: DataFrame, name: str, loaded_at) -> DataFrame:
         return as_strings(feed, name).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
@@ -262,7 +274,9 @@ class Warehouse:
     # ------------------------------------------------------------ reading
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        """A stored table; the fact keeps its declared column order."""
+        df = self.spark.read.parquet(self.path(table))
+        return df.select(*FACT_COLUMNS) if table == "fact_orders" else df
 
     def gold(self) -> Gold:
         """The published star schema, read from storage."""
