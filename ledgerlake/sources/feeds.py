@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.session import checkpoint_root
+
 # Column order of each feed, as exported upstream.
 CUSTOMER_COLUMNS = ["CustomerID", "FirstName", "LastName", "Country", "Score"]
 EMPLOYEE_COLUMNS = ["EmployeeID", "FirstName", "LastName", "Department", "BirthDate",
@@ -100,3 +102,67 @@ def feed_schema(name: str) -> T.StructType:
 def as_strings(df: DataFrame, name: str) -> DataFrame:
     """Every column of a feed as text, as written (ids as decimal digits)."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in FEED_COLUMNS[name]])
+
+
+# File names of the five CSV exports in an export folder.
+CSV_FILES = {
+    "customer_feed": "Customers.csv",
+    "employee_feed": "Employees.csv",
+    "product_feed": "Products.csv",
+    "order_feed": "Orders.csv",
+    "order_archive_feed": "OrdersArchive.csv",
+}
+
+_CORRUPT = "_corrupt_record"
+# A null marker no export contains, so that ``\N`` reaches us as text.
+_NO_NULL_MARKER = "\u0001"
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected lines) of one CSV export with a header line.
+
+    Fields are comma-separated; ``"`` encloses a field and ``""`` is a
+    quote.  A blank field stays ``''`` and ``\\N`` is NULL.  A line with
+    fewer or more fields than the header names is rejected whole rather
+    than padded.  The parse is checkpointed before the rejects are split
+    off, so later column pruning cannot hide a short line.  Ids become
+    ``bigint`` (NULL if not a whole number), as in the Parquet exports.
+    """
+    columns = FEED_COLUMNS[name]
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns]
+                          + [T.StructField(_CORRUPT, T.StringType(), True)])
+    parsed = (spark.read.schema(schema)
+              .option("header", True).option("quote", '"').option("escape", '"')
+              .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "")
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
+              .csv(path))
+    checkpoint_root(spark)
+    parsed = parsed.checkpoint(eager=True)
+    ids = set(FEED_ID_COLUMNS[name])
+
+    def field(c: str):
+        text = F.coalesce(F.col(c), F.lit(""))
+        value = F.when(text != "\\N", text)
+        return (F.trim(value).try_cast("bigint") if c in ids else value).alias(c)
+
+    rows = parsed.where(F.col(_CORRUPT).isNull()).select(*[field(c) for c in columns])
+    rejected = parsed.where(F.col(_CORRUPT).isNotNull()).select(
+        F.lit(name).alias("feed"), F.col(_CORRUPT).alias("line"))
+    return rows, rejected
+
+
+def read_csv_feeds(spark: SparkSession, folder: str,
+                   files: dict[str, str] | None = None) -> tuple[Feeds, DataFrame]:
+    """The five feeds from CSV exports in ``folder``, and every rejected line."""
+    names = files or CSV_FILES
+    frames, rejects = {}, None
+    for name in FEED_COLUMNS:
+        rows, bad = read_csv_feed(spark, f"{folder.rstrip('/')}/{names[name]}", name)
+        frames[name] = rows
+        rejects = bad if rejects is None else rejects.unionByName(bad)
+    return feeds_from_frames(frames), rejects
+
+
+def feed_from_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """A feed from literal rows (ids as integers, other fields as text)."""
+    return spark.createDataFrame(rows, feed_schema(name))
