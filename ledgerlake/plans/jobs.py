@@ -20,7 +20,7 @@ from ledgerlake.plans import analytics as A
 from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import reports as R
-from ledgerlake.plans.serving import served_gold
+from ledgerlake.plans.serving import feeds_fingerprint, path_exists, served_gold, touch
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.session import scratch_path
 from ledgerlake.streaming import drops_stream as S
@@ -362,14 +362,21 @@ def ingest_order_drops(spark: SparkSession, feed_dir: str) -> DataFrame:
 def drops_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The stored fact with every order line replaced by its latest valid drop version.
 
-    Gold is published from the feeds, then the drops are merged into the
-    stored fact in place: only the OrderYear partitions the drops touch
+    Gold is published from the feeds (skipped when the stored fact was
+    already published from these same feeds and drops), then the drops are
+    merged into the stored fact in place: only the OrderYear partitions the drops touch
     are rewritten, and invalid drop rows go to the ``drop_rejects`` table.
     Returns the stored fact.
     """
     wh = Warehouse(spark)
-    wh.create()
-    wh.publish_gold(gold_from_feeds(spark, feed_dir))
+    # The marker sits inside the fact folder: any full rewrite of the fact
+    # removes it, while the in-place merge (partition overwrite) keeps it.
+    marker = (f"{wh.path('fact_orders')}/_published_from_"
+              f"{feeds_fingerprint(spark, feed_dir, extra_tables=('order_drops',))}")
+    if not path_exists(spark, marker):
+        wh.create()
+        wh.publish_gold(report_gold(spark, feed_dir))
+        touch(spark, marker)
     wh.apply_drops(read_drop_lines(spark, feed_dir))
     return wh.read("fact_orders")
 

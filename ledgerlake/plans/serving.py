@@ -34,10 +34,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def feeds_fingerprint(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> str:
-    """Hash of every feed file's path, size and modification time, and ``as_of``."""
+def feeds_fingerprint(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
+                      extra_tables: tuple[str, ...] = ()) -> str:
+    """Hash of every feed file's path, size and modification time, and ``as_of``.
+
+    ``extra_tables`` names further tables of the folder to include (for
+    example ``order_drops``).
+    """
     entries = [f"as_of={as_of}"]
-    for name in FEED_COLUMNS:
+    for name in [*FEED_COLUMNS, *extra_tables]:
         jpath, fs = _hadoop_fs(spark, f"{feed_dir.rstrip('/')}/{name}.parquet")
         files = fs.listFiles(jpath, True)
         while files.hasNext():
@@ -62,3 +67,13 @@ def served_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
         fs.create(marker, True).close()
     customers, employees, products, fact = (spark.read.parquet(f"{base}/{t}") for t in _GOLD_TABLES)
     return Gold(customers, employees, products, fact.select(*FACT_COLUMNS))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    jpath, fs = _hadoop_fs(spark, path)
+    fs.create(jpath, True).close()
