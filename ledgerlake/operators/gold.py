@@ -116,14 +116,16 @@ def single_version_rows(df: DataFrame, keys: list[str], value_columns: list[str]
     the shuffle (a hash aggregate, combined on each task before it, so a
     key repeated across a third of the table costs one small row per
     task).  Keys whose hashes agree have one distinct version; the rows are
-    then hash-joined to those keys on their key partitioning, and exact
-    repeats collapse in a distinct that needs no further shuffle.
+    then semi-joined to those keys on their key partitioning (adaptive
+    execution picks a hash join when every partition is small enough, a
+    spilling sort-merge join otherwise), and exact repeats collapse in a
+    distinct that needs no further shuffle.
     Rows with a null key are never accepted.
     """
     present = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
     single = key_versions(present, keys, value_columns).where("_single").select(*keys)
     return (present.select(*keys, *value_columns)
-            .join(single.hint("shuffle_hash"), keys, "left_semi")
+            .join(single, keys, "left_semi")
             .distinct())
 
 

@@ -7,12 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes.  UTC keeps load stamps and parsed times stable;
-# AQE re-plans joins by measured size (broadcast when small, split when skewed).
+# AQE re-plans joins by measured size (broadcast when small, split when skewed)
+# and uses a shuffled hash join instead of sort-merge only when every
+# partition's build side measured at most 64 MB, so no hash table can outgrow
+# a task.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
