@@ -18,6 +18,7 @@ from ledgerlake.operators.merge import upsert_drops
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import dashboard as D
+from ledgerlake.plans import lifecycle as L
 from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import reports as R
 from ledgerlake.plans.serving import feeds_fingerprint, path_exists, served_gold, touch
@@ -442,3 +443,20 @@ def customer_value_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.monthly_sales_forecast(report_gold(spark, feed_dir))
+
+
+# ---------------------------------------------------------- lifecycle
+
+def customer_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Buyers per first-order month and how many order again each later month."""
+    return L.customer_cohort_retention(report_gold(spark, feed_dir))
+
+
+def late_entry_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines entered more than 30 days after their order date, per source and year."""
+    return L.late_entry_report(report_gold(spark, feed_dir))
+
+
+def drop_file_arrival_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Days from each drop file's date to its arrival, and files that overtook later ones."""
+    return L.drop_file_arrival_lag(read_drop_lines(spark, feed_dir))
