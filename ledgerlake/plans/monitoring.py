@@ -12,22 +12,35 @@ from ledgerlake.operators.gold import Gold
 from ledgerlake.operators.windows import group_total
 from ledgerlake.plans import reports as R
 
-# Relative standard deviation asked of the distinct-count sketches (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Log2 of the registers of the distinct-count sketches (Apache DataSketches
+# HLL): 2^14 registers give a relative standard error of about 0.8%, so an
+# estimate off by 5% is a six-sigma event.  Small counts are kept exactly
+# (the sketch starts as a list of hashes).
+DISTINCT_LG_K = 14
 # Rank accuracy of the quantile sketch: errors stay within 1/10000 of n.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_buyers_by_month(gold: Gold) -> DataFrame:
-    """Approximate distinct buyers and orders per month with mergeable sketches.
+def monthly_distinct_sketches(gold: Gold) -> DataFrame:
+    """Per month, mergeable HLL sketches of its buyers and orders.
 
-    Each task builds a small sketch per month, so the shuffle moves
-    sketches instead of (month, id) pairs.
+    Each task builds one small sketch per month, so the shuffle moves
+    sketches instead of (month, id) pairs.  Stored sketches can later be
+    merged (``hll_union_agg``) into quarters or years without rereading
+    the fact.
     """
-    return (gold.fact.groupBy("OrderYear", "OrderMonth").agg(
-        F.approx_count_distinct("CustomerID", DISTINCT_RSD).cast("double").alias("ApproxBuyers"),
-        F.approx_count_distinct("OrderID", DISTINCT_RSD).cast("double").alias("ApproxOrders"))
-        .orderBy("OrderYear", "OrderMonth"))
+    return gold.fact.groupBy("OrderYear", "OrderMonth").agg(
+        F.hll_sketch_agg("CustomerID", DISTINCT_LG_K).alias("BuyerSketch"),
+        F.hll_sketch_agg("OrderID", DISTINCT_LG_K).alias("OrderSketch"))
+
+
+def approx_buyers_by_month(gold: Gold) -> DataFrame:
+    """Approximate distinct buyers and orders per month, from the monthly sketches."""
+    return (monthly_distinct_sketches(gold)
+            .select("OrderYear", "OrderMonth",
+                    F.hll_sketch_estimate("BuyerSketch").cast("double").alias("ApproxBuyers"),
+                    F.hll_sketch_estimate("OrderSketch").cast("double").alias("ApproxOrders"))
+            .orderBy("OrderYear", "OrderMonth"))
 
 
 def approx_sales_quantiles(gold: Gold) -> DataFrame:
