@@ -23,8 +23,14 @@ from ledgerlake.functions.parsing import (
     parse_money,
     trim_spaces,
 )
-from ledgerlake.operators.silver import silver_tables
-from ledgerlake.sources.feeds import Feeds
+from ledgerlake.operators.silver import (
+    customer_columns,
+    employee_columns,
+    order_columns,
+    product_columns,
+    silver_tables,
+)
+from ledgerlake.sources.feeds import ORDER_SOURCES, Feeds
 
 # Primary key of each silver table.
 PRIMARY_KEYS = {
@@ -170,17 +176,61 @@ def check_types(feeds: Feeds) -> DataFrame:
     return _union(parts).where(F.col("violations") > 0)
 
 
+# Each feed, the silver table it fills, and its typed columns.
+_FEED_SILVER = {
+    "customer_feed": ("silver_customers", customer_columns),
+    "employee_feed": ("silver_employees", employee_columns),
+    "product_feed": ("silver_products", product_columns),
+    "order_feed": ("silver_orders", lambda: order_columns(ORDER_SOURCES["order_feed"])),
+    "order_archive_feed": ("silver_orders", lambda: order_columns(ORDER_SOURCES["order_archive_feed"])),
+}
+
+
+def _column_violations(feeds: Feeds) -> DataFrame:
+    """(feed, silver table, nulls, type violations), one scan per feed.
+
+    The required-value and type rules both look at single values, so one
+    aggregation over each feed counts the NULLs of its typed (silver)
+    columns and the raw values that break their type rule together.
+    """
+    parts = []
+    for feed, df in feeds.by_name().items():
+        table, typed = _FEED_SILVER[feed]
+        rules = TYPE_RULES[feed]
+        both = df.select(*[F.col(c).alias(f"_raw_{c}") for c in rules], *typed())
+        nulls = [F.count_if(F.col(c).isNull()) for c in REQUIRED_COLUMNS[table]]
+        bad = [F.count_if(~is_blank(F.col(f"_raw_{c}")) & rule(F.col(f"_raw_{c}")))
+               for c, rule in rules.items()]
+        parts.append(both.agg(reduce(lambda a, b: a + b, nulls).cast("bigint").alias("nulls"),
+                              reduce(lambda a, b: a + b, bad).cast("bigint").alias("bad"))
+                     .select(F.lit(feed).alias("feed"), F.lit(table).alias("silver_table"),
+                             "nulls", "bad"))
+    return _union(parts)
+
+
 def data_quality_summary(feeds: Feeds, silver: dict[str, DataFrame] | None = None) -> DataFrame:
-    """One scorecard row per check and table, zeros included."""
-    silver = silver if silver is not None else silver_tables(feeds)
+    """One scorecard row per check and table, zeros included.
+
+    Without ``silver`` the typed tables are derived from ``feeds``, and the
+    not-null and type checks share one scan of each feed.
+    """
     spark: SparkSession = feeds.customers.sparkSession
+    if silver is None:
+        silver = silver_tables(feeds)
+        columns = _column_violations(feeds)
+        not_null = (columns.groupBy(F.col("silver_table").alias("table_name"))
+                    .agg(F.sum("nulls").cast("bigint").alias("violations")))
+        types = columns.select(F.col("feed").alias("table_name"), F.col("bad").alias("violations"))
+    else:
+        not_null = (check_not_null(silver).groupBy("table_name")
+                    .agg(F.sum("null_count").cast("bigint").alias("violations")))
+        types = (check_types(feeds).groupBy("table_name")
+                 .agg(F.sum("violations").cast("bigint").alias("violations")))
     counts = _union([
         check_primary_keys(silver).groupBy("table_name")
         .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
         .select(F.lit("primary_key").alias("check"), "table_name", "violations"),
-        check_not_null(silver).groupBy("table_name")
-        .agg(F.sum("null_count").cast("bigint").alias("violations"))
-        .select(F.lit("not_null").alias("check"), "table_name", "violations"),
+        not_null.select(F.lit("not_null").alias("check"), "table_name", "violations"),
         check_foreign_keys(silver).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
         .select(F.lit("foreign_key").alias("check"), F.lit("silver_orders").alias("table_name"),
                 "violations"),
@@ -188,9 +238,7 @@ def data_quality_summary(feeds: Feeds, silver: dict[str, DataFrame] | None = Non
         .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
         .select(F.lit("manager_exists").alias("check"),
                 F.lit("silver_employees").alias("table_name"), "violations"),
-        check_types(feeds).groupBy("table_name")
-        .agg(F.sum("violations").cast("bigint").alias("violations"))
-        .select(F.lit("types").alias("check"), "table_name", "violations"),
+        types.select(F.lit("types").alias("check"), "table_name", "violations"),
     ])
     card = spark.createDataFrame(SCORECARD, "check string, table_name string")
     return (card.join(counts, ["check", "table_name"], "left")
