@@ -28,6 +28,11 @@ LATE_AFTER_DAYS = 30
 DROP_FILE_PATTERN = r"orders_([0-9]{8})_([^./]+)\.csv$"
 
 
+def utc_date(ts: str) -> F.Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def _pct(part, whole) -> F.Column:
     return round_ratio(part, whole, num_scale=0, den_scale=0, out_scale=2,
                        out_type="decimal(22,2)", multiplier=100)
@@ -78,6 +83,7 @@ def late_entry_report(gold: Gold, days: int = LATE_AFTER_DAYS) -> DataFrame:
 def drop_file_arrival_lag(drop_lines: DataFrame) -> DataFrame:
     """DropFile -> Store, FileDate, ArrivedAt, LagDays, DataLines, OutOfOrder.
 
+    ``LagDays`` counts days from the file date to the UTC day of arrival.
     ``DataLines`` counts non-blank lines after the header.  A file is out of
     order when a file of the same store with an earlier file date arrived
     after it.  Files are few (one per store and day), so the window over a
@@ -94,7 +100,7 @@ def drop_file_arrival_lag(drop_lines: DataFrame) -> DataFrame:
     earlier = (Window.partitionBy("Store").orderBy("FileDate", "DropFile")
                .rowsBetween(Window.unboundedPreceding, -1))
     return (files.select("DropFile", "Store", "FileDate", "ArrivedAt",
-                         F.datediff(F.to_date("ArrivedAt"), F.col("FileDate")).cast("int").alias("LagDays"),
+                         F.datediff(utc_date("ArrivedAt"), F.col("FileDate")).cast("int").alias("LagDays"),
                          "DataLines",
                          F.coalesce(F.max("ArrivedAt").over(earlier) > F.col("ArrivedAt"), F.lit(False))
                          .alias("OutOfOrder"))

@@ -41,7 +41,7 @@ named AS (
            AS FileDate,
          ArrivedAt, DataLines FROM files)
 SELECT DropFile, Store, FileDate, ArrivedAt,
-       CAST(date_diff('day', FileDate, CAST(ArrivedAt AS DATE)) AS INTEGER) AS LagDays,
+       CAST(date_diff('day', FileDate, CAST(timezone('UTC', ArrivedAt) AS DATE)) AS INTEGER) AS LagDays,
        CAST(DataLines AS BIGINT) AS DataLines,
        coalesce(max(ArrivedAt) OVER (PARTITION BY Store ORDER BY FileDate, DropFile
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > ArrivedAt, false)
