@@ -239,8 +239,8 @@ def typed_order_lines(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
                        (~is_blank("ShipDate")).alias("_ship_given"), *keep)
     extra_bad = ((F.col("_ship_given") & F.col("ShipDate").isNull())
                  | (F.col("Quantity") < 0))
-    return (typed.withColumn("_problem", row_problem(ORDER_REQUIRED, ORDER_TEXT_LIMITS, extra_bad))
-            .drop("_ship_given"))
+    names = [c for c in typed.columns if c != "_ship_given"]
+    return typed.select(*names, row_problem(ORDER_REQUIRED, ORDER_TEXT_LIMITS, extra_bad).alias("_problem"))
 
 
 def single_version_orders(raw: DataFrame) -> DataFrame:
@@ -254,8 +254,7 @@ def single_version_orders(raw: DataFrame) -> DataFrame:
 
 
 def with_order_period(df: DataFrame) -> DataFrame:
-    return (df.withColumn("OrderYear", F.year("OrderDate"))
-            .withColumn("OrderMonth", F.month("OrderDate")))
+    return df.select("*", F.year("OrderDate").alias("OrderYear"), F.month("OrderDate").alias("OrderMonth"))
 
 
 def known_dimension_keys(lines: DataFrame, customers: DataFrame, employees: DataFrame,
@@ -276,10 +275,10 @@ def fact_orders(order_feed: DataFrame, order_archive_feed: DataFrame, customers:
     """
     raw = tagged_order_feeds(order_feed, order_archive_feed)
     lines = typed_order_lines(single_version_orders(raw))
-    lines = lines.where(F.col("_problem").isNull()).drop("_problem")
-    lines = known_dimension_keys(lines, customers, employees, products)
-    return with_order_period(lines).select(*[c for c in FACT_COLUMNS if c != "loaded_at"],
-                                           _stamp(loaded_at))
+    lines = known_dimension_keys(lines.where(F.col("_problem").isNull()), customers, employees, products)
+    period = {"OrderYear": F.year("OrderDate"), "OrderMonth": F.month("OrderDate")}
+    return lines.select(*[period[c].alias(c) if c in period else F.col(c)
+                          for c in FACT_COLUMNS if c != "loaded_at"], _stamp(loaded_at))
 
 
 def build_gold(feeds: Feeds, as_of=DEFAULT_AS_OF, loaded_at=None) -> Gold:

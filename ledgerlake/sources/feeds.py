@@ -75,9 +75,12 @@ class Feeds:
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """One feed, with its columns in export order."""
-    df = spark.read.parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*FEED_COLUMNS[name])
+    """One feed, with its columns in export order.
+
+    The declared schema is passed to the reader, so no footer has to be
+    read to infer it, and columns the feed may carry beyond it are pruned.
+    """
+    return spark.read.schema(feed_schema(name)).parquet(f"{feed_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_feeds(spark: SparkSession, feed_dir: str) -> Feeds:
