@@ -11,14 +11,18 @@ The stored copy is keyed by a fingerprint of the feed files (path, size
 and modification time of every file, plus the ``as_of`` date): when a feed
 changes, the next report builds a fresh copy instead of serving stale
 rows.  A copy counts only once its completion marker is written, so a
-build cut short by a lost executor or driver is simply built again.
+build cut short by a lost executor or driver is simply built again.  The
+marker records the tables' schemas, so serving a report reads no Parquet
+footer to infer them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from ledgerlake.operators.gold import DEFAULT_AS_OF, FACT_COLUMNS, Gold, build_gold
 from ledgerlake.session import warehouse_root
@@ -64,11 +68,34 @@ def served_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
             if table == "fact_orders":
                 writer = writer.partitionBy("OrderYear")
             writer.parquet(f"{base}/{table}")
-        fs.create(marker, True).close()
-    customers, employees, products, fact = (spark.read.parquet(f"{base}/{t}") for t in _GOLD_TABLES)
+        schemas = {t: df.schema.jsonValue() for t, df in gold.tables().items()}
+        out = fs.create(marker, True)
+        out.write(bytearray(json.dumps(schemas).encode("utf-8")))
+        out.close()
+    schemas = _read_schemas(spark, marker, fs)
+
+    def read(table: str):
+        reader = spark.read.schema(schemas[table]) if table in schemas else spark.read
+        return reader.parquet(f"{base}/{table}")
+
+    customers, employees, products, fact = (read(t) for t in _GOLD_TABLES)
     return Gold(customers, employees, products, fact.select(*FACT_COLUMNS))
 
 
+def _read_schemas(spark: SparkSession, marker, fs) -> dict[str, T.StructType]:
+    """The table schemas recorded in a completion marker; empty if it records none."""
+    stream = fs.open(marker)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        text = reader.readLine()
+    finally:
+        reader.close()
+    if not text:
+        return {}
+    return {t: T.StructType.fromJson(v) for t, v in json.loads(text).items()}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jpath, fs = _hadoop_fs(spark, path)
     return fs.exists(jpath)
