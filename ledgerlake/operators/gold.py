@@ -281,6 +281,19 @@ def fact_orders(order_feed: DataFrame, order_archive_feed: DataFrame, customers:
                           for c in FACT_COLUMNS if c != "loaded_at"], _stamp(loaded_at))
 
 
+def fact_layout(fact: DataFrame) -> DataFrame:
+    """The fact arranged for storage under ``OrderYear`` folders.
+
+    Range partitioning on (OrderYear, OrderMonth, OrderID) gives each
+    write task a contiguous slice, so a task writes into one or two year
+    folders instead of every year, files come out near the advisory
+    partition size, and each file covers few months (tight min/max
+    statistics for month filters).  The trailing OrderID lets a busy month
+    spread over many tasks.
+    """
+    return fact.repartitionByRange("OrderYear", "OrderMonth", "OrderID")
+
+
 def build_gold(feeds: Feeds, as_of=DEFAULT_AS_OF, loaded_at=None) -> Gold:
     """The star schema computed straight from the feeds, as one lazy plan."""
     customers = dim_customers(silver_customers(feeds.customers, loaded_at), loaded_at)

@@ -24,7 +24,7 @@ import json
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from ledgerlake.operators.gold import DEFAULT_AS_OF, FACT_COLUMNS, Gold, build_gold
+from ledgerlake.operators.gold import DEFAULT_AS_OF, FACT_COLUMNS, Gold, build_gold, fact_layout
 from ledgerlake.session import warehouse_root
 from ledgerlake.sources.feeds import FEED_COLUMNS, read_feeds
 
@@ -64,6 +64,8 @@ def served_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
     if not fs.exists(marker):
         gold = build_gold(read_feeds(spark, feed_dir), as_of)
         for table, df in gold.tables().items():
+            if table == "fact_orders":
+                df = fact_layout(df)
             writer = df.write.mode("overwrite")
             if table == "fact_orders":
                 writer = writer.partitionBy("OrderYear")

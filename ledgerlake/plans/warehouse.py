@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import checks as C
-from ledgerlake.operators.gold import DEFAULT_AS_OF, FACT_COLUMNS, ORDER_KEY, Gold, build_gold
+from ledgerlake.operators.gold import (
+    DEFAULT_AS_OF,
+    FACT_COLUMNS,
+    ORDER_KEY,
+    Gold,
+    build_gold,
+    fact_layout,
+)
 from ledgerlake.operators.merge import judge_drop_rows, latest_versions, merge_into_fact
 from ledgerlake.operators.quarantine import quarantine
 from ledgerlake.operators.silver import silver_tables
@@ -147,6 +154,8 @@ class Warehouse:
     # ------------------------------------------------------------ writing
 
     def _write(self, table: str, df: DataFrame) -> None:
+        if table == "fact_orders":
+            df = fact_layout(df)
         writer = df.write.mode("overwrite")
         if table == "fact_orders":
             writer = writer.partitionBy("OrderYear")
@@ -262,7 +271,7 @@ class Warehouse:
                  .distinct())
         touched = fact.join(years, "OrderYear", "left_semi")
         merged = _cut(merge_into_fact(touched, winners, loaded_at))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fact_layout(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("OrderYear").parquet(self.path("fact_orders")))
         self._declare("fact_orders", merged.schema)
         rejects = (malformed.select("DropFile", "LineNo", F.lit("malformed_line").alias("reason"))
