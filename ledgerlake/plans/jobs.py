@@ -460,3 +460,13 @@ def late_entry_report(spark: SparkSession, feed_dir: str) -> DataFrame:
 def drop_file_arrival_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Days from each drop file's date to its arrival, and files that overtook later ones."""
     return L.drop_file_arrival_lag(read_drop_lines(spark, feed_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Buyers per year and country, and how many ordered more than once that year."""
+    return L.repeat_purchase_rate(report_gold(spark, feed_dir))
+
+
+def order_status_funnel(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines per month by status group: open, shipped, delivered, cancelled, returned."""
+    return L.order_status_funnel(report_gold(spark, feed_dir))

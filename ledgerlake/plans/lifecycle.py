@@ -7,6 +7,10 @@
 * ``drop_file_arrival_lag``: for every daily drop file, how many days after
   its file date it arrived, and whether it overtook a later-dated file of
   the same store.
+* ``repeat_purchase_rate``: buyers per year and country, and how many of
+  them ordered more than once that year.
+* ``order_status_funnel``: order lines per month by where they stand:
+  open, shipped, delivered, cancelled or returned.
 
 Every report aggregates before it windows or joins: per (customer, month)
 pairs collapse on each task before the shuffle, so a wholesale customer
@@ -15,11 +19,15 @@ behind a tenth of the lines adds at most one row per month and task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rounding import round_ratio
+from ledgerlake.functions.text import same_text
 from ledgerlake.operators.gold import Gold
+from ledgerlake.plans import reports as R
 from ledgerlake.sources.drops import split_lines
 
 # Days after the order date beyond which an entry counts as late.
@@ -105,3 +113,50 @@ def drop_file_arrival_lag(drop_lines: DataFrame) -> DataFrame:
                          F.coalesce(F.max("ArrivedAt").over(earlier) > F.col("ArrivedAt"), F.lit(False))
                          .alias("OutOfOrder"))
             .orderBy("Store", "FileDate", "DropFile"))
+
+
+# Order statuses counted by the funnel, in the order a line moves through them.
+FUNNEL_STATUSES = {
+    "OpenLines": ["Processing", "Pending"],
+    "ShippedLines": ["Shipped"],
+    "DeliveredLines": ["Delivered"],
+    "CancelledLines": ["Cancelled"],
+    "ReturnedLines": ["Returned"],
+}
+
+
+def repeat_purchase_rate(gold: Gold) -> DataFrame:
+    """(OrderYear, Country) -> Buyers, RepeatBuyers, RepeatPct.
+
+    A repeat buyer placed two or more distinct orders in the year.
+    Countries are grouped ignoring case and accents, as in the country
+    report.  Orders are counted per (year, country, customer) first; the
+    distinct count shuffles on (group, OrderID), so a customer behind a
+    tenth of all orders is spread over many tasks.
+    """
+    per = (R.fact_with_customers(gold)
+           .groupBy("OrderYear", "Country", "CustomerID")
+           .agg(F.countDistinct("OrderID").alias("_orders")))
+    g = per.groupBy("OrderYear", "Country").agg(
+        F.count(F.lit(1)).alias("Buyers"), F.count_if(F.col("_orders") >= 2).alias("RepeatBuyers"))
+    return (g.select("OrderYear", "Country", F.col("Buyers").cast("bigint").alias("Buyers"),
+                     F.col("RepeatBuyers").cast("bigint").alias("RepeatBuyers"),
+                     _pct(F.col("RepeatBuyers"), F.col("Buyers")).alias("RepeatPct"))
+            .orderBy("OrderYear", F.desc("Buyers"), "Country"))
+
+
+def order_status_funnel(gold: Gold) -> DataFrame:
+    """(OrderYear, OrderMonth) -> Lines and the lines in each status group of the funnel.
+
+    Statuses compare ignoring case and accents; lines in any other status
+    are counted in ``OtherLines``.
+    """
+    status = F.col("OrderStatus")
+    groups = {name: reduce(lambda a, b: a | b, [same_text(status, F.lit(s)) for s in spellings])
+              for name, spellings in FUNNEL_STATUSES.items()}
+    known = reduce(lambda a, b: a | b, groups.values())
+    return (gold.fact.groupBy("OrderYear", "OrderMonth")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("Lines"),
+                 *[F.count_if(cond).cast("bigint").alias(name) for name, cond in groups.items()],
+                 F.count_if(~known | status.isNull()).cast("bigint").alias("OtherLines"))
+            .orderBy("OrderYear", "OrderMonth"))

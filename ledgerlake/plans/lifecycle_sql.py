@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from ledgerlake.plans.model_sql import with_model
+from ledgerlake.plans.model_sql import fold, with_model
+from ledgerlake.plans.reports_sql import COUNTRY_NAMES
 
 
 def _pct(part: str, whole: str) -> str:
@@ -48,8 +49,37 @@ SELECT DropFile, Store, FileDate, ArrivedAt,
          AS OutOfOrder
 FROM named"""
 
+REPEAT_PURCHASE_RATE_SQL = with_model(COUNTRY_NAMES + f"""
+, per AS (SELECT OrderYear, Country, CustomerID, count(DISTINCT OrderID) AS n FROM fc
+          GROUP BY OrderYear, Country, CustomerID)
+SELECT CAST(OrderYear AS INTEGER) AS OrderYear, Country, CAST(count(*) AS BIGINT) AS Buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS RepeatBuyers,
+       {_pct('count(*) FILTER (WHERE n >= 2)', 'count(*)')} AS RepeatPct
+FROM per GROUP BY OrderYear, Country""")
+
+
+def _status_in(*names: str) -> str:
+    return "count(*) FILTER (WHERE " + " OR ".join(
+        f"{fold('OrderStatus')} = '{n.lower()}'" for n in names) + ")"
+
+
+ORDER_STATUS_FUNNEL_SQL = with_model(f"""
+SELECT CAST(OrderYear AS INTEGER) AS OrderYear, CAST(OrderMonth AS INTEGER) AS OrderMonth,
+       CAST(count(*) AS BIGINT) AS Lines,
+       CAST({_status_in('processing', 'pending')} AS BIGINT) AS OpenLines,
+       CAST({_status_in('shipped')} AS BIGINT) AS ShippedLines,
+       CAST({_status_in('delivered')} AS BIGINT) AS DeliveredLines,
+       CAST({_status_in('cancelled')} AS BIGINT) AS CancelledLines,
+       CAST({_status_in('returned')} AS BIGINT) AS ReturnedLines,
+       CAST(count(*) FILTER (WHERE OrderStatus IS NULL OR {fold('OrderStatus')} NOT IN
+            ('processing', 'pending', 'shipped', 'delivered', 'cancelled', 'returned')) AS BIGINT)
+         AS OtherLines
+FROM fact_orders GROUP BY OrderYear, OrderMonth""")
+
 LIFECYCLE_SQL = {
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "late_entry_report": LATE_ENTRY_REPORT_SQL,
     "drop_file_arrival_lag": DROP_FILE_ARRIVAL_LAG_SQL,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
+    "order_status_funnel": ORDER_STATUS_FUNNEL_SQL,
 }

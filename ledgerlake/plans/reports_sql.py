@@ -26,7 +26,7 @@ _PRODUCT_NAMES = (_names("cat_names", "Category", "dim_products")
 fp AS (SELECT f.*, np.Product, np.Category, np.Price FROM fact_orders f
        JOIN named_products np USING (ProductID))""")
 
-_COUNTRY_NAMES = (_names("country_names", "Country", "dim_customers")
+COUNTRY_NAMES = (_names("country_names", "Country", "dim_customers")
                   + """, fc AS (SELECT f.*, cn.name AS Country, c.CustomerValueSegment
        FROM fact_orders f JOIN dim_customers c USING (CustomerID)
        JOIN country_names cn ON c.Country = cn.spelling)""")
@@ -94,7 +94,7 @@ SELECT Category, CAST(count(DISTINCT ProductID) AS BIGINT) AS ProductCount,
        {money_ratio("sum(Price)", "count(Price)")} AS AvgCategoryPrice
 FROM fp GROUP BY Category""")
 
-SALES_BY_COUNTRY_SQL = with_model(_COUNTRY_NAMES + f"""
+SALES_BY_COUNTRY_SQL = with_model(COUNTRY_NAMES + f"""
 SELECT Country, CAST(count(DISTINCT CustomerID) AS BIGINT) AS CustomerCount,
        CAST(count(DISTINCT OrderID) AS BIGINT) AS OrderCount,
        CAST(sum(Sales) AS DECIMAL(22,2)) AS TotalSales,
@@ -248,7 +248,7 @@ SELECT Category, category_sales, category_quantity, """
                                                    den_scale=2, out_scale=1, multiplier=100,
                                                    out_type="DECIMAL(22,1)") + " AS pct FROM cs")
 
-DASH_COUNTRY_SALES_SQL = with_model(_COUNTRY_NAMES + """
+DASH_COUNTRY_SALES_SQL = with_model(COUNTRY_NAMES + """
 SELECT Country, CAST(sum(Sales) AS DECIMAL(22,2)) AS total_sales,
        CAST(count(DISTINCT OrderID) AS BIGINT) AS order_count
 FROM fc GROUP BY Country""")
@@ -345,7 +345,7 @@ REPORT_SQL = {
     "salesperson_year_matrix": SALESPERSON_YEAR_MATRIX_SQL,
 }
 
-SALES_BY_SEGMENT_AND_COUNTRY_SQL = with_model(_COUNTRY_NAMES + """, g AS (
+SALES_BY_SEGMENT_AND_COUNTRY_SQL = with_model(COUNTRY_NAMES + """, g AS (
   SELECT CustomerValueSegment, Country, CAST(count(DISTINCT CustomerID) AS BIGINT) AS Buyers,
          CAST(count(DISTINCT OrderID) AS BIGINT) AS Orders, CAST(sum(Sales) AS DECIMAL(22,2)) AS TotalSales
   FROM fc GROUP BY CustomerValueSegment, Country)
