@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -55,30 +56,54 @@ def feeds_fingerprint(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
     return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
 
 
+def _write_copy(spark: SparkSession, gold: Gold, folder: str) -> None:
+    """Write the gold tables and, last, the completion marker with their schemas."""
+    for table, df in gold.tables().items():
+        if table == "fact_orders":
+            df = fact_layout(df)
+        writer = df.write.mode("overwrite")
+        if table == "fact_orders":
+            writer = writer.partitionBy("OrderYear")
+        writer.parquet(f"{folder}/{table}")
+    schemas = {t: df.schema.jsonValue() for t, df in gold.tables().items()}
+    marker, fs = _hadoop_fs(spark, f"{folder}/{_MARKER}")
+    out = fs.create(marker, True)
+    out.write(bytearray(json.dumps(schemas).encode("utf-8")))
+    out.close()
+
+
 def served_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
                 root: str | None = None) -> Gold:
-    """The star schema of ``feed_dir``, stored on first use and read thereafter."""
+    """The star schema of ``feed_dir``, stored on first use and read thereafter.
+
+    A copy is built in a staging folder of its own and then renamed into
+    place, so jobs building the same copy at once never write over each
+    other: the first rename wins and a later builder removes only the
+    staging folder it made.
+    """
     base = f"{(root or warehouse_root(spark)).rstrip('/')}/served_gold/" \
            f"{feeds_fingerprint(spark, feed_dir, as_of)}"
     marker, fs = _hadoop_fs(spark, f"{base}/{_MARKER}")
+    folder = base
     if not fs.exists(marker):
-        gold = build_gold(read_feeds(spark, feed_dir), as_of)
-        for table, df in gold.tables().items():
-            if table == "fact_orders":
-                df = fact_layout(df)
-            writer = df.write.mode("overwrite")
-            if table == "fact_orders":
-                writer = writer.partitionBy("OrderYear")
-            writer.parquet(f"{base}/{table}")
-        schemas = {t: df.schema.jsonValue() for t, df in gold.tables().items()}
-        out = fs.create(marker, True)
-        out.write(bytearray(json.dumps(schemas).encode("utf-8")))
-        out.close()
+        staging = f"{base}.staging-{uuid.uuid4().hex[:12]}"
+        _write_copy(spark, build_gold(read_feeds(spark, feed_dir), as_of), staging)
+        staged, _ = _hadoop_fs(spark, staging)
+        target, _ = _hadoop_fs(spark, base)
+        if not fs.exists(target) and fs.rename(staged, target):
+            folder = base
+        elif fs.exists(marker):
+            fs.delete(staged, True)
+            folder = base
+        else:
+            # An unfinished folder is in the way: serve the copy just built.
+            folder = staging
+    marker, fs = _hadoop_fs(spark, f"{folder}/{_MARKER}")
     schemas = _read_schemas(spark, marker, fs)
 
     def read(table: str):
         reader = spark.read.schema(schemas[table]) if table in schemas else spark.read
-        return reader.parquet(f"{base}/{table}")
+        return reader.parquet(f"{folder}/{table}")
 
     customers, employees, products, fact = (read(t) for t in _GOLD_TABLES)
     return Gold(customers, employees, products, fact.select(*FACT_COLUMNS))
