@@ -43,6 +43,16 @@ def parse_int(value) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def parse_int_lenient(value) -> Column:
+    """Whole number read leniently: any number is truncated toward zero, junk is 0.
+
+    ``' 49 '`` gives 49, ``79.5`` gives 79, ``1e2`` gives 100, and ``abc``,
+    blanks and NULL give 0.  An opt-in alternative to :func:`parse_int`
+    for consumers that prefer a default over a rejected value.
+    """
+    return F.coalesce(trim_spaces(value).try_cast("double").try_cast("int"), F.lit(0))
+
+
 def parse_money(value) -> Column:
     """Decimal(12,2) rounded half away from zero, else NULL.
 

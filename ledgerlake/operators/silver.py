@@ -15,6 +15,7 @@ from ledgerlake.functions.parsing import (
     parse_date,
     parse_datetime,
     parse_int,
+    parse_int_lenient,
     parse_money,
     trim_spaces,
 )
@@ -37,14 +38,20 @@ def _stamp(loaded_at) -> Column:
     return F.lit(loaded_at).cast("timestamp").alias("loaded_at")
 
 
-def customer_columns() -> list[Column]:
-    """Typed customer columns from a customer feed."""
+def customer_columns(lenient_scores: bool = False) -> list[Column]:
+    """Typed customer columns from a customer feed.
+
+    With ``lenient_scores`` a junk score becomes 0 and a fractional one is
+    truncated, instead of NULL (which the load checks then report).
+    """
+    score = (parse_int_lenient("Score") if lenient_scores
+             else F.when(is_blank("Score"), F.lit(0)).otherwise(parse_int("Score")))
     return [
         F.col("CustomerID").try_cast("bigint").alias("CustomerID"),
         trim_spaces("FirstName").alias("FirstName"),
         trim_spaces("LastName").alias("LastName"),
         trim_spaces("Country").alias("Country"),
-        F.when(is_blank("Score"), F.lit(0)).otherwise(parse_int("Score")).alias("Score"),
+        score.alias("Score"),
     ]
 
 
@@ -93,8 +100,9 @@ def order_columns(source: Column | str) -> list[Column]:
     ]
 
 
-def silver_customers(customer_feed: DataFrame, loaded_at=None) -> DataFrame:
-    return customer_feed.select(*customer_columns(), _stamp(loaded_at))
+def silver_customers(customer_feed: DataFrame, loaded_at=None,
+                     lenient_scores: bool = False) -> DataFrame:
+    return customer_feed.select(*customer_columns(lenient_scores), _stamp(loaded_at))
 
 
 def silver_employees(employee_feed: DataFrame, loaded_at=None) -> DataFrame:

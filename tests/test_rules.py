@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parsing as P
+from ledgerlake.operators import silver as S
 from ledgerlake.operators.gold import build_gold, completed_years
 from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import reports as R
@@ -36,6 +37,15 @@ def test_typing_rules(spark):
         assert _one(spark, P.parse_datetime, bad) is None
 
 
+def test_lenient_scores_default_junk_to_zero(spark):
+    for raw, want in ((" 49 ", 49), ("79.5", 79), ("1e2", 100), ("abc", 0), ("", 0), (None, 0), ("-5", -5)):
+        assert _one(spark, P.parse_int_lenient, raw) == want, raw
+    feed = feed_from_rows(spark, "customer_feed", [(1, "A", "B", "Peru", "79.5"), (2, "C", "D", "Peru", "abc")])
+    strict = {r.CustomerID: r.Score for r in S.silver_customers(feed).collect()}
+    lenient = {r.CustomerID: r.Score for r in S.silver_customers(feed, lenient_scores=True).collect()}
+    assert strict == {1: None, 2: None} and lenient == {1: 79, 2: 0}
+
+
 def test_completed_years_on_leap_birthdays(spark):
     df = spark.createDataFrame([(dt.date(2000, 2, 29),)], "b date")
     assert df.select(completed_years("b", dt.date(2001, 2, 28)).alias("a")).first().a == 0
