@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -23,7 +24,13 @@ def _winners(spark, feed_dir):
     return latest_versions(judged.where(F.col("reason").isNull()).drop("reason"))
 
 
-def test_stored_merge_equals_plan_and_brute_force(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def drop_tables(request, sf001, odd):
+    return {"sf0.01": sf001, "odd": odd}[request.param]
+
+
+def test_stored_merge_equals_plan_and_brute_force(spark, drop_tables):
+    sf001 = drop_tables
     stored = _rows(jobs.drops_upsert(spark, sf001))
     assert stored == _rows(jobs.drops_merged(spark, sf001))
     fact = {(r[0], r[1]): r for r in _rows(jobs.gold_from_feeds(spark, sf001).fact)}

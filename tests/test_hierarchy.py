@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import types as T
 
 from ledgerlake.operators import hierarchy as H
@@ -100,7 +101,13 @@ def _reaches(manager, start, target):
     return False
 
 
-def test_reporting_chain_on_the_employee_table(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def employee_tables(request, sf001, odd):
+    return {"sf0.01": sf001, "odd": odd}[request.param]
+
+
+def test_reporting_chain_on_the_employee_table(spark, employee_tables):
+    sf001 = employee_tables
     gold = jobs.gold_from_feeds(spark, sf001)
     edges = [(r.EmployeeID, r.ManagerID) for r in gold.employees.select("EmployeeID", "ManagerID").collect()]
     got = {r.EmployeeID: (r.TopManagerID, r.Depth, r.InCycle)
@@ -108,7 +115,8 @@ def test_reporting_chain_on_the_employee_table(spark, sf001):
     assert got == walk(edges)
 
 
-def test_manager_cycles_on_the_employee_table(spark, sf001):
+def test_manager_cycles_on_the_employee_table(spark, employee_tables):
+    sf001 = employee_tables
     silver = jobs.silver_tables(jobs.read_feeds(spark, sf001))["silver_employees"]
     edges = {(r.EmployeeID, r.ManagerID) for r in silver.select("EmployeeID", "ManagerID").collect()
              if r.ManagerID is not None}
@@ -128,4 +136,6 @@ def test_manager_cycles_on_the_employee_table(spark, sf001):
             seen.add(x)
             stack.extend(graph.get(x, ()))
     got = {r.EmployeeID for r in jobs.manager_cycles(spark, sf001).collect()}
-    assert got == expected and expected
+    assert got == expected
+    if not sf001.endswith("/odd"):
+        assert expected, "the employee table holds reporting loops"
