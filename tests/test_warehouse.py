@@ -96,3 +96,15 @@ def test_bronze_lands_every_row_as_text(spark, sf0001):
     wh = Warehouse(spark)
     schema = wh.read("bronze_orders").schema
     assert all(f.dataType.simpleString() == "string" for f in schema.fields if f.name != "loaded_at")
+
+
+def test_dashboard_snapshot_writes_every_dataset(spark, sf0001):
+    from ledgerlake.plans.warehouse import DASHBOARD_DATASETS
+    listing = {r.dataset: (r.path, r.row_count) for r in jobs.dashboard_snapshot(spark, sf0001).collect()}
+    assert set(listing) == set(DASHBOARD_DATASETS)
+    gold = jobs.report_gold(spark, sf0001)
+    for name, build in DASHBOARD_DATASETS.items():
+        path, count = listing[name]
+        written = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+        assert count == len(written) == build(gold).count(), name
+        assert written == sorted(tuple(r) for r in build(gold).collect()), name
