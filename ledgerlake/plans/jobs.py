@@ -93,130 +93,161 @@ def gold_from_raw(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ------------------------------------------------------------ checks
 
 def check_primary_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Keys held by two or more rows in the silver tables."""
     return C.check_primary_keys(silver_tables(read_feeds(spark, feed_dir)))
 
 
 def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """NULL count of every required silver column, zeros included."""
     return C.check_not_null(silver_tables(read_feeds(spark, feed_dir)))
 
 
 def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Silver order lines whose customer, product or seller is not in silver."""
     return C.check_foreign_keys(silver_tables(read_feeds(spark, feed_dir)))
 
 
 def check_manager_exists(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Employees whose manager is no employee."""
     return C.check_manager_exists(silver_tables(read_feeds(spark, feed_dir))["silver_employees"])
 
 
 def check_types(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Raw values that fail to parse or exceed their width or range, per column."""
     return C.check_types(read_feeds(spark, feed_dir))
 
 
 def data_quality_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One scorecard row per load check and table, zeros included."""
     return C.data_quality_summary(read_feeds(spark, feed_dir))
 
 
 # ------------------------------------------------------- exploration
 
 def order_date_range(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First and last order date in the fact and the days between them."""
     return R.order_date_range(report_gold(spark, feed_dir))
 
 
 def shipping_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Days from order to shipment for every fact line."""
     return R.shipping_lag(report_gold(spark, feed_dir))
 
 
 def employee_ages(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Age of every employee at the reference date, in years and days."""
     return R.employee_ages(report_gold(spark, feed_dir))
 
 
 def age_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Headcount and age spread per department."""
     return R.age_by_department(report_gold(spark, feed_dir))
 
 
 def orders_by_year(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders per year with the first and last order date of the year."""
     return R.orders_by_year(report_gold(spark, feed_dir))
 
 
 def business_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Headline sales, units, orders, buyers and line-weighted average price."""
     return R.business_kpis(report_gold(spark, feed_dir))
 
 
 def sales_by_status(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders, units and sales per order status."""
     return R.sales_by_status(report_gold(spark, feed_dir))
 
 
 def sales_by_source(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders, sales and units per source feed (current against archive)."""
     return R.sales_by_source(report_gold(spark, feed_dir))
 
 
 def category_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Products sold, units, sales and line-weighted price per category."""
     return R.category_performance(report_gold(spark, feed_dir))
 
 
 def sales_by_country(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Buyers, orders and sales per customer country."""
     return R.sales_by_country(report_gold(spark, feed_dir))
 
 
 def salary_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Headcount and salary figures per department."""
     return R.salary_by_department(report_gold(spark, feed_dir))
 
 
 def sales_by_salesperson(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders, units and sales per selling employee, every department."""
     return R.sales_by_salesperson(report_gold(spark, feed_dir))
 
 
 def segment_distribution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers and score spread per stored value segment."""
     return R.segment_distribution(report_gold(spark, feed_dir))
 
 
 def sales_by_product(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Units and sales per product name within each category."""
     return R.sales_by_product(report_gold(spark, feed_dir))
 
 
 # --------------------------------------------------------- analytics
 
 def monthly_sales_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders, units and sales per calendar month."""
     return R.monthly_sales_trend(report_gold(spark, feed_dir))
 
 
 def yearly_sales_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders, units, sales and average order value per year."""
     return R.yearly_sales_trend(report_gold(spark, feed_dir))
 
 
 def running_total_by_year(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly sales with a running total that restarts each year."""
     return R.running_total_by_year(report_gold(spark, feed_dir))
 
 
 def moving_average_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly sales with the mean of this and the two previous months with sales."""
     return R.moving_average_sales(report_gold(spark, feed_dir))
 
 
 def salesperson_yoy(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each sales rep's yearly sales against their previous active year."""
     return R.salesperson_yoy(report_gold(spark, feed_dir))
 
 
 def salesperson_next_year(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each sales rep's yearly sales beside their next active year's."""
     return R.salesperson_next_year(report_gold(spark, feed_dir))
 
 
 def category_contribution(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each category's sales, units, orders and share of all sales."""
     return R.category_contribution(report_gold(spark, feed_dir))
 
 
 def product_share_of_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each product name's share of its category's sales."""
     return R.product_share_of_category(report_gold(spark, feed_dir))
 
 
 def segment_overview(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers and score spread per value segment recomputed from the score."""
     return R.segment_overview(report_gold(spark, feed_dir))
 
 
 def segment_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customers, orders and sales per value segment, non-buyers counted."""
     return R.segment_revenue(report_gold(spark, feed_dir))
 
 
 def customer_rank_in_segment(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every customer ranked by score within their segment; ties share a rank."""
     return R.customer_rank_in_segment(report_gold(spark, feed_dir))
 
 
@@ -228,62 +259,77 @@ def monthly_sales_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 # --------------------------------------------------------- dashboard
 
 def dash_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard headline figures from the fact alone."""
     return D.dash_kpis(report_gold(spark, feed_dir))
 
 
 def dash_monthly_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard monthly sales and order counts."""
     return D.dash_monthly_sales(report_gold(spark, feed_dir))
 
 
 def dash_category_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard sales and units per category."""
     return D.dash_category_sales(report_gold(spark, feed_dir))
 
 
 def dash_country_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard sales and orders per customer country."""
     return D.dash_country_sales(report_gold(spark, feed_dir))
 
 
 def dash_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard customer count and average score per segment."""
     return D.dash_segments(report_gold(spark, feed_dir))
 
 
 def dash_salesperson_yoy(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard yearly sales per rep with the previous active year's."""
     return D.dash_salesperson_yoy(report_gold(spark, feed_dir))
 
 
 def dash_running_total(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard monthly sales with a running total per year."""
     return D.dash_running_total(report_gold(spark, feed_dir))
 
 
 def dash_salary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard headcount and average salary per department."""
     return D.dash_salary(report_gold(spark, feed_dir))
 
 
 def top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The ten best-selling product names by sales."""
     return D.top_products(report_gold(spark, feed_dir))
 
 
 def dash_category_share(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard category sales with each category's percentage."""
     return D.dash_category_share(report_gold(spark, feed_dir))
 
 
 def dash_moving_average(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard monthly sales with a three-month moving average."""
     return D.dash_moving_average(report_gold(spark, feed_dir))
 
 
 def order_years(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The distinct order years, for the year selector."""
     return D.order_years(report_gold(spark, feed_dir))
 
 
 def running_total_for_year(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The dashboard running total for one selected year."""
     return D.running_total_for_year(report_gold(spark, feed_dir))
 
 
 def dash_yoy_change(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Dashboard rep yearly sales with the year-over-year percentage."""
     return D.dash_yoy_change(report_gold(spark, feed_dir))
 
 
 def salesperson_year_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One row per rep name, one sales column per year."""
     return D.salesperson_year_matrix(report_gold(spark, feed_dir))
 
 
@@ -351,6 +397,7 @@ def team_sales_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ------------------------------------------------------------- drops
 
 def read_drop_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The raw drop-file lines of a feed folder."""
     return spark.read.schema(DROP_LINE_SCHEMA).parquet(f"{feed_dir.rstrip('/')}/order_drops.parquet")
 
 
@@ -397,6 +444,7 @@ def _published_dimensions(spark: SparkSession, feed_dir: str) -> Gold:
 
 
 def _drop_source(feed_dir: str) -> str:
+    """Glob of the drop-line files a stream watches."""
     return f"{feed_dir.rstrip('/')}/order_drops*.parquet"
 
 
@@ -422,26 +470,32 @@ def drop_sales_by_day_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ----------------------------------------------------- monitoring and analytics
 
 def approx_buyers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate distinct buyers and orders per month, from sketches."""
     return M.approx_buyers_by_month(report_gold(spark, feed_dir))
 
 
 def approx_sales_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line sales per category."""
     return M.approx_sales_quantiles(report_gold(spark, feed_dir))
 
 
 def sales_by_segment_and_country(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales per value segment and country, with the country's share."""
     return M.sales_by_segment_and_country(report_gold(spark, feed_dir))
 
 
 def sales_total_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Whether each report's sales total equals the fact's."""
     return M.sales_total_reconciliation(report_gold(spark, feed_dir))
 
 
 def customer_value_clusters(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Buyers grouped into value clusters learned from their purchases."""
     return A.customer_value_clusters(report_gold(spark, feed_dir))
 
 
 def monthly_sales_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Next months' sales per category from the monthly history."""
     return A.monthly_sales_forecast(report_gold(spark, feed_dir))
 
 
