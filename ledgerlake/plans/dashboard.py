@@ -31,12 +31,14 @@ def dash_kpis(gold: Gold) -> DataFrame:
 
 
 def _monthly(gold: Gold) -> DataFrame:
+    """Monthly sales and distinct orders, labelled YYYY-MM."""
     return gold.fact.groupBy("OrderYear", "OrderMonth").agg(
         R.total_sales().alias("total_sales"),
         R.distinct_count("OrderID").alias("order_count"))
 
 
 def dash_monthly_sales(gold: Gold) -> DataFrame:
+    """Monthly sales and order counts, in month order."""
     m = _monthly(gold)
     return (m.orderBy("OrderYear", "OrderMonth")
             .select(year_month("OrderYear", "OrderMonth").alias("year_month"),
@@ -44,6 +46,7 @@ def dash_monthly_sales(gold: Gold) -> DataFrame:
 
 
 def dash_moving_average(gold: Gold, months: int = 3) -> DataFrame:
+    """Monthly sales with a moving mean over ``months`` rows."""
     m = _monthly(gold)
     return (m.select("OrderYear", "OrderMonth",
                      year_month("OrderYear", "OrderMonth").alias("year_month"),
@@ -55,6 +58,7 @@ def dash_moving_average(gold: Gold, months: int = 3) -> DataFrame:
 
 
 def dash_category_sales(gold: Gold) -> DataFrame:
+    """Sales and units per category, largest first."""
     f = R.fact_with_products(gold)
     return (f.groupBy("Category").agg(R.total_sales().alias("category_sales"),
                                       R.total_units().alias("category_quantity"))
@@ -62,6 +66,7 @@ def dash_category_sales(gold: Gold) -> DataFrame:
 
 
 def dash_category_share(gold: Gold) -> DataFrame:
+    """Category sales with each category's percentage of all sales."""
     c = dash_category_sales(gold)
     share = money_ratio(F.col("category_sales"), group_total("category_sales"), den_scale=2,
                         out_scale=1, multiplier=100, out_type="decimal(22,1)")
@@ -69,6 +74,7 @@ def dash_category_share(gold: Gold) -> DataFrame:
 
 
 def dash_country_sales(gold: Gold) -> DataFrame:
+    """Sales and orders per customer country, largest first."""
     f = R.fact_with_customers(gold)
     return (f.groupBy("Country").agg(R.total_sales().alias("total_sales"),
                                      R.distinct_count("OrderID").alias("order_count"))
@@ -76,6 +82,7 @@ def dash_country_sales(gold: Gold) -> DataFrame:
 
 
 def dash_segments(gold: Gold) -> DataFrame:
+    """Customers and mean score per segment, High, Medium, Low."""
     c = gold.customers
     return (c.groupBy(F.col("CustomerValueSegment").alias("segment")).agg(
         F.count(F.lit(1)).cast("bigint").alias("customer_count"),
@@ -106,6 +113,7 @@ def dash_yoy_change(gold: Gold, dept: str = "Sales") -> DataFrame:
 
 
 def dash_running_total(gold: Gold, fact: DataFrame | None = None) -> DataFrame:
+    """Monthly sales with a running total per year."""
     f = gold.fact if fact is None else fact
     m = f.groupBy("OrderYear", "OrderMonth").agg(R.total_sales().alias("monthly_sales"))
     return (m.select("OrderYear", "OrderMonth",
@@ -122,6 +130,7 @@ def running_total_for_year(gold: Gold, year: int = DEFAULT_YEAR) -> DataFrame:
 
 
 def dash_salary(gold: Gold) -> DataFrame:
+    """Headcount and mean salary per department, highest first."""
     e = canonicalize(gold.employees, "Department")
     return (e.groupBy("Department").agg(
         F.count(F.lit(1)).cast("bigint").alias("headcount"),
@@ -140,6 +149,7 @@ def top_products(gold: Gold, k: int = DEFAULT_TOP_K) -> DataFrame:
 
 
 def order_years(gold: Gold) -> DataFrame:
+    """The distinct order years, ascending."""
     return gold.fact.select("OrderYear").distinct().orderBy("OrderYear")
 
 

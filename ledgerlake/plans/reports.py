@@ -29,14 +29,17 @@ SEGMENT_ORDER = ["High", "Medium", "Low"]
 
 
 def total_sales(col: str = "Sales") -> F.Column:
+    """Sum of line sales as decimal(22,2)."""
     return F.sum(col).cast(MONEY_SUM)
 
 
 def total_units(col: str = "Quantity") -> F.Column:
+    """Sum of quantities as bigint."""
     return F.sum(col).cast("bigint")
 
 
 def distinct_count(col: str) -> F.Column:
+    """Exact number of distinct non-null values."""
     return F.count_distinct(col).cast("bigint")
 
 
@@ -52,14 +55,17 @@ def products_by_name(gold: Gold) -> DataFrame:
 
 
 def customers_by_country(gold: Gold) -> DataFrame:
+    """Customers with countries named by their case- and accent-insensitive group."""
     return canonicalize(gold.customers, "Country")
 
 
 def employees_by_department(gold: Gold) -> DataFrame:
+    """Employees with departments named by their case- and accent-insensitive group."""
     return canonicalize(gold.employees, "Department")
 
 
 def fact_with_products(gold: Gold, names: bool = True) -> DataFrame:
+    """Fact lines joined to their product, names grouped when ``names``."""
     p = products_by_name(gold) if names else gold.products
     return gold.fact.join(p.select("ProductID", "Product", "Category", "Price"), "ProductID")
 
@@ -75,6 +81,7 @@ def monthly(fact: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- exploration
 
 def order_date_range(gold: Gold) -> DataFrame:
+    """One row: first and last order date and the days between them."""
     f = gold.fact
     return f.agg(F.min("OrderDate").alias("MinOrderDate"),
                  F.max("OrderDate").alias("MaxOrderDate")).select(
@@ -89,6 +96,7 @@ def shipping_lag(gold: Gold) -> DataFrame:
 
 
 def employee_ages(gold: Gold, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every employee's age at ``as_of`` in whole years, days and fractional years."""
     days = F.datediff(F.lit(as_of).cast("date"), F.col("BirthDate"))
     return (gold.employees.select(
         "EmployeeID", "FullName", "Department", "BirthDate", "Age",
@@ -100,6 +108,7 @@ def employee_ages(gold: Gold, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def age_by_department(gold: Gold) -> DataFrame:
+    """Headcount, mean, youngest and oldest age per department."""
     e = employees_by_department(gold)
     return (e.groupBy("Department").agg(
         F.count(F.lit(1)).cast("bigint").alias("EmployeeCount"),
@@ -113,6 +122,7 @@ def age_by_department(gold: Gold) -> DataFrame:
 
 
 def orders_by_year(gold: Gold) -> DataFrame:
+    """Distinct orders and first and last order date per year."""
     return (gold.fact.groupBy("OrderYear").agg(
         distinct_count("OrderID").alias("TotalOrders"),
         F.min("OrderDate").alias("FirstOrderInYear"),
@@ -135,6 +145,7 @@ def business_kpis(gold: Gold) -> DataFrame:
 
 
 def sales_by_status(gold: Gold) -> DataFrame:
+    """Orders, units, sales and mean line sales per order status."""
     f = canonicalize(gold.fact, "OrderStatus")
     return (f.groupBy("OrderStatus").agg(
         distinct_count("OrderID").alias("OrderCount"),
@@ -147,6 +158,7 @@ def sales_by_status(gold: Gold) -> DataFrame:
 
 
 def sales_by_source(gold: Gold) -> DataFrame:
+    """Orders, sales and units per source feed."""
     return gold.fact.groupBy("SourceSystem").agg(
         distinct_count("OrderID").alias("OrderCount"),
         total_sales().alias("TotalSales"),
@@ -154,6 +166,7 @@ def sales_by_source(gold: Gold) -> DataFrame:
 
 
 def category_performance(gold: Gold) -> DataFrame:
+    """Products sold, units, sales and line-weighted mean price per category."""
     f = fact_with_products(gold)
     return (f.groupBy("Category").agg(
         distinct_count("ProductID").alias("ProductCount"),
@@ -167,11 +180,13 @@ def category_performance(gold: Gold) -> DataFrame:
 
 
 def fact_with_customers(gold: Gold, names: bool = True) -> DataFrame:
+    """Fact lines joined to their customer's country and segment."""
     c = customers_by_country(gold) if names else gold.customers
     return gold.fact.join(c.select("CustomerID", "Country", "CustomerValueSegment"), "CustomerID")
 
 
 def sales_by_country(gold: Gold) -> DataFrame:
+    """Buyers, orders, sales and sales per order per country."""
     f = fact_with_customers(gold)
     return (f.groupBy("Country").agg(
         distinct_count("CustomerID").alias("CustomerCount"),
@@ -182,6 +197,7 @@ def sales_by_country(gold: Gold) -> DataFrame:
 
 
 def salary_by_department(gold: Gold) -> DataFrame:
+    """Headcount, mean, lowest, highest and total salary per department."""
     e = employees_by_department(gold)
     return (e.groupBy("Department").agg(
         F.count(F.lit(1)).cast("bigint").alias("Headcount"),
@@ -208,6 +224,7 @@ def sales_by_salesperson(gold: Gold) -> DataFrame:
 
 
 def _score_spread(df: DataFrame, segment_col: str) -> DataFrame:
+    """Customers and mean, lowest and highest score per segment column."""
     return (df.groupBy(segment_col).agg(
         F.count(F.lit(1)).cast("bigint").alias("CustomerCount"),
         F.sum("Score").alias("_score_sum"), F.count("Score").alias("_score_n"),
@@ -220,10 +237,12 @@ def _score_spread(df: DataFrame, segment_col: str) -> DataFrame:
 
 
 def segment_distribution(gold: Gold) -> DataFrame:
+    """Score spread per stored value segment, High, Medium, Low."""
     return _score_spread(gold.customers, "CustomerValueSegment")
 
 
 def sales_by_product(gold: Gold) -> DataFrame:
+    """Units and sales per product name within each category."""
     f = fact_with_products(gold)
     return (f.groupBy("Category", "Product").agg(
         total_units().alias("TotalQuantity"), total_sales().alias("TotalSales"))
@@ -233,6 +252,7 @@ def sales_by_product(gold: Gold) -> DataFrame:
 # ------------------------------------------------------------- analytics
 
 def monthly_sales_trend(gold: Gold) -> DataFrame:
+    """Orders, units and sales per month, with its YYYY-MM label."""
     return (monthly(gold.fact)
             .select("OrderYear", "OrderMonth", year_month("OrderYear", "OrderMonth").alias("YearMonth"),
                     "OrderCount", "TotalQuantity", "TotalSales")
@@ -240,6 +260,7 @@ def monthly_sales_trend(gold: Gold) -> DataFrame:
 
 
 def yearly_sales_trend(gold: Gold) -> DataFrame:
+    """Orders, units, sales and sales per order per year."""
     return (gold.fact.groupBy("OrderYear").agg(
         distinct_count("OrderID").alias("OrderCount"),
         total_units().alias("TotalQuantity"),
@@ -249,10 +270,12 @@ def yearly_sales_trend(gold: Gold) -> DataFrame:
 
 
 def monthly_sales(fact: DataFrame) -> DataFrame:
+    """Sales per (year, month) that had fact lines."""
     return fact.groupBy("OrderYear", "OrderMonth").agg(total_sales().alias("MonthlySales"))
 
 
 def running_total_by_year(gold: Gold) -> DataFrame:
+    """Monthly sales with a running total restarting each year."""
     m = monthly_sales(gold.fact)
     return (m.select("OrderYear", "OrderMonth",
                      year_month("OrderYear", "OrderMonth").alias("YearMonth"), "MonthlySales",
@@ -262,6 +285,7 @@ def running_total_by_year(gold: Gold) -> DataFrame:
 
 
 def moving_average_sales(gold: Gold, months: int = 3) -> DataFrame:
+    """Monthly sales with the mean over this and the previous ``months - 1`` rows."""
     m = monthly_sales(gold.fact)
     return (m.select("OrderYear", "OrderMonth",
                      year_month("OrderYear", "OrderMonth").alias("YearMonth"), "MonthlySales",
@@ -304,6 +328,7 @@ def salesperson_yoy(gold: Gold, dept: str = "Sales") -> DataFrame:
 
 
 def salesperson_next_year(gold: Gold, dept: str = "Sales") -> DataFrame:
+    """Each rep's yearly sales beside the next year in which they sold."""
     y = rep_yearly_sales(gold, dept)
     return (y.select("SalesPersonID", "SalesPersonName", "OrderYear", "YearlySales",
                      next_in_group("YearlySales", ["SalesPersonID"], ["OrderYear"])
@@ -312,6 +337,7 @@ def salesperson_next_year(gold: Gold, dept: str = "Sales") -> DataFrame:
 
 
 def category_totals(gold: Gold) -> DataFrame:
+    """Sales, units and distinct orders per category."""
     f = fact_with_products(gold)
     return f.groupBy("Category").agg(
         total_sales().alias("CategorySales"),
@@ -333,6 +359,7 @@ def category_contribution(gold: Gold) -> DataFrame:
 
 
 def product_share_of_category(gold: Gold) -> DataFrame:
+    """Each product name's sales and share of its category's sales."""
     f = fact_with_products(gold)
     p = f.groupBy("Category", "Product").agg(total_sales().alias("ProductSales"))
     p = p.withColumn("CategoryTotalSales", group_total("ProductSales", ["Category"]).cast(MONEY_SUM))
@@ -343,6 +370,7 @@ def product_share_of_category(gold: Gold) -> DataFrame:
 
 
 def segment_overview(gold: Gold) -> DataFrame:
+    """Score spread per value segment recomputed from the score."""
     c = gold.customers.withColumn("ValueSegment", value_segment("Score"))
     return _score_spread(c, "ValueSegment")
 
