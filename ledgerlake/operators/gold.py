@@ -112,21 +112,15 @@ def key_versions(df: DataFrame, keys: list[str], value_columns: list[str]) -> Da
 def single_version_rows(df: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
     """The one distinct row of every key that has exactly one.
 
-    Per key only the smallest and largest of two row hashes travel through
-    the shuffle (a hash aggregate, combined on each task before it, so a
-    key repeated across a third of the table costs one small row per
-    task).  Keys whose hashes agree have one distinct version; the rows are
-    then semi-joined to those keys on their key partitioning (adaptive
-    execution picks a hash join when every partition is small enough, a
-    spilling sort-merge join otherwise), and exact repeats collapse in a
-    distinct that needs no further shuffle.
+    Exact repeats collapse first, on each task before the shuffle, so a row
+    repeated across a third of the table costs one row per task.  The keys
+    with several versions are found from two row hashes per key; they are few
+    as a rule, so adaptive execution broadcasts them to the anti-join.
     Rows with a null key are never accepted.
     """
     present = df.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
-    single = key_versions(present, keys, value_columns).where("_single").select(*keys)
-    return (present.select(*keys, *value_columns)
-            .join(single, keys, "left_semi")
-            .distinct())
+    several = key_versions(present, keys, value_columns).where(~F.col("_single")).select(*keys)
+    return present.select(*keys, *value_columns).distinct().join(several, keys, "left_anti")
 
 
 def any_null(columns: list[str]) -> Column:

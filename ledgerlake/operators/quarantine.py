@@ -19,6 +19,7 @@ from ledgerlake.operators.gold import (
     ORDER_KEY,
     _ORDER_VALUES,
     Gold,
+    any_null,
     customer_problem,
     employee_problem,
     key_versions,
@@ -49,7 +50,8 @@ def _dimension_rejects(feed: DataFrame, feed_name: str, typed_columns, key: str,
     typed = raw.select(*typed_columns())
     versions = key_versions(typed, [key], value_columns).select(key, "_single")
     judged = typed.join(versions, key, "left").withColumn(
-        "reason", F.when(~F.col("_single"), F.lit("duplicate_key")).otherwise(problem()))
+        "reason", F.when(~F.col("_single"), F.lit("duplicate_key"))
+        .when(F.col(key).isNull(), F.lit("missing_value")).otherwise(problem()))
     return judged.where(F.col("reason").isNotNull()).select(
         F.lit(feed_name).alias("source_table"), F.col(key).alias("key1"),
         F.lit(None).cast("bigint").alias("key2"), "reason")
@@ -77,7 +79,9 @@ def order_rejects(order_feed: DataFrame, order_archive_feed: DataFrame, gold: Go
                   F.when(F.col("_s").isNull(), F.lit("unknown_salesperson")))))
     rejected = judged.where(F.col("reason").isNotNull()).select(
         "SourceSystem", *ORDER_KEY, "reason")
-    both = duplicates.unionByName(rejected)
+    keyless = (raw.where(any_null(ORDER_KEY)).distinct()
+               .select("SourceSystem", *ORDER_KEY, F.lit("missing_value").alias("reason")))
+    both = duplicates.unionByName(rejected).unionByName(keyless)
     feed_name = F.create_map(*[x for tag, feed in _FEED_OF_SOURCE.items()
                                for x in (F.lit(tag), F.lit(feed))])
     return both.select(feed_name[F.col("SourceSystem")].alias("source_table"),

@@ -24,8 +24,9 @@ DROP_LINE_SCHEMA = T.StructType([
 ])
 
 # One field after its separating comma: a quoted field (closed right before
-# a comma or the end of the line) or any run of non-comma characters.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# a comma or the end of the line) or any run of non-comma characters.  The
+# possessive repeats never backtrack, so a field of any length needs no stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 NULL_MARK = "\\N"
 DROP_FIELDS = len(ORDER_COLUMNS)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.merge import judge_drop_rows, latest_versions
 from ledgerlake.plans import jobs
-from ledgerlake.sources.drops import parse_drop_lines
+from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
+from ledgerlake.sources.feeds import FEED_COLUMNS
 from ledgerlake.streaming import drops_stream as S
 
 
@@ -72,16 +73,38 @@ def test_stream_restart_gives_the_batch_result(spark, sf001, tmp_path):
         lines = S.read_drop_stream(spark, f"{src}/order_drops*.parquet", files_per_batch=1)
         for q in S.start_version_queries(lines, dims, str(out)):
             q.awaitTermination()
-        lines = S.read_drop_stream(spark, f"{src}/order_drops*.parquet", files_per_batch=1)
-        S.start_daily_query(lines, dims, str(out)).awaitTermination()
     got = _rows(S.current_order_lines(spark, str(out)))
     expected = _rows(_winners(spark, sf001).select(*S.CURRENT_COLUMNS))
     assert got == expected
     assert got == _rows(jobs.order_drops_stream(spark, sf001))
-    daily = _rows(S.daily_sales(spark, str(out)))
+    daily = _rows(S.daily_sales(S.current_order_lines(spark, str(out))))
     winners = _winners(spark, sf001)
     expected_daily = _rows(winners.groupBy("OrderDate").agg(
         F.count(F.lit(1)).alias("Lines"), F.sum("Quantity").cast("bigint").alias("Units"),
         F.sum("Sales").cast("decimal(22,2)").alias("Sales")))
     assert daily == expected_daily
     assert daily == _rows(jobs.drop_sales_by_day_stream(spark, sf001))
+
+
+def test_stream_job_takes_only_new_files(spark, sf001, tmp_path):
+    for name in FEED_COLUMNS:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    files = _split_drops(sf001, tmp_path)
+    pq.write_table(files[0][1], files[0][0])
+    first = jobs.order_drops_stream(spark, str(tmp_path))
+    held = first.count()
+    for path, part in files[1:]:
+        pq.write_table(part, path)
+    assert _rows(jobs.order_drops_stream(spark, str(tmp_path))) == _rows(_winners(spark, sf001).select(*S.CURRENT_COLUMNS))
+    assert first.count() == held  # the earlier result still reads its own version
+
+
+def test_long_quoted_fields_are_parsed(spark):
+    # A made-up address with commas and quotes, far longer than any stack is deep.
+    address = 'a, "b" ' * 20_000
+    line = ",".join(["1", "2", "3", "4", "2025-07-01", "", "Shipped", '"' + address.replace('"', '""') + '"', "x", "1", "2.00", "\\N"])
+    lines = spark.createDataFrame([("incoming/orders_20250701_s001.csv", 2, None, line), ("f", 3, None, "1,2")], DROP_LINE_SCHEMA)
+    rows, malformed = parse_drop_lines(lines)
+    row, = rows.collect()
+    assert row.ShipAddress == address and row.CreationTime is None
+    assert [(r.LineNo, r.Line) for r in malformed.collect()] == [(3, "1,2")]

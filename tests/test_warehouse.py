@@ -108,3 +108,42 @@ def test_dashboard_snapshot_writes_every_dataset(spark, sf0001):
         written = sorted(tuple(r) for r in spark.read.parquet(path).collect())
         assert count == len(written) == build(gold).count(), name
         assert written == sorted(tuple(r) for r in build(gold).collect()), name
+
+
+def test_results_stay_readable_after_later_writes(spark, sf0001):
+    landed, fact = jobs.land_bronze(spark, sf0001), jobs.fact_orders(spark, sf0001)
+    failing = jobs.warehouse_refresh(spark, sf0001)
+    before = fact.count()
+    jobs.warehouse_refresh_quarantine(spark, sf0001)
+    jobs.fact_orders(spark, sf0001)
+    assert landed.count() == 5 and failing.count() > 0 and fact.count() == before
+
+
+def test_questions_leave_merged_drops_and_the_session_alone(spark, sf001):
+    merged = jobs.drops_upsert(spark, sf001).where("SourceSystem = 'DROPS'").count()
+    assert merged > 0
+    database = spark.catalog.currentDatabase()
+    count = "SELECT count(*) AS n FROM fact_orders WHERE SourceSystem = 'DROPS'"
+    assert jobs.run_gold_sql(spark, sf001, count).first().n == merged
+    jobs.dashboard_snapshot(spark, sf001)
+    assert jobs.run_gold_sql(spark, sf001, count).first().n == merged
+    assert spark.catalog.currentDatabase() == database
+    # The catalog's table shows the same rows, the years the merge left alone included.
+    assert spark.table("ledgerlake.fact_orders").count() == Warehouse(spark).read("fact_orders").count()
+
+
+def test_a_write_that_breaks_off_leaves_the_old_table(spark, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), database="broken_write")
+    wh.replace("silver_products", spark.range(3))
+    (tmp_path / "wh" / "silver_products" / "99999999999999999999-half").mkdir()
+    assert wh.read("silver_products").count() == 3
+
+
+def test_rows_without_a_key_are_set_aside(spark, tmp_path):
+    rows = dict(CLEAN)
+    rows["customer_feed"] = CLEAN["customer_feed"] + [(None, "No", "Key", "Spain", "10")]
+    rows["order_feed"] = CLEAN["order_feed"] + [(None, *CLEAN["order_feed"][0][1:])]
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), database="refresh_keyless")
+    rejected = wh.refresh_with_quarantine(_feeds(spark, rows)).collect()
+    assert sorted(tuple(r) for r in rejected) == [
+        ("customer_feed", None, None, "missing_value"), ("order_feed", None, 100, "missing_value")]
