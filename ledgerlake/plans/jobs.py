@@ -2,13 +2,14 @@
 
 ``feed_dir`` is a folder holding the five feeds as Parquet
 (``customer_feed.parquet`` ...) and, for the drop jobs,
-``order_drops.parquet``.  Report jobs build the star schema from the feeds
-in the same lazy plan; :mod:`ledgerlake.plans.warehouse` offers the same
-reports over a stored warehouse.
+``order_drops.parquet``.  Report jobs read a star schema that is stored once
+for each state of the feeds (:mod:`ledgerlake.plans.serving`).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import checks as C
@@ -21,9 +22,8 @@ from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import lifecycle as L
 from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import reports as R
-from ledgerlake.plans.serving import feeds_fingerprint, path_exists, served_gold, touch
+from ledgerlake.plans.serving import feeds_fingerprint, served_gold
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.session import scratch_path
 from ledgerlake.streaming import drops_stream as S
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
 from ledgerlake.sources.feeds import read_feeds
@@ -67,22 +67,26 @@ def silver_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def dim_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Replace the stored customer dimension; returns it as stored."""
-    return Warehouse(spark).replace("dim_customers", gold_from_feeds(spark, feed_dir).customers)
+    return Warehouse(spark).replace(
+        "dim_customers", gold_from_feeds(spark, feed_dir).customers, feeds_fingerprint(spark, feed_dir))
 
 
 def dim_employees(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Replace the stored employee dimension; returns it as stored."""
-    return Warehouse(spark).replace("dim_employees", gold_from_feeds(spark, feed_dir).employees)
+    return Warehouse(spark).replace(
+        "dim_employees", gold_from_feeds(spark, feed_dir).employees, feeds_fingerprint(spark, feed_dir))
 
 
 def dim_products(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Replace the stored product dimension; returns it as stored."""
-    return Warehouse(spark).replace("dim_products", gold_from_feeds(spark, feed_dir).products)
+    return Warehouse(spark).replace(
+        "dim_products", gold_from_feeds(spark, feed_dir).products, feeds_fingerprint(spark, feed_dir))
 
 
 def fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Replace the stored fact (every OrderYear partition); returns it as stored."""
-    return Warehouse(spark).replace("fact_orders", gold_from_feeds(spark, feed_dir).fact)
+    return Warehouse(spark).replace(
+        "fact_orders", gold_from_feeds(spark, feed_dir).fact, feeds_fingerprint(spark, feed_dir))
 
 
 def gold_from_raw(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -253,7 +257,8 @@ def customer_rank_in_segment(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def monthly_sales_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Replace the stored fact and publish the monthly summary view; returns the view."""
-    return Warehouse(spark).publish_monthly_view(gold_from_feeds(spark, feed_dir).fact)
+    return Warehouse(spark).publish_monthly_view(
+        gold_from_feeds(spark, feed_dir).fact, feeds_fingerprint(spark, feed_dir))
 
 
 # --------------------------------------------------------- dashboard
@@ -360,20 +365,23 @@ def warehouse_refresh_quarantine(spark: SparkSession, feed_dir: str) -> DataFram
     return Warehouse(spark).refresh_with_quarantine(read_feeds(spark, feed_dir))
 
 
-def run_gold_sql(spark: SparkSession, feed_dir: str, text: str = GOLD_SQL_EXAMPLE) -> DataFrame:
-    """Publish gold from the feeds, then answer SQL ``text`` over the stored tables."""
+def stored_gold(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """The warehouse, with gold of these feeds published if it holds none yet."""
     wh = Warehouse(spark)
-    wh.create()
-    wh.publish_gold(report_gold(spark, feed_dir))
-    return wh.sql(text)
+    source = feeds_fingerprint(spark, feed_dir)
+    if not wh.holds_gold_of(source):
+        wh.publish_gold(report_gold(spark, feed_dir), source)
+    return wh
+
+
+def run_gold_sql(spark: SparkSession, feed_dir: str, text: str = GOLD_SQL_EXAMPLE) -> DataFrame:
+    """Answer SQL ``text`` over the stored gold tables, merged drops included."""
+    return stored_gold(spark, feed_dir).sql(text)
 
 
 def dashboard_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Publish gold once, then write every dashboard dataset to its own folder."""
-    wh = Warehouse(spark)
-    wh.create()
-    wh.publish_gold(report_gold(spark, feed_dir))
-    return wh.dashboard_snapshot()
+    """Write every dashboard dataset, from the stored gold, to its own folder."""
+    return stored_gold(spark, feed_dir).dashboard_snapshot()
 
 
 # --------------------------------------------------------- hierarchy
@@ -402,30 +410,30 @@ def read_drop_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def ingest_order_drops(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Parse the raw daily order files into bronze order rows of text."""
-    rows, _rejects = parse_drop_lines(read_drop_lines(spark, feed_dir))
+    """Parse the raw daily order files into bronze order rows of text.
+
+    Malformed lines go to the table ``malformed_drop_lines`` with their file,
+    line number and text.
+    """
+    rows, malformed = parse_drop_lines(read_drop_lines(spark, feed_dir))
+    Warehouse(spark).replace("malformed_drop_lines", malformed.select("DropFile", "LineNo", "Line"))
     return rows
 
 
 def drops_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The stored fact with every order line replaced by its latest valid drop version.
 
-    Gold is published from the feeds (skipped when the stored fact was
-    already published from these same feeds and drops), then the drops are
-    merged into the stored fact in place: only the OrderYear partitions the drops touch
-    are rewritten, and invalid drop rows go to the ``drop_rejects`` table.
-    Returns the stored fact.
+    Gold is published from the feeds first, unless the stored tables were
+    built from these same feeds and hold no drops other than these.  The merge
+    rewrites only the OrderYear partitions that the drops touch; invalid drop
+    rows go to the ``drop_rejects`` table.  Returns the stored fact.
     """
     wh = Warehouse(spark)
-    # The marker sits inside the fact folder: any full rewrite of the fact
-    # removes it, while the in-place merge (partition overwrite) keeps it.
-    marker = (f"{wh.path('fact_orders')}/_published_from_"
-              f"{feeds_fingerprint(spark, feed_dir, extra_tables=('order_drops',))}")
-    if not path_exists(spark, marker):
-        wh.create()
-        wh.publish_gold(report_gold(spark, feed_dir))
-        touch(spark, marker)
-    wh.apply_drops(read_drop_lines(spark, feed_dir))
+    source = feeds_fingerprint(spark, feed_dir)
+    drops = feeds_fingerprint(spark, feed_dir, extra_tables=("order_drops",))
+    if not wh.holds_gold_of(source) or wh.gold_notes()[-1].get("drops") not in (None, drops):
+        wh.publish_gold(report_gold(spark, feed_dir), source)
+    wh.apply_drops(read_drop_lines(spark, feed_dir), drops=drops)
     return wh.read("fact_orders")
 
 
@@ -438,33 +446,28 @@ def drops_merged(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- streaming
 
-def _published_dimensions(spark: SparkSession, feed_dir: str) -> Gold:
-    """Stored dimensions, so each micro-batch joins rows read from storage."""
-    return report_gold(spark, feed_dir)
+def _streamed_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Take in the drop files that are new in the folder; returns the current order lines.
 
-
-def _drop_source(feed_dir: str) -> str:
-    """Glob of the drop-line files a stream watches."""
-    return f"{feed_dir.rstrip('/')}/order_drops*.parquet"
+    Progress is kept in one place per folder, so the next call goes on where
+    this one ended, or where it broke off.
+    """
+    source = feed_dir.rstrip("/")
+    out = f"{Warehouse(spark).root}/streams/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+    lines = S.read_drop_stream(spark, f"{source}/order_drops*.parquet")
+    for query in S.start_version_queries(lines, report_gold(spark, feed_dir), out):
+        query.awaitTermination()
+    return S.current_order_lines(spark, out)
 
 
 def order_drops_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Stream the drop files and return the latest valid version of each order line."""
-    out = scratch_path(spark, "order-drops-stream")
-    dims = _published_dimensions(spark, feed_dir)
-    lines = S.read_drop_stream(spark, _drop_source(feed_dir))
-    for query in S.start_version_queries(lines, dims, out):
-        query.awaitTermination()
-    return S.current_order_lines(spark, out)
+    """Stream new drop files in; store and return the latest valid version of each order line."""
+    return Warehouse(spark).replace("current_drop_lines", _streamed_lines(spark, feed_dir))
 
 
 def drop_sales_by_day_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Stream the drop files and return running daily sales over the kept versions."""
-    out = scratch_path(spark, "drop-sales-by-day")
-    dims = _published_dimensions(spark, feed_dir)
-    lines = S.read_drop_stream(spark, _drop_source(feed_dir))
-    S.start_daily_query(lines, dims, out).awaitTermination()
-    return S.daily_sales(spark, out)
+    """Stream new drop files in; store and return daily sales over the kept versions."""
+    return Warehouse(spark).replace("drop_sales_by_day", S.daily_sales(_streamed_lines(spark, feed_dir)))
 
 
 # ----------------------------------------------------- monitoring and analytics

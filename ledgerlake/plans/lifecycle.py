@@ -5,8 +5,8 @@
 * ``late_entry_report``: order lines entered into the system long after
   their order date, per source feed and order year.
 * ``drop_file_arrival_lag``: for every daily drop file, how many days after
-  its file date it arrived, and whether it overtook a later-dated file of
-  the same store.
+  its file date it arrived, and whether a later-dated file of the same store
+  was there first.
 * ``repeat_purchase_rate``: buyers per year and country, and how many of
   them ordered more than once that year.
 * ``order_status_funnel``: order lines per month by where they stand:
@@ -93,8 +93,7 @@ def drop_file_arrival_lag(drop_lines: DataFrame) -> DataFrame:
 
     ``LagDays`` counts days from the file date to the UTC day of arrival.
     ``DataLines`` counts non-blank lines after the header.  A file is out of
-    order when a file of the same store with an earlier file date arrived
-    after it.  Files are few (one per store and day), so the window over a
+    order when it arrived after a later-dated file of the same store.  Files are few (one per store and day), so the window over a
     store's files is small whatever the number of lines.
     """
     data = split_lines(drop_lines).groupBy("DropFile").agg(F.count(F.lit(1)).alias("DataLines"))
@@ -105,12 +104,13 @@ def drop_file_arrival_lag(drop_lines: DataFrame) -> DataFrame:
                      F.try_to_date(F.regexp_extract("DropFile", DROP_FILE_PATTERN, 1), "yyyyMMdd")
                      .alias("FileDate"),
                      "ArrivedAt", F.coalesce("DataLines", F.lit(0)).cast("bigint").alias("DataLines")))
-    earlier = (Window.partitionBy("Store").orderBy("FileDate", "DropFile")
-               .rowsBetween(Window.unboundedPreceding, -1))
+    later = (Window.partitionBy("Store").orderBy(F.unix_date("FileDate"))
+             .rangeBetween(1, Window.unboundedFollowing))
     return (files.select("DropFile", "Store", "FileDate", "ArrivedAt",
                          F.datediff(utc_date("ArrivedAt"), F.col("FileDate")).cast("int").alias("LagDays"),
                          "DataLines",
-                         F.coalesce(F.max("ArrivedAt").over(earlier) > F.col("ArrivedAt"), F.lit(False))
+                         F.coalesce(F.col("FileDate").isNotNull() & (F.min("ArrivedAt").over(later) < F.col("ArrivedAt")),
+                                    F.lit(False))
                          .alias("OutOfOrder"))
             .orderBy("Store", "FileDate", "DropFile"))
 

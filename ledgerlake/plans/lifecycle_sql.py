@@ -44,9 +44,8 @@ named AS (
 SELECT DropFile, Store, FileDate, ArrivedAt,
        CAST(date_diff('day', FileDate, CAST(timezone('UTC', ArrivedAt) AS DATE)) AS INTEGER) AS LagDays,
        CAST(DataLines AS BIGINT) AS DataLines,
-       coalesce(max(ArrivedAt) OVER (PARTITION BY Store ORDER BY FileDate, DropFile
-                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > ArrivedAt, false)
-         AS OutOfOrder
+       EXISTS (SELECT 1 FROM named l WHERE l.Store = named.Store AND l.FileDate > named.FileDate
+                                       AND l.ArrivedAt < named.ArrivedAt) AS OutOfOrder
 FROM named"""
 
 REPEAT_PURCHASE_RATE_SQL = with_model(COUNTRY_NAMES + f"""

@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from ledgerlake.operators.gold import DEFAULT_AS_OF, FACT_COLUMNS, Gold, build_gold, fact_layout
+from ledgerlake.plans.versions import hadoop_fs
 from ledgerlake.session import warehouse_root
 from ledgerlake.sources.feeds import FEED_COLUMNS, read_feeds
 
@@ -33,12 +34,6 @@ _GOLD_TABLES = ["dim_customers", "dim_employees", "dim_products", "fact_orders"]
 _MARKER = "_COMPLETE"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def feeds_fingerprint(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
                       extra_tables: tuple[str, ...] = ()) -> str:
     """Hash of every feed file's path, size and modification time, and ``as_of``.
@@ -48,7 +43,7 @@ def feeds_fingerprint(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
     """
     entries = [f"as_of={as_of}"]
     for name in [*FEED_COLUMNS, *extra_tables]:
-        jpath, fs = _hadoop_fs(spark, f"{feed_dir.rstrip('/')}/{name}.parquet")
+        jpath, fs = hadoop_fs(spark, f"{feed_dir.rstrip('/')}/{name}.parquet")
         files = fs.listFiles(jpath, True)
         while files.hasNext():
             st = files.next()
@@ -66,7 +61,7 @@ def _write_copy(spark: SparkSession, gold: Gold, folder: str) -> None:
             writer = writer.partitionBy("OrderYear")
         writer.parquet(f"{folder}/{table}")
     schemas = {t: df.schema.jsonValue() for t, df in gold.tables().items()}
-    marker, fs = _hadoop_fs(spark, f"{folder}/{_MARKER}")
+    marker, fs = hadoop_fs(spark, f"{folder}/{_MARKER}")
     out = fs.create(marker, True)
     out.write(bytearray(json.dumps(schemas).encode("utf-8")))
     out.close()
@@ -83,13 +78,13 @@ def served_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
     """
     base = f"{(root or warehouse_root(spark)).rstrip('/')}/served_gold/" \
            f"{feeds_fingerprint(spark, feed_dir, as_of)}"
-    marker, fs = _hadoop_fs(spark, f"{base}/{_MARKER}")
+    marker, fs = hadoop_fs(spark, f"{base}/{_MARKER}")
     folder = base
     if not fs.exists(marker):
         staging = f"{base}.staging-{uuid.uuid4().hex[:12]}"
         _write_copy(spark, build_gold(read_feeds(spark, feed_dir), as_of), staging)
-        staged, _ = _hadoop_fs(spark, staging)
-        target, _ = _hadoop_fs(spark, base)
+        staged, _ = hadoop_fs(spark, staging)
+        target, _ = hadoop_fs(spark, base)
         if not fs.exists(target) and fs.rename(staged, target):
             folder = base
         elif fs.exists(marker):
@@ -98,7 +93,7 @@ def served_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
         else:
             # An unfinished folder is in the way: serve the copy just built.
             folder = staging
-    marker, fs = _hadoop_fs(spark, f"{folder}/{_MARKER}")
+    marker, fs = hadoop_fs(spark, f"{folder}/{_MARKER}")
     schemas = _read_schemas(spark, marker, fs)
 
     def read(table: str):
@@ -122,12 +117,3 @@ def _read_schemas(spark: SparkSession, marker, fs) -> dict[str, T.StructType]:
         return {}
     return {t: T.StructType.fromJson(v) for t, v in json.loads(text).items()}
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _hadoop_fs(spark, path)
-    return fs.exists(jpath)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    jpath, fs = _hadoop_fs(spark, path)
-    fs.create(jpath, True).close()

@@ -2,18 +2,19 @@
 
 Tables are Parquet folders under ``root`` and are also declared in the
 session catalog (database ``ledgerlake`` by default) so ad hoc SQL can
-name them.  The fact is partitioned by ``OrderYear``; a full refresh
-overwrites every partition, so years that vanished from the feeds
-disappear, and a year filter reads only that year's folder.
+name them.  Each write makes a new version of its table
+(:mod:`ledgerlake.plans.versions`), so results of earlier jobs stay readable
+and a write that breaks off changes nothing.  The fact is partitioned by
+``OrderYear``, and a year filter reads only that year's folder.
 
 A refresh lands bronze, runs every load check on what was landed, and
-only then overwrites silver and gold.  Each write replaces a whole table,
-so a refresh interrupted half-way is completed by running it again.
+only then replaces silver and gold.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ from ledgerlake.operators.merge import judge_drop_rows, latest_versions, merge_i
 from ledgerlake.operators.quarantine import quarantine
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import dashboard as D
+from ledgerlake.plans.versions import (
+    current_version,
+    folder_names,
+    new_version,
+    read_note,
+    write_note,
+)
 from ledgerlake.session import checkpoint_root, warehouse_root
 from ledgerlake.sources.drops import parse_drop_lines
 from ledgerlake.sources.feeds import (
@@ -117,31 +125,32 @@ class Warehouse:
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         for table, schema in self.table_schemas().items():
-            location = self.path(table)
-            if not self._exists(location):
-                empty = self.spark.createDataFrame([], schema)
-                writer = empty.write.mode("overwrite")
-                if table == "fact_orders":
-                    writer = writer.partitionBy("OrderYear")
-                writer.parquet(location)
-            self._declare(table, schema)
+            if current_version(self.spark, self.path(table)) is None:
+                self._write(table, self.spark.createDataFrame([], schema))
+            else:
+                self._declare(table)
         self._declare_view()
         return self.spark.sql(f"SHOW TABLES IN {self.database}")
 
-    def _exists(self, location: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(location)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+    def _declare(self, table: str) -> None:
+        """Point the catalog's table at the current version.
 
-    def _declare(self, table: str, schema: T.StructType) -> None:
+        The tables are external, so dropping a declaration leaves its files alone.
+        """
+        folder = current_version(self.spark, self.path(table))
+        note = read_note(self.spark, folder)
+        schema = T.StructType.fromJson(note["schema"])
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        name = self.table_name(table)
         partition = " PARTITIONED BY (OrderYear)" if table == "fact_orders" else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(table)} ({cols}) "
-                       f"USING parquet{partition} LOCATION '{self.path(table)}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{partition} LOCATION '{folder}'")
         if table == "fact_orders":
-            self.spark.sql(f"MSCK REPAIR TABLE {self.table_name(table)}")
-        self.spark.sql(f"REFRESH TABLE {self.table_name(table)}")
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+            for older, years in note.get("kept", {}).items():
+                for year in years:
+                    self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (OrderYear={year}) "
+                                   f"LOCATION '{older}/OrderYear={year}'")
 
     def _declare_view(self) -> None:
         self.spark.sql(
@@ -153,24 +162,28 @@ class Warehouse:
 
     # ------------------------------------------------------------ writing
 
-    def _write(self, table: str, df: DataFrame) -> None:
+    def _write(self, table: str, df: DataFrame, **note) -> None:
+        """Write a new version of a table; ``note`` holds facts that later jobs ask for."""
+        version = new_version(self.path(table))
+        write_note(self.spark, version, {"schema": df.schema.jsonValue(), **note})
         if table == "fact_orders":
-            df = fact_layout(df)
-        writer = df.write.mode("overwrite")
-        if table == "fact_orders":
-            writer = writer.partitionBy("OrderYear")
-        writer.parquet(self.path(table))
-        self._declare(table, df.schema)
+            fact_layout(df).write.partitionBy("OrderYear").parquet(version)
+        else:
+            df.write.parquet(version)
+        self._declare(table)
+
+    def replace(self, table: str, df: DataFrame, source: str | None = None) -> DataFrame:
+        """Replace one stored table with ``df``; returns the table as stored.
 
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Replace one stored table with ``df``; returns the table as stored."""
+        ``source`` identifies the feeds it was built from.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self._write(table, df)
+        self._write(table, df, source=source)
         return self.read(table)
 
-    def publish_monthly_view(self, fact: DataFrame) -> DataFrame:
+    def publish_monthly_view(self, fact: DataFrame, source: str | None = None) -> DataFrame:
         """Replace the stored fact and publish the monthly summary view over it."""
-        self.replace("fact_orders", fact)
+        self.replace("fact_orders", fact, source)
         self._declare_view()
         return self.monthly_view()
 
@@ -207,12 +220,22 @@ class Warehouse:
             self._write(table, gold.tables()[table])
         self._declare_view()
 
-    def publish_gold(self, gold: Gold) -> None:
+    def publish_gold(self, gold: Gold, source: str | None = None) -> None:
         """Write the dimensions, then the fact, then the view."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         for table in GOLD_TABLES:
-            self._write(table, gold.tables()[table])
+            self._write(table, gold.tables()[table], source=source)
         self._declare_view()
 
+    def gold_notes(self) -> list[dict]:
+        """What is noted about the stored gold tables; an empty note for one not stored."""
+        versions = [current_version(self.spark, self.path(t)) for t in GOLD_TABLES]
+        return [read_note(self.spark, v) if v else {} for v in versions]
+
+    def holds_gold_of(self, source: str) -> bool:
+        """Whether all stored gold tables were built from these feeds, drops merged later included."""
+        return all(note.get("source") == source for note in self.gold_notes())
+
     def refresh(self, feeds: Feeds, as_of=DEFAULT_AS_OF,
                 loaded_at: dt.datetime | None = None) -> DataFrame:
         """Full refresh that publishes only when every load check passes.
@@ -250,70 +273,105 @@ class Warehouse:
         self.publish(silver, gold)
         return self.read(QUARANTINE_TABLE).drop("loaded_at")
 
-    def apply_drops(self, drop_lines: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
+    def apply_drops(self, drop_lines: DataFrame, loaded_at: dt.datetime | None = None,
+                    drops: str | None = None) -> DataFrame:
         """Merge parsed drop files into the stored fact, rewriting only touched years.
 
-        Malformed lines and invalid rows go to the ``drop_rejects`` table.
-        The years touched are those of the winning versions and of the
-        lines they replace; only those ``OrderYear`` partitions are read,
-        merged, checkpointed and overwritten (dynamic partition overwrite).
-        Running it again with the same drops changes nothing but loaded_at.
-        Returns the rejected rows.
+        Malformed lines, with their text, and invalid rows go to the
+        ``drop_rejects`` table.  The years touched are those of the winning
+        versions and of the lines they replace.  Finding the latter reads key
+        columns only.  The new version of the fact holds the touched years and
+        refers to the older version for all others.  Running it again with the
+        same drops changes nothing but loaded_at.  ``drops`` identifies the
+        drop files.  Returns the rejected rows.
         """
         loaded_at = loaded_at or _now()
         rows, malformed = parse_drop_lines(drop_lines)
-        gold = self.gold()
-        judged = judge_drop_rows(rows, gold)
+        judged = _cut(judge_drop_rows(rows, self.gold()))
         winners = _cut(latest_versions(judged.where(F.col("reason").isNull()).drop("reason")))
         fact = self.read("fact_orders")
-        replaced_years = fact.join(winners.select(*ORDER_KEY), ORDER_KEY, "left_semi").select("OrderYear")
-        years = (winners.select(F.year("OrderDate").alias("OrderYear")).unionByName(replaced_years)
-                 .distinct())
-        touched = fact.join(years, "OrderYear", "left_semi")
-        merged = _cut(merge_into_fact(touched, winners, loaded_at))
-        (fact_layout(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("OrderYear").parquet(self.path("fact_orders")))
-        self._declare("fact_orders", merged.schema)
-        rejects = (malformed.select("DropFile", "LineNo", F.lit("malformed_line").alias("reason"))
+        replaced = fact.select(*ORDER_KEY, "OrderYear").join(winners.select(*ORDER_KEY), ORDER_KEY, "left_semi")
+        # A handful of years.
+        years = sorted(r[0] for r in winners.select(F.year("OrderDate").alias("OrderYear"))
+                       .unionByName(replaced.select("OrderYear")).distinct().collect())
+        if years:
+            kept = {}
+            for folder, stored_years in self._fact_folders():
+                if left := [y for y in stored_years if y not in years]:
+                    kept[folder] = left
+            source = read_note(self.spark, current_version(self.spark, self.path("fact_orders"))).get("source")
+            merged = merge_into_fact(fact.where(F.col("OrderYear").isin(years)), winners, loaded_at)
+            self._write("fact_orders", merged, source=source, drops=drops, kept=kept)
+        rejects = (malformed.select("DropFile", "LineNo", F.lit("malformed_line").alias("reason"), "Line")
                    .unionByName(judged.where(F.col("reason").isNotNull())
-                                .select("DropFile", "LineNo", "reason")))
+                                .select("DropFile", "LineNo", "reason", F.lit(None).cast("string").alias("Line"))))
         self._write("drop_rejects", rejects.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
         return self.read("drop_rejects")
 
     # ------------------------------------------------------------ reading
 
+    def _fact_folders(self) -> list[tuple[str, list[int]]]:
+        """The folders that make up the current fact, with the years that count in each."""
+        folder = current_version(self.spark, self.path("fact_orders"))
+        own = [int(n.split("=")[1]) for n in folder_names(self.spark, folder) if n.startswith("OrderYear=")]
+        return [(folder, own), *read_note(self.spark, folder).get("kept", {}).items()]
+
     def read(self, table: str) -> DataFrame:
-        """A stored table; the fact keeps its declared column order."""
-        df = self.spark.read.parquet(self.path(table))
-        return df.select(*FACT_COLUMNS) if table == "fact_orders" else df
+        """The current version of a stored table; the fact keeps its declared column order."""
+        folder = current_version(self.spark, self.path(table))
+        if folder is None:
+            raise ValueError(f"no table {table} is stored under {self.root}")
+        schema = T.StructType.fromJson(read_note(self.spark, folder)["schema"])
+        reader = self.spark.read.schema(schema)
+        if table != "fact_orders":
+            return reader.parquet(folder)
+        parts = [reader.parquet(path).where(F.col("OrderYear").isin(years)) if path != folder else reader.parquet(path)
+                 for path, years in self._fact_folders()]
+        return reduce(DataFrame.unionByName, parts).select(*FACT_COLUMNS)
 
     def gold(self) -> Gold:
         """The published star schema, read from storage."""
         return Gold(*(self.read(t) for t in GOLD_TABLES))
 
     def sql(self, text: str) -> DataFrame:
-        """Run SQL over the stored tables; names resolve in the warehouse namespace."""
-        self.spark.catalog.setCurrentDatabase(self.database)
-        return self.spark.sql(text)
+        """Run SQL over the stored gold tables, named without a database.
+
+        The names are bound to the current versions while the text is
+        analysed, so the result stays the same whatever is published later,
+        and the session's current database is left alone.
+        """
+        for table in GOLD_TABLES:
+            self.read(table).createOrReplaceTempView(table)
+        try:
+            return self.spark.sql(text)
+        finally:
+            for table in GOLD_TABLES:
+                self.spark.catalog.dropTempView(table)
 
     def dashboard_snapshot(self, out_root: str | None = None) -> DataFrame:
         """Write every dashboard dataset, from the stored gold, to its own folder.
 
-        Returns (dataset, path, row_count) read back from the written folders.
+        Each snapshot has a new folder.  It ends with the table ``listing``,
+        so a dashboard reads the newest snapshot that has one.  Returns the
+        listing: dataset, path and row_count.
         """
-        out_root = (out_root or f"{self.root}/dashboard").rstrip("/")
+        snapshot = new_version((out_root or f"{self.root}/dashboard").rstrip("/"))
         gold = self.gold()
-        listing = None
+        counts = []
         for name, build in DASHBOARD_DATASETS.items():
-            target = f"{out_root}/{name}"
-            build(gold).write.mode("overwrite").parquet(target)
-            written = (self.spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count"))
-                       .select(F.lit(name).alias("dataset"), F.lit(target).alias("path"), "row_count"))
-            listing = written if listing is None else listing.unionByName(written)
-        return listing
+            target = f"{snapshot}/{name}"
+            build(gold).write.parquet(target)
+            counts.append(self.spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count"))
+                          .select(F.lit(name).alias("dataset"), F.lit(target).alias("path"), "row_count"))
+        reduce(DataFrame.unionByName, counts).coalesce(1).write.parquet(f"{snapshot}/listing")
+        return self.spark.read.parquet(f"{snapshot}/listing")
 
     def monthly_view(self) -> DataFrame:
-        return self.spark.table(self.table_name(MONTHLY_VIEW))
+        """The rows of the monthly view, from the current version of the fact."""
+        return (self.read("fact_orders").groupBy("OrderYear", "OrderMonth")
+                .agg(F.countDistinct("OrderID").alias("TotalOrders"),
+                     F.sum("Quantity").cast("bigint").alias("TotalQuantity"),
+                     F.sum("Sales").cast("decimal(22,2)").alias("TotalSales")))
 
 
 def accepted_silver(gold: Gold, loaded_at) -> dict[str, DataFrame]:

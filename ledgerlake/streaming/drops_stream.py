@@ -10,10 +10,8 @@ streaming queries read it:
   changed by each micro-batch to ``current/batch=<id>``;
 * the **rejects** query appends malformed and invalid lines to ``rejects``.
 
-The daily-sales query keeps the same per-line state with
-``applyInPandasWithState`` and emits, for every replaced version, a
-retraction of the old line and an insertion of the new one; each batch's
-net change per day is written to ``daily/batch=<id>``.
+Daily sales are an aggregate over the current lines, so a replaced version
+stops counting as soon as its successor is in.
 
 Every query has its own checkpoint folder, so after a stop (or a lost
 executor) a restart resumes from the last committed batch.  Batch outputs
@@ -24,12 +22,8 @@ or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from ledgerlake.operators.gold import ORDER_KEY, Gold
 from ledgerlake.operators.merge import DROP_ORDER, judge_drop_rows
@@ -55,9 +49,9 @@ def judged_stream(lines: DataFrame, dims: Gold) -> tuple[DataFrame, DataFrame]:
 
 
 def _rejects(judged: DataFrame, malformed: DataFrame) -> DataFrame:
-    return (malformed.select("DropFile", "LineNo", F.lit("malformed_line").alias("reason"))
+    return (malformed.select("DropFile", "LineNo", F.lit("malformed_line").alias("reason"), "Line")
             .unionByName(judged.where(F.col("reason").isNotNull())
-                         .select("DropFile", "LineNo", "reason")))
+                         .select("DropFile", "LineNo", "reason", F.lit(None).cast("string").alias("Line"))))
 
 
 def _write_batch(path: str):
@@ -93,67 +87,8 @@ def current_order_lines(spark: SparkSession, out_root: str) -> DataFrame:
                       for c in CURRENT_COLUMNS]))
 
 
-# ----------------------------------------------------------- daily sales
-
-_STATE_SCHEMA = ("ArrivedAt timestamp, DropFile string, LineNo long, OrderDate date, "
-                 "Quantity long, Cents long")
-_DELTA_SCHEMA = "OrderDate date, Lines long, Units long, Cents long"
-
-
-def _replace_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one order line; emit -old/+new when it changes."""
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["ArrivedAt", "DropFile", "LineNo"]).iloc[-1]
-        cand = (top["ArrivedAt"], top["DropFile"], int(top["LineNo"]), top["OrderDate"],
-                int(top["Quantity"]), int(top["Cents"]))
-        if best is None or cand[:3] > best[:3]:
-            best = cand
-    old = state.get if state.exists else None
-    if best is None or (old is not None and tuple(old[:3]) >= best[:3]):
-        return
-    out = []
-    if old is not None:
-        out.append({"OrderDate": old[3], "Lines": -1, "Units": -int(old[4]), "Cents": -int(old[5])})
-    out.append({"OrderDate": best[3], "Lines": 1, "Units": best[4], "Cents": best[5]})
-    state.update(best)
-    yield pd.DataFrame(out, columns=["OrderDate", "Lines", "Units", "Cents"])
-
-
-def _write_daily(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("OrderDate")
-         .agg(F.sum("Lines").alias("Lines"), F.sum("Units").alias("Units"), F.sum("Cents").alias("Cents"))
-         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
-    return write
-
-
-def start_daily_query(lines: DataFrame, dims: Gold, out_root: str, available_now: bool = True):
-    """Start the daily-sales query; returns its StreamingQuery handle."""
-    judged, _malformed = judged_stream(lines, dims)
-    valid = judged.where(F.col("reason").isNull()).select(
-        *ORDER_KEY, "ArrivedAt", "DropFile", "LineNo", "OrderDate",
-        F.col("Quantity").cast("long").alias("Quantity"),
-        (F.col("Sales") * 100).cast("long").alias("Cents"))
-    deltas = valid.groupBy(*ORDER_KEY).applyInPandasWithState(
-        _replace_versions, outputStructType=_DELTA_SCHEMA, stateStructType=_STATE_SCHEMA,
-        outputMode="append", timeoutConf="NoTimeout")
-    writer = (deltas.writeStream.outputMode("append").foreachBatch(_write_daily(f"{out_root}/daily"))
-              .option("checkpointLocation", f"{out_root}/_checkpoints/daily"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def daily_sales(spark: SparkSession, out_root: str) -> DataFrame:
-    """Lines, units and sales per OrderDate over the kept versions."""
-    d = spark.read.parquet(f"{out_root}/daily")
-    totals = d.groupBy("OrderDate").agg(F.sum("Lines").alias("Lines"), F.sum("Units").alias("Units"),
-                                        F.sum("Cents").alias("Cents"))
-    return totals.where(F.col("Lines") > 0).select(
-        "OrderDate", F.col("Lines").cast("bigint").alias("Lines"),
-        F.col("Units").cast("bigint").alias("Units"),
-        (F.col("Cents").cast("decimal(22,0)") * F.lit(0.01).cast("decimal(3,2)"))
-        .cast("decimal(22,2)").alias("Sales"))
+def daily_sales(current: DataFrame) -> DataFrame:
+    """Lines, units and sales per OrderDate over the current order lines."""
+    return current.groupBy("OrderDate").agg(
+        F.count(F.lit(1)).alias("Lines"), F.sum("Quantity").cast("bigint").alias("Units"),
+        F.sum("Sales").cast("decimal(22,2)").alias("Sales"))
