@@ -11,18 +11,32 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from string import punctuation
 
-# White space that text.split() and the tokenizers may see differently, or runs of which form one token.
-_ODD_SPACE = re.compile(r"[^\S \n]|\s ")
+import numpy as np
+
+# White space other than blanks and line breaks.
+_ODD_SPACE = re.compile("[\t\r\x0b\f\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# Pairs of white space, of which a tokenizer may make one token.
+_PAIRS = ("  ", " \n", "\n ", "\n\n\n")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SPECIAL = "<|"  # how special tokens begin
+
+
+def stem_of(word: str) -> str:
+    """The word without the ASCII punctuation at its end, where tokenizers always split it off."""
+    stem = word.rstrip(punctuation)
+    return stem if stem and stem[-1].isalpha() and stem[-1] < "\u0530" and SPECIAL not in word else word
 
 
 class WordTokenizer:
     """Ids of whole texts from a ``tokenizers`` file, as little-endian 32-bit integers.
 
     ``spaced`` says whether the space before a word belongs to its token, as
-    in byte-level vocabularies.  The cache is emptied when it holds
-    ``max_words``, which bounds it to about 100 MB.
+    in byte-level vocabularies; in others a mark ends the last token of a word.
+    When the cache holds ``max_words``, a new one is begun, and of the old one
+    only the words still in use move over; both together stay below 200 MB.
     """
 
     def __init__(self, path: str, spaced: bool, max_words: int = 400_000):
@@ -31,18 +45,47 @@ class WordTokenizer:
 
         self.tokenizer, self.spaced, self.max_words = Tokenizer.from_file(path), spaced, max_words
         self.words: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.ends: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        # Which ids begin a word (with its space), or end one.
+        self.edge = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.edge[[i for t, i in vocabulary.items() if (t[0] == "Ġ" if spaced else t.endswith("</w>"))]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Words of letters only are encoded many at a time."""
+        single = [w for w in words if not w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
+        chunks = [letters[i:i + 500] for i in range(0, len(letters), 500)]
+        lead = " " if self.spaced else ""
+        found = self.tokenizer.encode_batch_fast([lead + " ".join(c) for c in chunks], add_special_tokens=False)
+        for chunk, encoding in zip(chunks, found):
+            ids = np.array(encoding.ids, dtype="<u4")
+            edges = np.flatnonzero(self.edge[ids])
+            if len(edges) != len(chunk):  # the tokenizer sees something else than letters
+                single += chunk
+                continue
+            cuts = [*edges, len(ids)] if self.spaced else [0, *(edges + 1)]
+            data = ids.tobytes()
+            cuts = (4 * np.array(cuts)).tolist()
+            yield from ((w, data[a:b]) for w, a, b in zip(chunk, cuts, cuts[1:]))
+        yield from zip(single, self._encode([w if w[:1] == "\n" else lead + w for w in single]))
+
     def _parts(self, text: str) -> tuple[str, list[str]] | None:
         """What stands before the first space and the words after it, or None if the text has odd spaces."""
         if not self.spaced:
-            return None if _SEPARATORS.search(text) else ("", text.split())
-        if _ODD_SPACE.search(text):
+            if _SEPARATORS.search(text):
+                return None
+            if SPECIAL not in text:  # these vocabularies are lower-case, so "The" and "the" can share an entry
+                text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+            return "", text.split()
+        if any(p in text for p in _PAIRS) or text.endswith("\n\n") or _ODD_SPACE.search(text):
             return None
-        first, *rest = text.split(" ")
+        first, *rest = text.replace("\n", " \n").split(" ")  # a line break stays with the word after it
         return first, rest
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -50,13 +93,23 @@ class WordTokenizer:
         texts = [t or "" for t in texts]
         parts = [self._parts(t) for t in texts]
         if len(self.words) > self.max_words:
-            self.words.clear()
+            self.old, self.words, self.ends = self.words, {}, {}
         words, new = self.words, set()
         for p in parts:
             if p:
                 new.update(p[1])
-        new = list(new.difference(words))
-        words.update(zip(new, self._encode([" " + w for w in new] if self.spaced else new)))
+        new.difference_update(words)
+        words.update((w, self.old[w]) for w in new.intersection(self.old))
+        new.difference_update(words)
+        stems = {w: stem_of(w) for w in new}
+        plain = list(set(stems.values()).difference(words))
+        words.update(self._encode_words(plain))
+        for word, stem in stems.items():
+            if stem != word:
+                end = word[len(stem):]
+                if end not in self.ends:
+                    self.ends[end], = self._encode([end])
+                words[word] = words[stem] + self.ends[end]
         # Texts with odd spaces are encoded whole, and so is the start of every other text.
         whole = self._encode([t if p is None else p[0] for t, p in zip(texts, parts)])
         return [start if p is None else start + b"".join(map(words.__getitem__, p[1]))

@@ -15,7 +15,7 @@ from ledgerlake.llm.token_ids import WordTokenizer
 from ledgerlake.llm.token_store import AddressableIds, read_documents, token_at, write_tokens
 from ledgerlake.session import scratch_path
 
-TEXTS = [None, "", " ", "one", "two words", "double  space and\ttab", "trailing space ", "\n\nlines\n  indented\n", "Ünïcödé naïve 東京 🙂",
+TEXTS = [None, "", " ", "one", "two words", "double  space and\ttab", "trailing space ", "\n\nlines\n  indented\n", "a\nb\n\nc", "a\n\n\nb", "end\n", "end\n\n", "end \n", "\nstart", "Ünïcödé naïve 東京 🙂",
          "don't we'll 12345 !!!", "no break  em", "control\x1cseparator \x1f x", "a <|endoftext|> b", "word " * 3000,
          "Mixed CASE, (both) \"quoted\" end... it's. x\u0301! <|EndOfText|> I\u0307. ΑΣ. 5%% a5. _b_"]
 
