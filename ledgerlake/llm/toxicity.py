@@ -34,6 +34,7 @@ OPEN_QUOTE = re.compile(r'["“„«‘][^"“”„«»‘’\n]*$')
 CLOSE_QUOTE = re.compile(r'^[^"“”„«»‘’\n]*["”“»’]')
 CONTEXT = 80  # characters on each side of a hit
 EVIDENCE = 14.0  # log-likelihood ratio of a term; random words pass it about once in a million
+MISSPELLED = 0.01  # assumed share of a term's toxic documents that hold it only misspelled
 SHRINK = 4.0  # documents' worth of prior belief in each measured share
 
 
@@ -151,12 +152,14 @@ class ToxicityModel:
         return [(*found[w], not plain[w]) for w in found]
 
     def score(self, text: str | None) -> float:
-        """The chance that the text is toxic; without hits, the share of toxic documents that have none."""
-        rest = 1 - self.prior
-        for term, errors, is_quoted in self.hits(text or ""):
-            weight = self.misspelled.get(term, 0.0) if errors else self.terms[term]
-            rest *= 1 - weight * (self.quotation if is_quoted else 1.0)
-        return 1 - rest
+        """The chance that the text is toxic, from its strongest hit.
+
+        Many weak hits don't add up: a long text has some by accident.  Without
+        hits, it is the share of toxic documents that have none.
+        """
+        return max([self.prior, *((self.misspelled.get(term, 0.0) if errors else self.terms[term])
+                                  * (self.quotation if is_quoted else 1.0)
+                                  for term, errors, is_quoted in self.hits(text or ""))])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +174,24 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "clean", "toxic"])
 
 
+def _surroundings(terms: set[str]):
+    """Per text and term, the words on both sides of its first occurrence."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(0).to_pylist():
+                words = ["", *WORD.findall(text.lower()), ""]
+                first: dict[str, str] = {}
+                for i, word in enumerate(words):
+                    if word in terms and word not in first:
+                        first[word] = f"{words[i - 1]} {words[i + 1]}"
+                found += first.items()
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)],
+                                             ["word", "around"])
+
+    return pairs
+
+
 def _one_of_each(sample: DataFrame) -> DataFrame:
     """The sample without near copies, which would make every word of a copied text look like a term."""
     simhash = F.udf(lambda text: f"{fingerprint(text, 4):016x}", "string")
@@ -185,7 +206,9 @@ def _one_of_each(sample: DataFrame) -> DataFrame:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn terms and weights from at most ``max_rows`` documents with a ``toxic`` label.
 
-    A term must occur in toxic documents far more often than chance allows.
+    A term must occur in toxic documents far more often than chance allows,
+    and in varied surroundings: the words of a passage that documents copy from
+    each other always have the same neighbours.
     Without labels, or without terms, every document gets the same score.
     """
     sample = _one_of_each(training_sample(docs, labels, "toxic", max_rows)).select("text", "label")
@@ -196,7 +219,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - prior))).otherwise(0.0))
     words = (sample.mapInArrow(_word_counts, "word string, clean long, toxic long")
              .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where((share >= 0.5) & (surprise >= EVIDENCE) & (F.length("word") >= 3)).collect())
+             .where((share >= 0.8) & (surprise >= EVIDENCE) & (F.length("word") >= 3)).collect())
+    varied = {r["word"]: r["n"] for r in sample.where("label = 1").mapInArrow(
+        _surroundings({r["word"] for r in words}), "word string, around string")
+        .groupBy("word").agg(F.countDistinct("around").alias("n")).collect()}
+    words = [r for r in words if varied.get(r["word"], 0) >= 0.7 * r["toxic"]]
     model = ToxicityModel(prior, {r["word"]: (r["toxic"] + SHRINK * prior) / (r["toxic"] + r["clean"] + SHRINK)
                                   for r in words})
 
@@ -219,8 +246,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
         found[term, misspelled, is_quoted, label] += n
     count = lambda test, label: sum(n for k, n in found.items() if k[3] == label and test(k))
     share_of = lambda test, prior: ((a := count(test, 1)) + SHRINK * prior) / (a + count(test, 0) + SHRINK)
-    pool = share_of(lambda k: k[1], prior)
-    misspelled = {t: share_of(lambda k, t=t: k[1] and k[0] == t, pool) for t in model.terms}
+    # A near miss counts if it is rarer in clean documents than misspellings should be in toxic ones.
+    misspelled = {}
+    for r in words:
+        near = [count(lambda k: k[1] and k[0] == r["word"], label) for label in (0, 1)]
+        toxic = near[1] + MISSPELLED * r["toxic"]
+        misspelled[r["word"]] = toxic / (toxic + near[0] + 1)
     return ToxicityModel(share_of(lambda k: k[0] == "", 0.0), model.terms, misspelled,
                          share_of(lambda k: k[0] and k[2] and not k[1], 0.3))
 
