@@ -9,10 +9,11 @@ from ledgerlake.functions.parsing import (
     trim_spaces,
 )
 from ledgerlake.functions.rounding import half_up_quotient, mean_rounded, money_ratio, round_ratio
-from ledgerlake.functions.text import INSENSITIVE, canonicalize, same_text, spelling_map, year_month
+from ledgerlake.functions.text import INSENSITIVE, by_group_name, canonicalize, same_text, spelling_map, year_month
 
 __all__ = [
     "INSENSITIVE",
+    "by_group_name",
     "canonicalize",
     "half_up_quotient",
     "is_blank",

@@ -81,19 +81,3 @@ def parse_datetime(value) -> Column:
     """
     t = trim_spaces(value)
     return F.when(t.rlike(DATETIME_PATTERN), t.try_cast("timestamp_ntz"))
-
-
-def money_is_valid(value) -> Column:
-    return trim_spaces(value).rlike(MONEY_PATTERN) & parse_money(value).isNotNull()
-
-
-def int_is_valid(value) -> Column:
-    return parse_int(value).isNotNull()
-
-
-def date_is_valid(value) -> Column:
-    return parse_date(value).isNotNull()
-
-
-def datetime_is_valid(value) -> Column:
-    return parse_datetime(value).isNotNull()

@@ -45,20 +45,32 @@ def spelling_map(vocabulary: DataFrame, column: str,
             .select("_spelling", F.collate("_name", "UTF8_BINARY").alias("_name")))
 
 
-def canonicalize(df: DataFrame, column: str, vocabulary: DataFrame | None = None,
+def canonicalize(df: DataFrame, column: str, mapping: DataFrame | None = None,
                  collation: str = INSENSITIVE) -> DataFrame:
     """Replace ``column`` by its group's name; NULL stays NULL.
 
-    ``vocabulary`` is any frame holding at least every spelling found in
-    ``df`` (for example the dimension the column comes from); it defaults
-    to ``df`` itself.
+    ``mapping`` is a spelling map that holds at least every spelling found in
+    ``df``; by default it is made from ``df`` itself.
     """
-    mapping = spelling_map(vocabulary if vocabulary is not None else df, column, collation)
+    mapping = mapping if mapping is not None else spelling_map(df, column, collation)
     joined = df.join(mapping, df[column] == mapping["_spelling"], "left")
     return (joined.withColumn(column, F.coalesce(F.col("_name"), F.col(column)))
             .drop("_spelling", "_name"))
 
 
+def with_group_names(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``<column>Group`` for each column: the name of the group of its value."""
+    for column in columns:
+        df = canonicalize(df.withColumn(f"{column}Group", F.col(column)), f"{column}Group")
+    return df
+
+
+def by_group_name(df: DataFrame, column: str) -> DataFrame:
+    """``column`` replaced by its group's name: the one stored beside it, if there is one."""
+    name = f"{column}Group"
+    return df.withColumn(column, F.col(name)).drop(name) if name in df.columns else canonicalize(df, column)
+
+
 def year_month(year, month) -> Column:
     """'YYYY-MM' label of a year and month."""
     y = F.col(year) if isinstance(year, str) else year

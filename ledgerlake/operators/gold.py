@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import is_blank
+from ledgerlake.functions.text import spelling_map
 from ledgerlake.operators.silver import (
     SILVER_CUSTOMER_COLUMNS,
     SILVER_EMPLOYEE_COLUMNS,
@@ -74,13 +75,19 @@ class Gold:
     fact: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
+        """The four tables with their declared columns."""
         return {
-            "dim_customers": self.customers,
-            "dim_employees": self.employees,
-            "dim_products": self.products,
-            "fact_orders": self.fact,
+            "dim_customers": self.customers.select(*DIM_CUSTOMER_COLUMNS),
+            "dim_employees": self.employees.select(*DIM_EMPLOYEE_COLUMNS),
+            "dim_products": self.products.select(*DIM_PRODUCT_COLUMNS),
+            "fact_orders": self.fact.select(*FACT_COLUMNS),
         }
 
+    @property
+    def order_statuses(self) -> DataFrame:
+        """The spelling map of the fact's order statuses."""
+        return spelling_map(self.fact, "OrderStatus")
+
 
 # ---------------------------------------------------------------- helpers
 

@@ -121,11 +121,6 @@ def tagged_order_feeds(order_feed: DataFrame, order_archive_feed: DataFrame) ->
     return current.unionByName(archive)
 
 
-def type_orders(raw_orders: DataFrame) -> DataFrame:
-    """Type tagged raw order lines (the SourceSystem column is kept)."""
-    return raw_orders.select(*order_columns(F.col("SourceSystem")))
-
-
 def silver_orders(order_feed: DataFrame, order_archive_feed: DataFrame, loaded_at=None) -> DataFrame:
     """Both order feeds typed alike and appended, with no deduplication."""
     raw = tagged_order_feeds(order_feed, order_archive_feed)

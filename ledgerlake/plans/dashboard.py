@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rounding import mean_rounded, money_ratio
-from ledgerlake.functions.text import canonicalize, year_month
+from ledgerlake.functions.text import year_month
 from ledgerlake.operators.gold import Gold
 from ledgerlake.operators.windows import group_total, moving_mean, previous_in_group, running_total
 from ledgerlake.plans import reports as R
@@ -131,7 +131,7 @@ def running_total_for_year(gold: Gold, year: int = DEFAULT_YEAR) -> DataFrame:
 
 def dash_salary(gold: Gold) -> DataFrame:
     """Headcount and mean salary per department, highest first."""
-    e = canonicalize(gold.employees, "Department")
+    e = R.employees_by_department(gold)
     return (e.groupBy("Department").agg(
         F.count(F.lit(1)).cast("bigint").alias("headcount"),
         F.sum("Salary").alias("_s"), F.count("Salary").alias("_n"))

@@ -8,6 +8,7 @@ for each state of the feeds (:mod:`ledgerlake.plans.serving`).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import checks as C
 from ledgerlake.operators import hierarchy as H
 from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, build_gold
-from ledgerlake.operators.merge import upsert_drops
+from ledgerlake.operators.merge import judge_drop_rows, upsert_drops
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import lifecycle as L
 from ledgerlake.plans import monitoring as M
+from ledgerlake.plans import order_lines as O
 from ledgerlake.plans import reports as R
-from ledgerlake.plans.serving import feeds_fingerprint, served_gold
+from ledgerlake.plans import service as P
+from ledgerlake.plans.serving import ServedGold, feeds_fingerprint
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.streaming import drops_stream as S
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
-from ledgerlake.sources.feeds import read_feeds
+from ledgerlake.sources.feeds import read_csv_feeds, read_employment, read_feeds
 
 
 def gold_from_feeds(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Gold:
@@ -34,9 +37,9 @@ def gold_from_feeds(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) ->
     return build_gold(read_feeds(spark, feed_dir), as_of)
 
 
-def report_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Gold:
-    """The star schema reports read: stored once per state of the feeds."""
-    return served_gold(spark, feed_dir, as_of)
+def report_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> ServedGold:
+    """The star schema reports read: each table stored once per state of its feeds."""
+    return ServedGold(spark, feed_dir, as_of)
 
 
 # ------------------------------------------------------------ layers
@@ -138,14 +141,14 @@ def shipping_lag(spark: SparkSession, feed_dir: str) -> DataFrame:
     return R.shipping_lag(report_gold(spark, feed_dir))
 
 
-def employee_ages(spark: SparkSession, feed_dir: str) -> DataFrame:
+def employee_ages(spark: SparkSession, feed_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Age of every employee at the reference date, in years and days."""
-    return R.employee_ages(report_gold(spark, feed_dir))
+    return R.employee_ages(report_gold(spark, feed_dir, as_of), as_of)
 
 
-def age_by_department(spark: SparkSession, feed_dir: str) -> DataFrame:
+def age_by_department(spark: SparkSession, feed_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Headcount and age spread per department."""
-    return R.age_by_department(report_gold(spark, feed_dir))
+    return R.age_by_department(report_gold(spark, feed_dir, as_of))
 
 
 def orders_by_year(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -220,14 +223,14 @@ def moving_average_sales(spark: SparkSession, feed_dir: str) -> DataFrame:
     return R.moving_average_sales(report_gold(spark, feed_dir))
 
 
-def salesperson_yoy(spark: SparkSession, feed_dir: str) -> DataFrame:
+def salesperson_yoy(spark: SparkSession, feed_dir: str, dept: str = "Sales") -> DataFrame:
     """Each sales rep's yearly sales against their previous active year."""
-    return R.salesperson_yoy(report_gold(spark, feed_dir))
+    return R.salesperson_yoy(report_gold(spark, feed_dir), dept)
 
 
-def salesperson_next_year(spark: SparkSession, feed_dir: str) -> DataFrame:
+def salesperson_next_year(spark: SparkSession, feed_dir: str, dept: str = "Sales") -> DataFrame:
     """Each sales rep's yearly sales beside their next active year's."""
-    return R.salesperson_next_year(report_gold(spark, feed_dir))
+    return R.salesperson_next_year(report_gold(spark, feed_dir), dept)
 
 
 def category_contribution(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -288,9 +291,9 @@ def dash_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.dash_segments(report_gold(spark, feed_dir))
 
 
-def dash_salesperson_yoy(spark: SparkSession, feed_dir: str) -> DataFrame:
+def dash_salesperson_yoy(spark: SparkSession, feed_dir: str, dept: str = "Sales") -> DataFrame:
     """Dashboard yearly sales per rep with the previous active year's."""
-    return D.dash_salesperson_yoy(report_gold(spark, feed_dir))
+    return D.dash_salesperson_yoy(report_gold(spark, feed_dir), dept)
 
 
 def dash_running_total(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -303,9 +306,9 @@ def dash_salary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.dash_salary(report_gold(spark, feed_dir))
 
 
-def top_products(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The ten best-selling product names by sales."""
-    return D.top_products(report_gold(spark, feed_dir))
+def top_products(spark: SparkSession, feed_dir: str, k: int = D.DEFAULT_TOP_K) -> DataFrame:
+    """The ``k`` best-selling product names by sales."""
+    return D.top_products(report_gold(spark, feed_dir), k)
 
 
 def dash_category_share(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -323,19 +326,20 @@ def order_years(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.order_years(report_gold(spark, feed_dir))
 
 
-def running_total_for_year(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The dashboard running total for one selected year."""
-    return D.running_total_for_year(report_gold(spark, feed_dir))
+def running_total_for_year(spark: SparkSession, feed_dir: str, year: int = D.DEFAULT_YEAR) -> DataFrame:
+    """The dashboard running total for one selected ``year``."""
+    return D.running_total_for_year(report_gold(spark, feed_dir), year)
 
 
-def dash_yoy_change(spark: SparkSession, feed_dir: str) -> DataFrame:
+def dash_yoy_change(spark: SparkSession, feed_dir: str, dept: str = "Sales") -> DataFrame:
     """Dashboard rep yearly sales with the year-over-year percentage."""
-    return D.dash_yoy_change(report_gold(spark, feed_dir))
+    return D.dash_yoy_change(report_gold(spark, feed_dir), dept)
 
 
-def salesperson_year_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+def salesperson_year_matrix(spark: SparkSession, feed_dir: str, years: tuple[int, ...] = D.DEFAULT_PIVOT_YEARS,
+                            dept: str = "Sales") -> DataFrame:
     """One row per rep name, one sales column per year."""
-    return D.salesperson_year_matrix(report_gold(spark, feed_dir))
+    return D.salesperson_year_matrix(report_gold(spark, feed_dir), years, dept)
 
 
 # --------------------------------------------------------- warehouse
@@ -355,6 +359,14 @@ def land_bronze(spark: SparkSession, feed_dir: str) -> DataFrame:
     return Warehouse(spark).land_bronze(read_feeds(spark, feed_dir))
 
 
+def load_csv_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Land the five CSV exports of a folder as bronze; returns every record's table and fields.
+
+    Malformed records go to the table ``malformed_records`` with their feed and text.
+    """
+    return Warehouse(spark).land_exports(*read_csv_feeds(spark, export_dir))
+
+
 def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Full refresh that publishes only when all checks pass; returns failing checks."""
     return Warehouse(spark).refresh(read_feeds(spark, feed_dir))
@@ -527,3 +539,44 @@ def repeat_purchase_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
 def order_status_funnel(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Order lines per month by status group: open, shipped, delivered, cancelled, returned."""
     return L.order_status_funnel(report_gold(spark, feed_dir))
+
+
+# ---------------------------------------------------- service and order lines
+
+def employee_tenure(spark: SparkSession, feed_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """First hire, days and years of service of every employee at ``as_of``, breaks left out."""
+    return P.employee_tenure(report_gold(spark, feed_dir), read_employment(spark, feed_dir), as_of)
+
+
+def sales_by_tenure(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales by the seller's full years of service on the order date."""
+    return P.sales_by_tenure(report_gold(spark, feed_dir), read_employment(spark, feed_dir))
+
+
+def open_order_backlog(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Lines, units and sales still waiting to be shipped at the end of each day."""
+    return O.open_order_backlog(report_gold(spark, feed_dir))
+
+
+def products_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every pair of products that share an order, and how much more often than by chance."""
+    return O.products_bought_together(report_gold(spark, feed_dir))
+
+
+def _valid_drops(spark: SparkSession, feed_dir: str, gold: ServedGold) -> DataFrame:
+    """The drop rows that pass the fact's rules, typed."""
+    judged = judge_drop_rows(parse_drop_lines(read_drop_lines(spark, feed_dir))[0], gold)
+    return judged.where("reason IS NULL")
+
+
+def order_line_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store and return every version of each order line with the time it was valid."""
+    gold = report_gold(spark, feed_dir)
+    return Warehouse(spark).replace(
+        "order_line_history", O.order_line_history(gold.fact, _valid_drops(spark, feed_dir, gold)))
+
+
+def drop_status_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Order lines per drop day whose status moved forward, backward or to Cancelled."""
+    gold = report_gold(spark, feed_dir)
+    return O.drop_status_changes(gold.fact, _valid_drops(spark, feed_dir, gold), read_drop_lines(spark, feed_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rounding import mean_rounded, money_ratio, round_ratio
-from ledgerlake.functions.text import INSENSITIVE, canonicalize, year_month
+from ledgerlake.functions.text import INSENSITIVE, by_group_name, canonicalize, year_month
 from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, value_segment
 from ledgerlake.operators.windows import (
     group_total,
@@ -50,18 +50,17 @@ def segment_position(col: str) -> F.Column:
 
 def products_by_name(gold: Gold) -> DataFrame:
     """Products with Category and Product names grouped ignoring case and accents."""
-    p = gold.products
-    return canonicalize(canonicalize(p, "Category"), "Product")
+    return by_group_name(by_group_name(gold.products, "Category"), "Product")
 
 
 def customers_by_country(gold: Gold) -> DataFrame:
     """Customers with countries named by their case- and accent-insensitive group."""
-    return canonicalize(gold.customers, "Country")
+    return by_group_name(gold.customers, "Country")
 
 
 def employees_by_department(gold: Gold) -> DataFrame:
     """Employees with departments named by their case- and accent-insensitive group."""
-    return canonicalize(gold.employees, "Department")
+    return by_group_name(gold.employees, "Department")
 
 
 def fact_with_products(gold: Gold, names: bool = True) -> DataFrame:
@@ -146,7 +145,7 @@ def business_kpis(gold: Gold) -> DataFrame:
 
 def sales_by_status(gold: Gold) -> DataFrame:
     """Orders, units, sales and mean line sales per order status."""
-    f = canonicalize(gold.fact, "OrderStatus")
+    f = canonicalize(gold.fact, "OrderStatus", gold.order_statuses)
     return (f.groupBy("OrderStatus").agg(
         distinct_count("OrderID").alias("OrderCount"),
         total_units().alias("TotalQuantity"),

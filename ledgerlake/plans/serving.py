@@ -1,119 +1,126 @@
-"""Gold served from storage: built once per state of the feeds, then read.
-
-Reports and dashboard datasets read the star schema many times over one
-load.  Rebuilding it from the raw feeds for every report would repeat the
-typing, key acceptance and foreign-key joins each time, so the gold
-tables of a feed folder are stored once (the fact partitioned by
-``OrderYear``, so a year filter reads one folder) and every later report
-reads them.
-
-The stored copy is keyed by a fingerprint of the feed files (path, size
-and modification time of every file, plus the ``as_of`` date): when a feed
-changes, the next report builds a fresh copy instead of serving stale
-rows.  A copy counts only once its completion marker is written, so a
-build cut short by a lost executor or driver is simply built again.  The
-marker records the tables' schemas, so serving a report reads no Parquet
-footer to infer them.
+"""Gold served from storage: each table is built once per state of its feeds, then read.
+
+Reports read the star schema many times over one load, so typing, key
+acceptance and foreign-key joins are done once.  Every table is stored on its
+own, keyed by the state of the feeds that it needs: a question about employees
+reads the employee feed alone and never builds the fact.
+
+Beside each name column of a dimension lies the name of its group
+(:func:`ledgerlake.functions.text.with_group_names`), so reports group on a
+plain column and Spark knows the true, small size of the dimension.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
-import uuid
+from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.gold import DEFAULT_AS_OF, FACT_COLUMNS, Gold, build_gold, fact_layout
-from ledgerlake.plans.versions import hadoop_fs
+from ledgerlake.functions.text import spelling_map, with_group_names
+from ledgerlake.operators.gold import (
+    DEFAULT_AS_OF,
+    FACT_COLUMNS,
+    Gold,
+    dim_customers,
+    dim_employees,
+    dim_products,
+    fact_layout,
+    fact_orders,
+)
+from ledgerlake.operators.silver import silver_customers, silver_employees, silver_products
+from ledgerlake.plans.versions import current_version, new_version, read_note, write_note
 from ledgerlake.session import warehouse_root
-from ledgerlake.sources.feeds import FEED_COLUMNS, read_feeds
+from ledgerlake.sources.feeds import FEED_COLUMNS, read_feed
+
+
+def feed_states(spark: SparkSession, feed_dir: str, tables: list[str]) -> dict[str, str]:
+    """For each table of a folder, a digest of its files' paths, sizes and modification times.
+
+    Spark lists the files and adds up their hashes, so a feed of many thousand
+    files costs one small job.  A table that isn't there has no files.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load(f"{feed_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"))
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    of = lambda table: F.col("path").contains(f"/{table}.parquet")
+    row = files.agg(*[F.concat_ws("/", F.count_if(of(t)), F.coalesce(F.sum(F.when(of(t), digest)), F.lit(0)))
+                      .alias(t) for t in tables]).first()
+    return row.asDict()
+
 
-_GOLD_TABLES = ["dim_customers", "dim_employees", "dim_products", "fact_orders"]
-_MARKER = "_COMPLETE"
+def _key(*parts) -> str:
+    """A short folder name that stands for all parts."""
+    return hashlib.sha256("\n".join(map(str, parts)).encode()).hexdigest()[:24]
 
 
 def feeds_fingerprint(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
                       extra_tables: tuple[str, ...] = ()) -> str:
-    """Hash of every feed file's path, size and modification time, and ``as_of``.
+    """Digest of the state of all feeds, and of ``extra_tables`` in the same folder, and ``as_of``."""
+    states = feed_states(spark, feed_dir, [*FEED_COLUMNS, *extra_tables])
+    return _key(as_of, *sorted(states.items()))
 
-    ``extra_tables`` names further tables of the folder to include (for
-    example ``order_drops``).
-    """
-    entries = [f"as_of={as_of}"]
-    for name in [*FEED_COLUMNS, *extra_tables]:
-        jpath, fs = hadoop_fs(spark, f"{feed_dir.rstrip('/')}/{name}.parquet")
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()[:24]
-
-
-def _write_copy(spark: SparkSession, gold: Gold, folder: str) -> None:
-    """Write the gold tables and, last, the completion marker with their schemas."""
-    for table, df in gold.tables().items():
-        if table == "fact_orders":
-            df = fact_layout(df)
-        writer = df.write.mode("overwrite")
-        if table == "fact_orders":
-            writer = writer.partitionBy("OrderYear")
-        writer.parquet(f"{folder}/{table}")
-    schemas = {t: df.schema.jsonValue() for t, df in gold.tables().items()}
-    marker, fs = hadoop_fs(spark, f"{folder}/{_MARKER}")
-    out = fs.create(marker, True)
-    out.write(bytearray(json.dumps(schemas).encode("utf-8")))
-    out.close()
-
-
-def served_gold(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
-                root: str | None = None) -> Gold:
-    """The star schema of ``feed_dir``, stored on first use and read thereafter.
-
-    A copy is built in a staging folder of its own and then renamed into
-    place, so jobs building the same copy at once never write over each
-    other: the first rename wins and a later builder removes only the
-    staging folder it made.
+
+class ServedGold:
+    """The star schema of a feed folder, to be used like :class:`Gold`.
+
+    A table is built when it is first asked for and nothing is stored for its
+    feeds.  A build cut short leaves no complete version and is done again;
+    jobs that build the same table at once write a version each.
     """
-    base = f"{(root or warehouse_root(spark)).rstrip('/')}/served_gold/" \
-           f"{feeds_fingerprint(spark, feed_dir, as_of)}"
-    marker, fs = hadoop_fs(spark, f"{base}/{_MARKER}")
-    folder = base
-    if not fs.exists(marker):
-        staging = f"{base}.staging-{uuid.uuid4().hex[:12]}"
-        _write_copy(spark, build_gold(read_feeds(spark, feed_dir), as_of), staging)
-        staged, _ = hadoop_fs(spark, staging)
-        target, _ = hadoop_fs(spark, base)
-        if not fs.exists(target) and fs.rename(staged, target):
-            folder = base
-        elif fs.exists(marker):
-            fs.delete(staged, True)
-            folder = base
-        else:
-            # An unfinished folder is in the way: serve the copy just built.
-            folder = staging
-    marker, fs = hadoop_fs(spark, f"{folder}/{_MARKER}")
-    schemas = _read_schemas(spark, marker, fs)
-
-    def read(table: str):
-        reader = spark.read.schema(schemas[table]) if table in schemas else spark.read
-        return reader.parquet(f"{folder}/{table}")
-
-    customers, employees, products, fact = (read(t) for t in _GOLD_TABLES)
-    return Gold(customers, employees, products, fact.select(*FACT_COLUMNS))
-
-
-def _read_schemas(spark: SparkSession, marker, fs) -> dict[str, T.StructType]:
-    """The table schemas recorded in a completion marker; empty if it records none."""
-    stream = fs.open(marker)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    try:
-        text = reader.readLine()
-    finally:
-        reader.close()
-    if not text:
-        return {}
-    return {t: T.StructType.fromJson(v) for t, v in json.loads(text).items()}
 
+    def __init__(self, spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None):
+        self.spark, self.feed_dir, self.as_of = spark, feed_dir, as_of
+        self.root = f"{(root or warehouse_root(spark)).rstrip('/')}/served_gold"
+
+    tables = Gold.tables
+
+    @cached_property
+    def _states(self) -> dict[str, str]:
+        return feed_states(self.spark, self.feed_dir, list(FEED_COLUMNS))
+
+    def _feed(self, name: str) -> DataFrame:
+        return read_feed(self.spark, self.feed_dir, name)
+
+    def _stored(self, table: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        path = f"{self.root}/{table}/{key}"
+        version = current_version(self.spark, path)
+        if version is None:
+            df, version = build(), new_version(path)
+            write_note(self.spark, version, {"schema": df.schema.jsonValue()})
+            if table == "fact_orders":
+                fact_layout(df).write.partitionBy("OrderYear").parquet(version)
+            else:
+                df.write.parquet(version)
+        schema = T.StructType.fromJson(read_note(self.spark, version)["schema"])
+        return self.spark.read.schema(schema).parquet(version)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._stored("dim_customers", _key(self._states["customer_feed"]), lambda: with_group_names(
+            dim_customers(silver_customers(self._feed("customer_feed"))), ["Country"]))
+
+    @cached_property
+    def employees(self) -> DataFrame:
+        return self._stored("dim_employees", _key(self._states["employee_feed"], self.as_of), lambda: with_group_names(
+            dim_employees(silver_employees(self._feed("employee_feed")), self.as_of), ["Department"]))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._stored("dim_products", _key(self._states["product_feed"]), lambda: with_group_names(
+            dim_products(silver_products(self._feed("product_feed"))), ["Category", "Product"]))
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._stored("fact_orders", _key(*self._states.values()), lambda: fact_orders(
+            self._feed("order_feed"), self._feed("order_archive_feed"),
+            self.customers, self.employees, self.products)).select(*FACT_COLUMNS)
+
+    @cached_property
+    def order_statuses(self) -> DataFrame:
+        """The spelling map of the fact's order statuses."""
+        return self._stored("order_statuses", _key(*self._states.values()),
+                            lambda: spelling_map(self.fact, "OrderStatus").coalesce(1))

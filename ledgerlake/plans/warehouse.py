@@ -208,6 +208,14 @@ class Warehouse:
             out = out.unionByName(c)
         return out
 
+    def land_exports(self, feeds: Feeds, malformed: DataFrame) -> DataFrame:
+        """Land exports as bronze and set malformed records aside; returns (table_name, fields) per record."""
+        self.land_bronze(feeds)
+        self._write("malformed_records", malformed)
+        return reduce(DataFrame.unionByName, [
+            self.read(BRONZE_TABLES[n]).select(F.lit(BRONZE_TABLES[n]).alias("table_name"), F.array(*columns).alias("fields"))
+            for n, columns in FEED_COLUMNS.items()])
+
     def bronze_feeds(self) -> Feeds:
         """The landed bronze tables, read back as feeds."""
         return feeds_from_frames({n: self.read(BRONZE_TABLES[n]) for n in FEED_COLUMNS})
@@ -266,11 +274,12 @@ class Warehouse:
         loaded_at = loaded_at or _now()
         self.land_bronze(feeds, loaded_at)
         landed = self.bronze_feeds()
-        gold = build_gold(landed, as_of, loaded_at)
+        self.publish_gold(build_gold(landed, as_of, loaded_at))
+        gold = self.gold()  # as stored, so that nothing below computes it again
         rejected = quarantine(landed, gold).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
         self._write(QUARANTINE_TABLE, rejected)
-        silver = accepted_silver(gold, loaded_at)
-        self.publish(silver, gold)
+        for table, df in accepted_silver(gold, loaded_at).items():
+            self._write(table, df)
         return self.read(QUARANTINE_TABLE).drop("loaded_at")
 
     def apply_drops(self, drop_lines: DataFrame, loaded_at: dt.datetime | None = None,

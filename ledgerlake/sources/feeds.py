@@ -88,6 +88,12 @@ def read_feeds(spark: SparkSession, feed_dir: str) -> Feeds:
     return Feeds(*(read_feed(spark, feed_dir, name) for name in FEED_COLUMNS))
 
 
+def read_employment(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Hire and leave dates as typed by payroll, one row per stretch of employment."""
+    return (spark.read.schema("EmployeeID bigint, HireDate string, LeaveDate string")
+            .parquet(f"{feed_dir.rstrip('/')}/employment_feed.parquet"))
+
+
 def feeds_from_frames(frames: dict[str, DataFrame]) -> Feeds:
     """Feeds from frames already in hand (for example CSV files or test rows)."""
     return Feeds(*(frames[name].select(*FEED_COLUMNS[name]) for name in FEED_COLUMNS))
@@ -122,33 +128,32 @@ _NO_NULL_MARKER = "\u0001"
 
 
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected lines) of one CSV export with a header line.
-
-    Fields are comma-separated; ``"`` encloses a field and ``""`` is a
-    quote.  A blank field stays ``''`` and ``\\N`` is NULL.  A line with
-    fewer or more fields than the header names is rejected whole rather
-    than padded.  The parse is checkpointed before the rejects are split
-    off, so later column pruning cannot hide a short line.  Ids become
-    ``bigint`` (NULL if not a whole number), as in the Parquet exports.
+    """(rows, rejected records) of one CSV export with a header line.
+
+    Fields are comma-separated; ``"`` encloses a field, which may then hold
+    commas and line breaks, and ``""`` is a quote.  A blank field stays ``''``
+    and ``\\N`` is NULL.  A record with fewer or more fields than the header
+    names is rejected whole rather than padded.  Every field, ids included,
+    stays text as written: the load checks judge it.
+
+    ``path`` may be one file or a folder of files.  Because of the line breaks,
+    one task reads each file, so a large export should be a folder.  The parse
+    is checkpointed before the rejects are split off, so later column pruning
+    cannot hide a short record.
     """
     columns = FEED_COLUMNS[name]
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns]
                           + [T.StructField(_CORRUPT, T.StringType(), True)])
     parsed = (spark.read.schema(schema)
-              .option("header", True).option("quote", '"').option("escape", '"')
-              .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "")
+              .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+              .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "").option("maxCharsPerColumn", -1)
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
               .csv(path))
     checkpoint_root(spark)
     parsed = parsed.checkpoint(eager=True)
-    ids = set(FEED_ID_COLUMNS[name])
-
-    def field(c: str):
-        text = F.coalesce(F.col(c), F.lit(""))
-        value = F.when(text != "\\N", text)
-        return (F.trim(value).try_cast("bigint") if c in ids else value).alias(c)
-
-    rows = parsed.where(F.col(_CORRUPT).isNull()).select(*[field(c) for c in columns])
+    text = lambda c: F.coalesce(F.col(c), F.lit(""))
+    rows = parsed.where(F.col(_CORRUPT).isNull()).select(
+        *[F.when(text(c) != "\\N", text(c)).alias(c) for c in columns])
     rejected = parsed.where(F.col(_CORRUPT).isNotNull()).select(
         F.lit(name).alias("feed"), F.col(_CORRUPT).alias("line"))
     return rows, rejected

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 FEED_TABLES = ["customer_feed", "employee_feed", "product_feed", "order_feed",
-               "order_archive_feed", "order_drops"]
+               "order_archive_feed", "order_drops", "employment_feed"]
 
 
 def duck_connection(feed_dir: str) -> duckdb.DuckDBPyConnection:

@@ -28,3 +28,9 @@ def test_changed_feed_rebuilds_the_served_copy(spark, sf0001, tmp_path):
     expected = jobs.gold_from_raw(spark, str(feeds)).count()
     assert jobs.report_gold(spark, str(feeds)).fact.count() == expected
     assert fewer.total_orders < full.total_orders
+
+
+def test_employee_reports_need_only_the_employee_feed(spark, sf0001, tmp_path):
+    pq.write_table(pq.read_table(f"{sf0001}/employee_feed.parquet"), str(tmp_path / "employee_feed.parquet"))
+    got = sorted(map(tuple, jobs.employee_ages(spark, str(tmp_path)).collect()))
+    assert got == sorted(map(tuple, jobs.employee_ages(spark, sf0001).collect())) and got

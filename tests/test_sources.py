@@ -29,12 +29,12 @@ def test_csv_blanks_nulls_quotes_and_bad_lines(spark, tmp_path):
     ]
     _write_exports(tmp_path, lines)
     feeds, rejected = read_csv_feeds(spark, str(tmp_path))
-    rows = sorted((tuple(r) for r in feeds.customers.collect()), key=lambda r: (r[0] is None, r[0] or 0))
+    rows = sorted((tuple(r) for r in feeds.customers.collect()), key=lambda r: r[0])
     assert rows == [
-        (1, "Ann", "Lee", "Spain", ""),
-        (2, 'Bo, "Jr"', "Kim", None, "50"),
-        (3, "", "Ray", " USA ", " 49 "),
-        (None, "Ida", "Moe", "Peru", "10"),
+        ("1", "Ann", "Lee", "Spain", ""),
+        ("2", 'Bo, "Jr"', "Kim", None, "50"),
+        ("3", "", "Ray", " USA ", " 49 "),
+        ("x7", "Ida", "Moe", "Peru", "10"),
     ]
     bad = sorted(r.line for r in rejected.collect())
     assert bad == ["4,short,row", "5,a,b,c,d,extra"]
