@@ -30,7 +30,7 @@ from ledgerlake.operators.silver import (
     product_columns,
     silver_tables,
 )
-from ledgerlake.sources.feeds import ORDER_SOURCES, Feeds
+from ledgerlake.sources.feeds import FEED_ID_COLUMNS, ORDER_SOURCES, Feeds
 
 # Primary key of each silver table.
 PRIMARY_KEYS = {
@@ -143,7 +143,11 @@ def _not_datetime(c: Column) -> Column:
     return parse_datetime(c).isNull()
 
 
-# The rule each raw feed column must satisfy (ids arrive as integers already).
+def _not_id(c: Column) -> Column:
+    return trim_spaces(c).try_cast("bigint").isNull()
+
+
+# The rule each raw feed column must satisfy, ids aside.
 TYPE_RULES = {
     "customer_feed": {"FirstName": _text_too_long(100), "LastName": _text_too_long(100),
                       "Country": _text_too_long(100), "Score": _not_int()},
@@ -160,6 +164,12 @@ TYPE_RULES = {
 TYPE_RULES["order_archive_feed"] = TYPE_RULES["order_feed"]
 
 
+def type_rules(feed: str, df: DataFrame) -> dict:
+    """The rules of a feed's columns. Ids have one where they arrive as text, as in CSV exports."""
+    kinds = dict(df.dtypes)
+    return {c: _not_id for c in FEED_ID_COLUMNS[feed] if kinds[c] == "string"} | TYPE_RULES[feed]
+
+
 def check_types(feeds: Feeds) -> DataFrame:
     """Raw values that fail to parse or exceed their width, per feed column.
 
@@ -167,7 +177,7 @@ def check_types(feeds: Feeds) -> DataFrame:
     """
     parts = []
     for table, df in feeds.by_name().items():
-        rules = TYPE_RULES[table]
+        rules = type_rules(table, df)
         counts = df.agg(*[
             F.count_if(~is_blank(c) & rule(F.col(c))).cast("bigint").alias(c)
             for c, rule in rules.items()])
@@ -196,7 +206,7 @@ def _column_violations(feeds: Feeds) -> DataFrame:
     parts = []
     for feed, df in feeds.by_name().items():
         table, typed = _FEED_SILVER[feed]
-        rules = TYPE_RULES[feed]
+        rules = type_rules(feed, df)
         both = df.select(*[F.col(c).alias(f"_raw_{c}") for c in rules], *typed())
         nulls = [F.count_if(F.col(c).isNull()) for c in REQUIRED_COLUMNS[table]]
         bad = [F.count_if(~is_blank(F.col(f"_raw_{c}")) & rule(F.col(f"_raw_{c}")))

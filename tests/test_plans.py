@@ -40,9 +40,10 @@ def test_no_python_in_report_plans(spark, sf001, name):
 @pytest.mark.parametrize("name", ["sales_by_country", "sales_by_product", "category_contribution"])
 def test_the_dimension_is_broadcast_never_the_fact(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
-    assert plan.count("served_gold/fact_orders") == 1
-    assert "fact_orders" not in plan[plan.index("BroadcastExchange"):]
+    sales = "Sales:decimal(12,2)"  # only the fact's scan reads it
+    assert plan.count(sales) == 1
+    assert sales not in plan[plan.index("BroadcastExchange"):]
 
 
 def test_sales_by_status_scans_the_fact_once(spark, sf001):
-    assert _plan(jobs.sales_by_status(spark, sf001)).count("served_gold/fact_orders") == 1
+    assert _plan(jobs.sales_by_status(spark, sf001)).count("Sales:decimal(12,2)") == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerlake.operators.checks import check_types
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
 from ledgerlake.sources.feeds import CSV_FILES, FEED_COLUMNS, read_csv_feeds
 
@@ -75,3 +76,11 @@ def test_drop_lines_split_into_fields(spark):
     assert got[8].ShipAddress == "\\N"
     bad = {(r.LineNo, r.Line) for r in rejects.collect()}
     assert {n for n, _ in bad} == {6, 7}
+
+
+def test_ids_that_are_no_numbers_reach_bronze_and_the_checks(spark, tmp_path):
+    # A made-up export with one junk customer id.
+    _write_exports(tmp_path, ["1,Ann,Lee,Spain,5", "x7,Ida,Moe,Peru,10"])
+    feeds, _ = read_csv_feeds(spark, str(tmp_path))
+    found = {(r.table_name, r.column_name): r.violations for r in check_types(feeds).collect()}
+    assert found[("customer_feed", "CustomerID")] == 1
