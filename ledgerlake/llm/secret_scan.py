@@ -29,7 +29,7 @@ KINDS = [kind for kind, *_ in PATTERNS] + ["guess"]
 
 # A name for a credential, a sign of assignment, and a value in quotes or up to the next blank.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|auth|login)["']?"""
-                     r"""\x20*(?:[:=]|\x20is\x20)\x20*(?:"([^"\n]{8,256})"|'([^'\n]{8,256})'|([^\s"'<>]{8,256}))""",
+                     r"""\x20*(?:[:=]|\x20is\x20)\x20*(?:"([^"\n]{8,})"|'([^'\n]{8,})'|([^\s"'<>]{8,}))""",
                      re.IGNORECASE | re.ASCII)
 COMMON_WORDS = """password passwort secret token admin administrator root user guest test demo example sample default
 changeme change your here none null true false login welcome letmein master access server database mysql postgres
@@ -52,8 +52,12 @@ def _alphabet(c: str) -> int:
     return 10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 100
 
 
-def guess_cost(value: str) -> float:
-    """The logarithm to base 10 of the guesses that the cheapest segmentation needs."""
+def guess_cost(value: str, enough: float = float("inf")) -> float:
+    """The logarithm to base 10 of the guesses that the cheapest segmentation needs.
+
+    Once no segmentation of the whole value can cost less than ``enough``, the
+    rest is not looked at and the least possible cost is returned.
+    """
     lower = value.lower()
     plain = lower.translate(LEET)
     if len(plain) != len(value):  # a few capitals have longer lower-case forms
@@ -77,6 +81,9 @@ def guess_cost(value: str) -> float:
                 found = log10(20 * len(WALKS) * size)
             if found is not None:
                 cost[end] = min(cost[end], cost[start] + found)
+        # Every segmentation passes through one of these ends, and further parts only add to its cost.
+        if (least := min(cost[end - run], *cost[max(0, end - 26):end + 1])) >= enough:
+            return least
     return cost[-1]
 
 
@@ -92,7 +99,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     known = list(spans)
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if not any(a <= start and end <= b for _, a, b in known) and guess_cost(text[start:end]) >= MIN_COST:
+        if not any(a <= start and end <= b for _, a, b in known) and guess_cost(text[start:end], MIN_COST) >= MIN_COST:
             # Prose after "token:" is costly to guess too, but has letters only.
             if sum(any(test(c) for c in text[start:end]) for test in (str.islower, str.isupper, str.isdigit)) > 1:
                 spans.append(("guess", start, end))
