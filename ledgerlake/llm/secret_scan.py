@@ -69,7 +69,8 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
         run = run + 1 if end > 1 and value[end - 1] == value[end - 2] else 1
         if run >= 3:
             cost[end] = min(cost[end], cost[end - run] + log10(_alphabet(value[end - 1]) * run))
-        for start in range(max(0, end - 26), end - 2):
+        # Within a long repeat, nothing else is found.
+        for start in range(max(0, end - 26), end - 2) if run <= 26 else ():
             part, size = lower[start:end], end - start
             found = None
             if size <= LONGEST_WORD and (rank := RANK.get(part) or RANK.get(plain[start:end])):
