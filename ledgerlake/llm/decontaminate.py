@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import stored
+from ledgerlake.llm.storage import free_name, stored
 
 # Digits, lower-case letters and everything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -105,8 +105,8 @@ def _merged(scans: list[Column]) -> Column:
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20,
-                   automaton_bytes: int = 8_000_000) -> DataFrame:
-    """Every column of ``docs`` and a column ``benchmark``, a struct of what was found.
+                   automaton_bytes: int = 2_000_000, column: str = "benchmark") -> DataFrame:
+    """Every column of ``docs`` and a struct of what was found in ``column``, which replaces one of that name.
 
     Its fields: n_words, item_ids (sorted, as strings), hits (ranges of words
     with their offsets in the text), n_hit (words in hits) and contaminated,
@@ -114,7 +114,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
     has no words and matches nothing.
 
     The benchmark is read in parts of at most ``automaton_bytes`` of text (or
-    one item).  One part is the rule; for more, the texts are scanned once for
+    one item), whose automaton takes some 400 MB.  One part is the rule; for more, the texts are scanned once for
     each part with the results stored in between, so that no worker ever holds
     more than one automaton.
     """
@@ -122,22 +122,24 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // automaton_bytes) or 1
     kept = docs
-    names = [f"_scan_{k}" for k in range(parts)]
+    names = [free_name(docs, f"_scan_{k}") for k in range(parts)]
     for k, name in enumerate(names):
         some = items if parts == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
-        kept = kept.withColumn(name, _scanner([tuple(r) for r in some.collect()], window)(docs["text"].cast("string") if k == 0 else F.col("text").cast("string")))
+        scan = _scanner([tuple(r) for r in some.collect()], window)
+        kept = kept.withColumn(name, scan(F.col("text").cast("string")))
         if parts > 1:
             kept = stored(kept, "scanned")
     found = F.col(names[0]) if parts == 1 else _merged([F.col(n) for n in names])
-    kept = kept.withColumn("benchmark", found).drop(*names)
-    n_hit = F.reduce(F.col("benchmark.hits"), F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
-    kept = kept.withColumn("benchmark", F.col("benchmark").withField("n_hit", n_hit))
-    n_hit, n_words = F.col("benchmark.n_hit"), F.col("benchmark.n_words")
-    return kept.withColumn("benchmark", F.col("benchmark").withField(
+    kept = kept.withColumn(column, found).drop(*names)
+    n_hit = F.reduce(F.col(column)["hits"], F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
+    kept = kept.withColumn(column, F.col(column).withField("n_hit", n_hit))
+    n_hit, n_words = F.col(column)["n_hit"], F.col(column)["n_words"]
+    return kept.withColumn(column, F.col(column).withField(
         "contaminated", (n_hit > 0) & (n_hit * one_in >= n_words)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """The documents that aren't contaminated, with their own columns."""
-    return (find_benchmark(docs, benchmark, window, one_in).where(~F.col("benchmark.contaminated"))
+    found = free_name(docs, "_found")
+    return (find_benchmark(docs, benchmark, window, one_in, column=found).where(~F.col(found)["contaminated"])
             .select(docs.columns))

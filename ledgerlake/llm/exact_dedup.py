@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import lower_ascii, stored
+from ledgerlake.llm.storage import free_name, lower_ascii, stored
 
 
 class DigestIndex:
@@ -68,9 +68,10 @@ def drop_copies(docs: DataFrame, index: DigestIndex, batch: str = "first") -> Da
     decisions = stored(index.add(docs, batch), "decisions")
     dropped = stored(decisions.where(~F.col("kept")).select(
         F.col("doc_id").alias("_dropped"), F.col("digest").alias("_digest")).distinct(), "copies")
-    left = docs.withColumn("_own", F.unhex(F.sha2(lower_ascii(docs["text"]), 256))).join(
-        dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")) & (F.col("_own") == F.col("_digest")), "left_anti")
+    own = free_name(docs, "_own")
+    left = docs.withColumn(own, F.unhex(F.sha2(lower_ascii(docs["text"]), 256)))
+    left = left.join(dropped, left["doc_id"].eqNullSafe(dropped["_dropped"]) & (left[own] == dropped["_digest"]), "left_anti")
     repeated = decisions.where("kept").groupBy("digest").count().where("count > 1")
     if not repeated.isEmpty():  # rows that agree in id and text; only then is a shuffle of texts needed
-        left = left.dropDuplicates(["_own"])
-    return left.drop("_own")
+        left = left.dropDuplicates([own])
+    return left.drop(own)

@@ -151,9 +151,10 @@ def close_fingerprints(fingerprints: DataFrame, radius: int, group_limit: int =
 def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints link up, directly or through others.
 
-    Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the
+    Returns doc_id, fingerprint (16 hexadecimal digits), component_id, the
     smallest doc_id reachable from the document over links of at most
-    ``radius`` differing bits.  Documents without words share fingerprint 0
+    ``radius`` differing bits, and text_hash (``xxhash64``), which tells rows
+    with equal ids apart.  Documents without words share fingerprint 0
     and link like any other.  Rows with a null id get the component of the
     others with their fingerprint; repeated rows come out as often as they
     occur.  Equal fingerprints are compared once, however many rows have them.
@@ -164,7 +165,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
             yield pd.Series([_signed(fingerprint(t, words)) for t in texts], dtype="int64")
 
     rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                              simhash(docs["text"].cast("string")).alias("fingerprint")), "fingerprints")
+                              simhash(docs["text"].cast("string")).alias("fingerprint"),
+                              F.xxhash64(docs["text"]).alias("text_hash")), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     members = connected_components(close_fingerprints(distinct.select("fingerprint"), radius))
     members = distinct.join(members, distinct["fingerprint"] == members["node"], "left").select(
@@ -173,14 +175,16 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
     # Stored, so that the last join sees two plain inputs and can split a hot fingerprint.
     groups = stored(members.join(smallest, "component").select("fingerprint", "component_id"), "groups")
     return rows.join(groups, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id; all columns stay.
 
-    Rows without an id can't be told apart and all stay.
+    Rows without an id all stay, and so do rows that share the smallest id.
     """
     dropped = stored(near_duplicates(docs, words, radius).where("doc_id != component_id")
-                     .select(F.col("doc_id").alias("_dropped")).distinct(), "near-copies")
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+                     .select("doc_id", "text_hash").distinct(), "near-copies")
+    # An id alone could also name a row of another group, which stays.
+    return docs.join(dropped, (docs["doc_id"] == dropped["doc_id"])
+                     & (F.xxhash64(docs["text"]) == dropped["text_hash"]), "left_anti")

@@ -20,6 +20,14 @@ def lower_ascii(text: Column) -> Column:
             .otherwise(F.translate(text, UPPER, UPPER.lower())))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and return it as read from there.
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.labelled import training_sample
 from ledgerlake.llm.simhash import fingerprint, spanning_links
+from ledgerlake.llm.storage import free_name
 
 WORD = re.compile(r"[^\W\d_]+")
 # Words that announce someone else's words, in the languages of the corpus.
@@ -268,4 +269,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicit
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, at_least: float = 0.5) -> DataFrame:
     """The documents that score below ``at_least``, with their own columns."""
-    return score_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < at_least).select(docs.columns)
+    score = free_name(docs, "_toxicity")
+    return score_toxicity(docs, model, score).where(F.col(score) < at_least).select(docs.columns)

@@ -140,6 +140,22 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark):
     assert {r.doc_id for r in kept} == {c for _, c in got.values()}
 
 
+def test_an_id_in_two_groups_is_dropped_from_one_only(spark):
+    rng = random.Random(4)
+    one, other = (" ".join(f"w{rng.randrange(500)}" for _ in range(50)) for _ in range(2))
+    docs = spark.createDataFrame([(5, one, 1), (7, one, 2), (2, other, 3), (5, other, 4), (None, other, 5)],
+                                 "doc_id long, text string, text_hash int")
+    assert sorted(r.text_hash for r in drop_near_duplicates(docs).collect()) == [1, 3, 5]
+
+
+def test_columns_of_any_name_survive_copies_being_dropped(spark):
+    docs = spark.createDataFrame([(1, "same", 1, 2, 3), (2, "Same", 4, 5, 6)],
+                                 "doc_id long, text string, _own int, _dropped int, _digest int")
+    left = drop_copies(docs, index(spark))
+    assert left.columns == docs.columns
+    assert [tuple(r) for r in left.collect()] == [(2, "Same", 4, 5, 6)]
+
+
 def test_large_groups_are_compared_in_blocks_without_loss(spark):
     rng = np.random.default_rng(3)
     centre = int(rng.integers(0, 2**62))
