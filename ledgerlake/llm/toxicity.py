@@ -6,8 +6,10 @@ errors.  States are built when first needed and then reused, so most words end
 after two or three steps.
 
 What a hit is worth is measured on the labelled documents: for each term, for
-its misspellings, and for hits whose surroundings show a quotation or a report
-about someone else's words.
+hits whose surroundings show a quotation or a report about someone else's words,
+and for each word close to a term, since some of these are ordinary words.  A
+misspelling that no labelled document holds counts as much as its term, less for
+terms that have many ordinary words around them.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ OPEN_QUOTE = re.compile(r'["“„«‘][^"“”„«»‘’\n]*$')
 CLOSE_QUOTE = re.compile(r'^[^"“”„«»‘’\n]*["”“»’]')
 CONTEXT = 80  # characters on each side of a hit
 EVIDENCE = 14.0  # log-likelihood ratio of a term; random words pass it about once in a million
-MISSPELLED = 0.01  # assumed share of a term's toxic documents that hold it only misspelled
 SHRINK = 4.0  # documents' worth of prior belief in each measured share
+# Ordinary words close to a term that don't yet speak against its misspellings: more texts hold more rare words.
+NEIGHBOURS = 2.0
+TEXTS_PER_NEIGHBOUR = 2000
 
 
 def allowed_errors(term: str) -> int:
@@ -123,18 +127,19 @@ class ToxicityModel:
 
     prior: float
     terms: dict[str, float]
-    misspelled: dict[str, float] = field(default_factory=dict)
+    misspelled: dict[str, float] = field(default_factory=dict)  # by term
     quotation: float = 0.3  # weight of a quoted hit against a plain one
+    near: dict[str, float] = field(default_factory=dict)  # by word, for words close to a term that were measured
 
     def __post_init__(self):
         self.automaton = LexiconAutomaton(sorted(self.terms))
         self.seen: dict[str, tuple[str, int] | None] = {}
 
     def __reduce__(self):
-        return ToxicityModel, (self.prior, self.terms, self.misspelled, self.quotation)
+        return ToxicityModel, (self.prior, self.terms, self.misspelled, self.quotation, self.near)
 
-    def hits(self, text: str) -> list[tuple[str, int, bool]]:
-        """Per distinct word that matches: term, errors and whether it is only ever quoted."""
+    def hits(self, text: str) -> list[tuple[str, str, int, bool]]:
+        """Each distinct word that matches, with its term, the errors and whether it is only ever quoted."""
         if len(self.seen) > 400_000:
             self.seen.clear()
         seen, found = self.seen, {}
@@ -150,7 +155,11 @@ class ToxicityModel:
             word = m[0].lower()
             if word in found and not plain[word]:
                 plain[word] = not quoted(text, *m.span())
-        return [(*found[w], not plain[w]) for w in found]
+        return [(w, *found[w], not plain[w]) for w in found]
+
+    def weight(self, word: str, term: str, errors: int) -> float:
+        """The chance that a text with this word, not quoted, is toxic."""
+        return self.near.get(word, self.misspelled.get(term, 0.0)) if errors else self.terms[term]
 
     def score(self, text: str | None) -> float:
         """The chance that the text is toxic, from its strongest hit.
@@ -158,9 +167,8 @@ class ToxicityModel:
         Many weak hits don't add up: a long text has some by accident.  Without
         hits, it is the share of toxic documents that have none.
         """
-        return max([self.prior, *((self.misspelled.get(term, 0.0) if errors else self.terms[term])
-                                  * (self.quotation if is_quoted else 1.0)
-                                  for term, errors, is_quoted in self.hits(text or ""))])
+        return max([self.prior, *(self.weight(word, term, errors) * (self.quotation if is_quoted else 1.0)
+                                  for word, term, errors, is_quoted in self.hits(text or ""))])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,28 +241,32 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 hits = model.hits(text)
-                plain = {t for t, errors, _ in hits if not errors}
-                counts.update((t, True, q, int(label > 0)) for t, errors, q in hits if errors and not plain)
-                counts.update((t, False, q, int(label > 0)) for t, errors, q in hits if not errors)
-                counts[("", False, False, int(label > 0))] += not hits
+                plain = any(not errors for _, _, errors, _ in hits)
+                counts.update((w, t, errors > 0, q, int(label > 0)) for w, t, errors, q in hits if not (errors and plain))
+                counts[("", "", False, False, int(label > 0))] += not hits
         yield pa.RecordBatch.from_pydict({
-            "term": [k[0] for k in counts], "misspelled": [k[1] for k in counts], "quoted": [k[2] for k in counts],
-            "label": pa.array([k[3] for k in counts], pa.int32()), "n": pa.array(counts.values(), pa.int64())})
-
-    found = Counter()
-    for term, misspelled, is_quoted, label, n in sample.mapInArrow(
-            measure, "term string, misspelled boolean, quoted boolean, label int, n long").collect():
-        found[term, misspelled, is_quoted, label] += n
-    count = lambda test, label: sum(n for k, n in found.items() if k[3] == label and test(k))
-    share_of = lambda test, prior: ((a := count(test, 1)) + SHRINK * prior) / (a + count(test, 0) + SHRINK)
-    # A near miss counts if it is rarer in clean documents than misspellings should be in toxic ones.
-    misspelled = {}
-    for r in words:
-        near = [count(lambda k: k[1] and k[0] == r["word"], label) for label in (0, 1)]
-        toxic = near[1] + MISSPELLED * r["toxic"]
-        misspelled[r["word"]] = toxic / (toxic + near[0] + 1)
-    return ToxicityModel(share_of(lambda k: k[0] == "", 0.0), model.terms, misspelled,
-                         share_of(lambda k: k[0] and k[2] and not k[1], 0.3))
+            "word": [k[0] for k in counts], "term": [k[1] for k in counts], "misspelled": [k[2] for k in counts],
+            "quoted": [k[3] for k in counts], "label": pa.array([k[4] for k in counts], pa.int32()),
+            "n": pa.array(counts.values(), pa.int64())})
+
+    no_hits, quotations = [0, 0], [0, 0]  # clean and toxic documents
+    near: dict[tuple[str, str], list[int]] = {}
+    for word, term, misspelled, is_quoted, label, n in sample.mapInArrow(
+            measure, "word string, term string, misspelled boolean, quoted boolean, label int, n long").collect():
+        if misspelled:
+            near.setdefault((word, term), [0, 0])[label] += n
+        elif not term:
+            no_hits[label] += n
+        elif is_quoted:
+            quotations[label] += n
+    share_of = lambda clean, toxic, prior: (toxic + SHRINK * prior) / (toxic + clean + SHRINK)
+    # Each word close to a term counts once here, so that a single common one says nothing about the others.
+    ordinary = Counter(term for (_, term), (clean, toxic) in near.items() if clean > toxic)
+    telling = Counter(term for (_, term), (clean, toxic) in near.items() if clean <= toxic)
+    patience = NEIGHBOURS + (total or 0) / TEXTS_PER_NEIGHBOUR
+    misspelled = {t: (telling[t] + patience * own) / (telling[t] + ordinary[t] + patience) for t, own in model.terms.items()}
+    return ToxicityModel(share_of(*no_hits, 0.0), model.terms, misspelled, share_of(*quotations, 0.3),
+                         {word: share_of(*counts, misspelled[term]) for (word, term), counts in near.items()})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
