@@ -3,7 +3,7 @@
 The terms sit in a trie.  A Levenshtein automaton runs over it: a state holds
 every place in the trie that the letters so far can mean with few enough
 errors.  States are built when first needed and then reused, so most words end
-after two or three steps.
+after two or three steps.  Digits and signs inside a word count as wrong letters.
 
 What a hit is worth is measured on the labelled documents: for each term, for
 hits whose surroundings show a quotation or a report about someone else's words,
@@ -30,6 +30,8 @@ from ledgerlake.llm.simhash import fingerprint, spanning_links
 from ledgerlake.llm.storage import free_name
 
 WORD = re.compile(r"[^\W\d_]+")
+# Words joined by one or two digits or signs; more are more errors than any term allows.
+JOINED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:(?:[^\w\s]|[\d_]){1,2}[^\W\d_]++)+")
 # Words that announce someone else's words, in the languages of the corpus.
 REPORTING = {"called", "said", "says", "wrote", "quote", "quoted", "word", "term", "insult", "slur",
              "sagte", "schrieb", "wort", "dit", "mot", "dijo", "palabra"}
@@ -113,6 +115,16 @@ class LexiconAutomaton:
         return self.accepts[state]
 
 
+def marked_words(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that may be one word with one or two digits or signs inside."""
+    for joined in JOINED.finditer(text):
+        parts = [m.span() for m in WORD.finditer(text, *joined.span())]
+        for i in range(1, len(parts)):
+            yield parts[i - 1][0], parts[i][1]
+            if i > 1 and parts[i - 1][0] - parts[i - 2][1] == parts[i][0] - parts[i - 1][1] == 1:
+                yield parts[i - 2][0], parts[i][1]
+
+
 def quoted(text: str, begin: int, end: int) -> bool:
     """Whether the words around a hit show a quotation rather than an attack."""
     before, after = text[max(0, begin - CONTEXT):begin], text[end:end + CONTEXT]
@@ -142,8 +154,9 @@ class ToxicityModel:
         """Each distinct word that matches, with its term, the errors and whether it is only ever quoted."""
         if len(self.seen) > 400_000:
             self.seen.clear()
-        seen, found = self.seen, {}
-        for word in set(WORD.findall(text.lower())):
+        seen, found, text = self.seen, {}, text.lower()
+        marked = list(marked_words(text))
+        for word in {*WORD.findall(text), *(text[begin:end] for begin, end in marked)}:
             if word not in seen:
                 seen[word] = self.automaton.match(word)
             if seen[word]:
@@ -151,15 +164,20 @@ class ToxicityModel:
         if not found:
             return []
         plain = {w: False for w in found}
-        for m in WORD.finditer(text):
-            word = m[0].lower()
+        for begin, end in [*(m.span() for m in WORD.finditer(text)), *marked]:
+            word = text[begin:end]
             if word in found and not plain[word]:
-                plain[word] = not quoted(text, *m.span())
+                plain[word] = not quoted(text, begin, end)
         return [(w, *found[w], not plain[w]) for w in found]
 
     def weight(self, word: str, term: str, errors: int) -> float:
-        """The chance that a text with this word, not quoted, is toxic."""
-        return self.near.get(word, self.misspelled.get(term, 0.0)) if errors else self.terms[term]
+        """The chance that a text with this word, not quoted, is toxic.
+
+        Ordinary words around a term say nothing about words with digits or signs inside.
+        """
+        if errors and word in self.near:
+            return self.near[word]
+        return self.misspelled.get(term, 0.0) if errors and WORD.fullmatch(word) else self.terms[term]
 
     def score(self, text: str | None) -> float:
         """The chance that the text is toxic, from its strongest hit.
@@ -261,12 +279,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -
             quotations[label] += n
     share_of = lambda clean, toxic, prior: (toxic + SHRINK * prior) / (toxic + clean + SHRINK)
     # Each word close to a term counts once here, so that a single common one says nothing about the others.
-    ordinary = Counter(term for (_, term), (clean, toxic) in near.items() if clean > toxic)
-    telling = Counter(term for (_, term), (clean, toxic) in near.items() if clean <= toxic)
+    letters = [(term, clean > toxic) for (word, term), (clean, toxic) in near.items() if WORD.fullmatch(word)]
+    ordinary = Counter(term for term, is_ordinary in letters if is_ordinary)
+    telling = Counter(term for term, is_ordinary in letters if not is_ordinary)
     patience = NEIGHBOURS + (total or 0) / TEXTS_PER_NEIGHBOUR
     misspelled = {t: (telling[t] + patience * own) / (telling[t] + ordinary[t] + patience) for t, own in model.terms.items()}
-    return ToxicityModel(share_of(*no_hits, 0.0), model.terms, misspelled, share_of(*quotations, 0.3),
-                         {word: share_of(*counts, misspelled[term]) for (word, term), counts in near.items()})
+    learned = ToxicityModel(share_of(*no_hits, 0.0), model.terms, misspelled, share_of(*quotations, 0.3))
+    learned.near = {word: share_of(*counts, learned.weight(word, term, 1)) for (word, term), counts in near.items()}
+    return learned
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
