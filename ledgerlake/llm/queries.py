@@ -13,6 +13,7 @@ from ledgerlake.llm.labelled import held_out
 from ledgerlake.llm.line_dedup import LineRuns, drop_repeated_lines
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.quality import learn_quality, score_quality
+from ledgerlake.llm.repeated_passages import drop_repeated_passages
 from ledgerlake.llm.secret_scan import scan_secrets
 from ledgerlake.llm.sharding import assign_shards
 from ledgerlake.llm.simhash import near_duplicates
@@ -104,3 +105,9 @@ def shard_slots(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(_table(spark, folder, "documents"), 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the bytes of any 100-byte string that starts earlier: counts and a digest of what is left."""
+    return drop_repeated_passages(_table(spark, folder, "documents"), window=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
