@@ -35,7 +35,7 @@ def words_of(text: str | None) -> list[str]:
 class WindowAutomaton:
     """Finds every window of ``window`` successive words of the items; a shorter item is one window."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         import ahocorasick
 
         self.characters: dict[str, str] = {}
@@ -44,7 +44,7 @@ class WindowAutomaton:
             codes = "".join(self.characters.setdefault(w, chr(FIRST_CHARACTER + len(self.characters)))
                             for w in words_of(text))
             for i in range(max(1, len(codes) - window + 1) if codes else 0):
-                owners.setdefault(codes[i:i + window], set()).add(item_id)
+                owners.setdefault(codes[i:i + window], set()).update([item_id] if item_id is not None else [])
         self.automaton = ahocorasick.Automaton()
         for codes, ids in owners.items():
             self.automaton.add_word(codes, (len(codes), ids))
@@ -111,7 +111,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
     Its fields: n_words, item_ids (sorted, as strings), hits (ranges of words
     with their offsets in the text), n_hit (words in hits) and contaminated,
     which holds if at least one word in ``one_in`` is hit.  A null text or item
-    has no words and matches nothing.
+    has no words and matches nothing.  An item without an id hits words like any
+    other, but item_ids can't name it.
 
     The benchmark is read in parts of at most ``automaton_bytes`` of text (or
     one item), whose automaton takes some 400 MB.  One part is the rule; for more, the texts are scanned once for

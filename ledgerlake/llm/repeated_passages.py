@@ -31,7 +31,7 @@ BASE = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2^64
 PLACE = ["doc_id", "mark", "begin"]
 RUN_TYPE = ("gram long, salt long, digest long, doc_id long, mark long, begin long, span int, later boolean, "
             "shared boolean")
-WINDOW_TYPE = "digest binary, salt long, doc_id long, mark long, begin long, later boolean"
+WINDOW_TYPE = "digest binary, salt long, doc_id long, mark long, begin long, span int, later boolean"
 
 
 def _powers(base: int) -> np.ndarray:
@@ -111,6 +111,21 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[list[tup
         yield held
 
 
+def _joined(rows: list[list], row: list, at: int) -> bool:
+    """Lengthen the last row if it is a later copy as well and ends where this one begins.
+
+    ``at`` is the column of the document's id; its mark, the first window, the
+    number of windows and ``later`` follow.
+    """
+    if not rows or not rows[-1][at + 4]:
+        return False
+    doc_id, mark, begin, span = rows[-1][at:at + 4]
+    if [doc_id, mark, begin + span] != row[at:at + 3]:
+        return False
+    rows[-1][at + 3] += row[at + 3]
+    return True
+
+
 def _run_finder(window: int):
     import xxhash
 
@@ -134,7 +149,9 @@ def _run_finder(window: int):
                 if not later and not shared and known != digest:
                     contexts[gram] = None
                 salt = begin ^ mark if later or shared else 0
-                rows.append((gram, salt, digest, doc_id, mark, begin, span, later, shared))
+                row = [gram, salt, digest, doc_id, mark, begin, span, later, shared]
+                if not (later and _joined(rows, row, at=3)):
+                    rows.append(row)
             if len(contexts) > places.size:
                 contexts.clear()
             if rows:
@@ -149,7 +166,7 @@ def _window_finder(window: int):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = EarliestPlaces()
-        types = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_()]
+        types = [pa.binary()] + [pa.int64()] * 4 + [pa.int32(), pa.bool_()]
         names = [c.split()[0] for c in WINDOW_TYPE.split(", ")]
         for batch in batches:
             rows = []
@@ -159,7 +176,9 @@ def _window_finder(window: int):
                     for begin in range(run["begin"], run["begin"] + run["span"]):
                         digest = xxhash.xxh3_128_digest(view[begin:begin + window])
                         later = places.later(digest, (doc_id, mark, begin))
-                        rows.append((digest, begin ^ mark if later else 0, doc_id, mark, begin, later))
+                        row = [digest, begin ^ mark if later else 0, doc_id, mark, begin, 1, later]
+                        if not (later and _joined(rows, row, at=2)):
+                            rows.append(row)
                 if len(rows) > 100_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
                     rows = []
@@ -217,7 +236,7 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     windows = (texts.join(open_runs, (F.col("doc_id") == F.col("_doc")) & (F.col("mark") == F.col("_mark")))
                .select("doc_id", "mark", "text", "_runs").mapInArrow(_window_finder(window), WINDOW_TYPE)
                .repartition("digest", "salt").withColumn("later", _is_later(["digest", "salt"])).where("later"))
-    return first_pass.where("later").select(*PLACE, "span").unionByName(windows.select(*PLACE, F.lit(1).alias("span")))
+    return first_pass.where("later").select(*PLACE, "span").unionByName(windows.select(*PLACE, "span"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 100) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from string import punctuation
@@ -25,9 +26,14 @@ SPECIAL = "<|"  # how special tokens begin
 
 
 def stem_of(word: str) -> str:
-    """The word without the ASCII punctuation at its end, where tokenizers always split it off."""
+    """The word without the ASCII punctuation at its end, where tokenizers always split it off.
+
+    Some letters, such as a capital I with a dot, end in a combining mark once
+    in lower case; the mark and the punctuation after it stay together.
+    """
     stem = word.rstrip(punctuation)
-    return stem if stem and stem[-1].isalpha() and stem[-1] < "\u0530" and SPECIAL not in word else word
+    plain = stem and stem[-1].isalpha() and stem[-1] < "\u0530" and SPECIAL not in word
+    return stem if plain and not unicodedata.combining(stem[-1].lower()[-1]) else word
 
 
 class WordTokenizer:

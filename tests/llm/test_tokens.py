@@ -42,6 +42,18 @@ def test_cached_words_give_the_ids_of_whole_texts(name, spaced):
         assert got == expected_ids(name)
 
 
+@pytest.mark.parametrize("name, spaced", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_random_texts_get_the_ids_of_whole_texts(name, spaced):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(11)
+    letters = "aeinrstİIıßÄéÉñŞğΣσЖжǅŉΐ" + "'.,:;!?-()\"_5%" + "  \n"
+    texts = ["BELEDİYESİ. TARİHİ: 5", *("".join(rng.choices(letters, k=rng.randint(1, 80))) for _ in range(8000))]
+    whole = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    got = WordTokenizer(tokenizer_file(name), spaced).encode(texts)
+    assert [t for t, w, g in zip(texts, whole, got) if np.frombuffer(g, "<u4").tolist() != w.ids] == []
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 513, 5000])
 def test_any_id_is_addressable(size):
     ids = np.random.default_rng(size).integers(0, 2 ** np.random.default_rng(1).integers(1, 32, size), dtype=np.uint32)
