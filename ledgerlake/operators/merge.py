@@ -59,12 +59,16 @@ def latest_versions(valid: DataFrame) -> DataFrame:
             .select(*ORDER_KEY, *[F.col("_v")[c].alias(c) for c in values]))
 
 
-def merge_into_fact(fact: DataFrame, winners: DataFrame, loaded_at=None) -> DataFrame:
-    """Fact lines without a drop version, plus the winning drop versions."""
+def merge_into_fact(fact: DataFrame, winners: DataFrame, loaded_at=None,
+                    places: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Fact lines without a drop version, plus the winning drop versions.
+
+    ``places`` names further columns of both to keep, such as where a line came from.
+    """
     kept = fact.join(winners.select(*ORDER_KEY), ORDER_KEY, "left_anti")
     fresh = with_order_period(winners).select(*[c for c in FACT_COLUMNS if c != "loaded_at"],
-                                              _stamp(loaded_at))
-    return kept.select(*FACT_COLUMNS).unionByName(fresh)
+                                              _stamp(loaded_at), *places)
+    return kept.select(*FACT_COLUMNS, *places).unionByName(fresh)
 
 
 def upsert_drops(gold: Gold, drop_rows: DataFrame, loaded_at=None) -> tuple[DataFrame, DataFrame]:

@@ -25,8 +25,9 @@ from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import order_lines as O
 from ledgerlake.plans import reports as R
 from ledgerlake.plans import service as P
-from ledgerlake.plans.serving import ServedGold, feeds_fingerprint
-from ledgerlake.plans.warehouse import Warehouse
+from ledgerlake.plans.serving import ServedGold, feeds_fingerprint, same_folder
+from ledgerlake.plans.versions import current_version
+from ledgerlake.plans.warehouse import Warehouse, monthly_summary
 from ledgerlake.streaming import drops_stream as S
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
 from ledgerlake.sources.feeds import read_csv_feeds, read_employment, read_feeds
@@ -87,9 +88,15 @@ def dim_products(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Replace the stored fact (every OrderYear partition); returns it as stored."""
-    return Warehouse(spark).replace(
-        "fact_orders", gold_from_feeds(spark, feed_dir).fact, feeds_fingerprint(spark, feed_dir))
+    """Replace the stored fact (every OrderYear partition); returns it as stored.
+
+    A stored fact of the same feeds that drop files were merged into is left
+    alone, and the fact without them is returned.
+    """
+    wh, source = Warehouse(spark), feeds_fingerprint(spark, feed_dir)
+    if wh.holds_drops(source):
+        return report_gold(spark, feed_dir).fact
+    return wh.replace("fact_orders", gold_from_feeds(spark, feed_dir).fact, source)
 
 
 def gold_from_raw(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -259,9 +266,12 @@ def customer_rank_in_segment(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def monthly_sales_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Replace the stored fact and publish the monthly summary view; returns the view."""
-    return Warehouse(spark).publish_monthly_view(
-        gold_from_feeds(spark, feed_dir).fact, feeds_fingerprint(spark, feed_dir))
+    """Publish the monthly summary view over the stored fact; returns the summary of the feeds' own orders.
+
+    The view also counts drop files merged into the stored fact.
+    """
+    stored_gold(spark, feed_dir)
+    return monthly_summary(report_gold(spark, feed_dir).fact)
 
 
 # --------------------------------------------------------- dashboard
@@ -369,19 +379,21 @@ def load_csv_exports(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Full refresh that publishes only when all checks pass; returns failing checks."""
-    return Warehouse(spark).refresh(read_feeds(spark, feed_dir))
+    return Warehouse(spark).refresh(read_feeds(spark, feed_dir), source=feeds_fingerprint(spark, feed_dir))
 
 
 def warehouse_refresh_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Full refresh publishing accepted rows; returns the quarantined rows."""
-    return Warehouse(spark).refresh_with_quarantine(read_feeds(spark, feed_dir))
+    return Warehouse(spark).refresh_with_quarantine(read_feeds(spark, feed_dir), source=feeds_fingerprint(spark, feed_dir))
 
 
 def stored_gold(spark: SparkSession, feed_dir: str) -> Warehouse:
-    """The warehouse, with gold of these feeds published if it holds none yet."""
-    wh = Warehouse(spark)
-    source = feeds_fingerprint(spark, feed_dir)
-    if not wh.holds_gold_of(source):
+    """The warehouse, with gold of this feed folder published if it holds none yet.
+
+    Feeds that changed since are taken in by the next refresh, not by a question.
+    """
+    wh, source = Warehouse(spark), feeds_fingerprint(spark, feed_dir)
+    if not all(same_folder(note.get("source"), source) for note in wh.gold_notes()):
         wh.publish_gold(report_gold(spark, feed_dir), source)
     return wh
 
@@ -449,6 +461,24 @@ def drops_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     return wh.read("fact_orders")
 
 
+def nightly_drops_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge the drop files that are new since the last run; returns the monthly summary of the merged fact.
+
+    The stored fact starts as the feeds' own, and again when the feeds have
+    changed.  A run with new files also writes a new dashboard snapshot; one
+    without any writes nothing.
+    """
+    wh, source = Warehouse(spark), feeds_fingerprint(spark, feed_dir)
+    if not wh.holds_gold_of(source):
+        wh.publish_gold(report_gold(spark, feed_dir), source)
+    before = current_version(spark, wh.path("fact_orders"))
+    wh.apply_drops(read_drop_lines(spark, feed_dir),
+                   drops=feeds_fingerprint(spark, feed_dir, extra_tables=("order_drops",)))
+    if current_version(spark, wh.path("fact_orders")) != before:
+        wh.dashboard_snapshot()
+    return wh.monthly_view()
+
+
 def drops_merged(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The same merge as ``drops_upsert`` as one lazy plan, storing nothing."""
     rows, _rejects = parse_drop_lines(read_drop_lines(spark, feed_dir))

@@ -32,24 +32,17 @@ from ledgerlake.operators.gold import (
     fact_orders,
 )
 from ledgerlake.operators.silver import silver_customers, silver_employees, silver_products
-from ledgerlake.plans.versions import current_version, new_version, read_note, write_note
+from ledgerlake.plans.versions import current_version, file_states, new_version, read_note, write_note
 from ledgerlake.session import warehouse_root
 from ledgerlake.sources.feeds import FEED_COLUMNS, read_feed
 
 
 def feed_states(spark: SparkSession, feed_dir: str, tables: list[str]) -> dict[str, str]:
-    """For each table of a folder, a digest of its files' paths, sizes and modification times.
+    """For each table of a folder, a digest of its files' names, sizes and modification times.
 
-    Spark lists the files and adds up their hashes, so a feed of many thousand
-    files costs one small job.  A table that isn't there has no files.
+    A table that isn't there has no files.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .load(f"{feed_dir.rstrip('/')}/{{{','.join(tables)}}}.parquet"))
-    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    of = lambda table: F.col("path").contains(f"/{table}.parquet")
-    row = files.agg(*[F.concat_ws("/", F.count_if(of(t)), F.coalesce(F.sum(F.when(of(t), digest)), F.lit(0)))
-                      .alias(t) for t in tables]).first()
-    return row.asDict()
+    return {t: _key(*file_states(spark, f"{feed_dir.rstrip('/')}/{t}.parquet")) for t in tables}
 
 
 def _key(*parts) -> str:
@@ -59,9 +52,17 @@ def _key(*parts) -> str:
 
 def feeds_fingerprint(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF,
                       extra_tables: tuple[str, ...] = ()) -> str:
-    """Digest of the state of all feeds, and of ``extra_tables`` in the same folder, and ``as_of``."""
+    """Digest of the state of all feeds, and of ``extra_tables`` in the same folder, and ``as_of``.
+
+    It begins with a digest of the folder's name (:func:`same_folder`).
+    """
     states = feed_states(spark, feed_dir, [*FEED_COLUMNS, *extra_tables])
-    return _key(as_of, *sorted(states.items()))
+    return f"{_key(feed_dir.rstrip('/'))}-{_key(as_of, *sorted(states.items()))}"
+
+
+def same_folder(a: str | None, b: str | None) -> bool:
+    """Whether two fingerprints belong to one feed folder, whatever its files held."""
+    return bool(a and b) and a.split("-")[0] == b.split("-")[0]
 
 
 class ServedGold:

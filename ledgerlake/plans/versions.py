@@ -30,6 +30,19 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file at or below a path, without a Spark job."""
+    jpath, fs = hadoop_fs(spark, path)
+    states = []
+    for status in fs.listStatus(jpath) if fs.exists(jpath) else []:
+        name = status.getPath().toString()
+        if status.isDirectory():
+            states += file_states(spark, name)
+        else:
+            states.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return sorted(states)
+
+
 def new_version(table_path: str) -> str:
     """A new version folder that sorts after all earlier ones."""
     return f"{table_path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -28,8 +28,9 @@ from ledgerlake.operators.gold import (
     Gold,
     build_gold,
     fact_layout,
+    fact_orders,
 )
-from ledgerlake.operators.merge import judge_drop_rows, latest_versions, merge_into_fact
+from ledgerlake.operators.merge import DROP_ORDER, judge_drop_rows, latest_versions, merge_into_fact
 from ledgerlake.operators.quarantine import quarantine
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import dashboard as D
@@ -41,7 +42,7 @@ from ledgerlake.plans.versions import (
     write_note,
 )
 from ledgerlake.session import checkpoint_root, warehouse_root
-from ledgerlake.sources.drops import parse_drop_lines
+from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
 from ledgerlake.sources.feeds import (
     BRONZE_TABLES,
     FEED_COLUMNS,
@@ -140,7 +141,8 @@ class Warehouse:
         folder = current_version(self.spark, self.path(table))
         note = read_note(self.spark, folder)
         schema = T.StructType.fromJson(note["schema"])
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        shown = [f for f in schema.fields if table != "fact_orders" or f.name in FACT_COLUMNS]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in shown)
         name = self.table_name(table)
         partition = " PARTITIONED BY (OrderYear)" if table == "fact_orders" else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -181,12 +183,6 @@ class Warehouse:
         self._write(table, df, source=source)
         return self.read(table)
 
-    def publish_monthly_view(self, fact: DataFrame, source: str | None = None) -> DataFrame:
-        """Replace the stored fact and publish the monthly summary view over it."""
-        self.replace("fact_orders", fact, source)
-        self._declare_view()
-        return self.monthly_view()
-
     @staticmethod
     def _bronze(feed: DataFrame, name: str, loaded_at) -> DataFrame:
         return as_strings(feed, name).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
@@ -220,14 +216,6 @@ class Warehouse:
         """The landed bronze tables, read back as feeds."""
         return feeds_from_frames({n: self.read(BRONZE_TABLES[n]) for n in FEED_COLUMNS})
 
-    def publish(self, silver: dict[str, DataFrame], gold: Gold) -> None:
-        """Write silver, then the dimensions, then the fact, then the view."""
-        for table in SILVER_TABLES:
-            self._write(table, silver[table])
-        for table in GOLD_TABLES:
-            self._write(table, gold.tables()[table])
-        self._declare_view()
-
     def publish_gold(self, gold: Gold, source: str | None = None) -> None:
         """Write the dimensions, then the fact, then the view."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
@@ -235,6 +223,17 @@ class Warehouse:
             self._write(table, gold.tables()[table], source=source)
         self._declare_view()
 
+    def publish_feeds(self, feeds: Feeds, as_of=DEFAULT_AS_OF, loaded_at: dt.datetime | None = None,
+                      source: str | None = None) -> None:
+        """Write gold built from ``feeds``; the fact is built from the dimensions as stored."""
+        built = build_gold(feeds, as_of, loaded_at)
+        for table in GOLD_TABLES[:-1]:
+            self._write(table, built.tables()[table], source=source)
+        customers, employees, products = (self.read(t) for t in GOLD_TABLES[:-1])
+        self._write("fact_orders", fact_orders(feeds.orders, feeds.orders_archive, customers, employees, products,
+                                               loaded_at), source=source)
+        self._declare_view()
+
     def gold_notes(self) -> list[dict]:
         """What is noted about the stored gold tables; an empty note for one not stored."""
         versions = [current_version(self.spark, self.path(t)) for t in GOLD_TABLES]
@@ -244,8 +243,13 @@ class Warehouse:
         """Whether all stored gold tables were built from these feeds, drops merged later included."""
         return all(note.get("source") == source for note in self.gold_notes())
 
+    def holds_drops(self, source: str) -> bool:
+        """Whether the stored fact was built from these feeds and drop files were merged into it."""
+        note = self.gold_notes()[-1]
+        return note.get("source") == source and bool(note.get("loaded_files"))
+
     def refresh(self, feeds: Feeds, as_of=DEFAULT_AS_OF,
-                loaded_at: dt.datetime | None = None) -> DataFrame:
+                loaded_at: dt.datetime | None = None, source: str | None = None) -> DataFrame:
         """Full refresh that publishes only when every load check passes.
 
         Returns the failing scorecard rows (check, table_name, violations);
@@ -259,12 +263,13 @@ class Warehouse:
         self._write(AUDIT_TABLE, summary.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
         failing = self.read(AUDIT_TABLE).where(F.col("violations") > 0).drop("loaded_at")
         if failing.limit(1).count() == 0:
-            silver = silver_tables(landed, loaded_at)
-            self.publish(silver, build_gold(landed, as_of, loaded_at))
+            for table, df in silver_tables(landed, loaded_at).items():
+                self._write(table, df)
+            self.publish_feeds(landed, as_of, loaded_at, source)
         return failing
 
     def refresh_with_quarantine(self, feeds: Feeds, as_of=DEFAULT_AS_OF,
-                                loaded_at: dt.datetime | None = None) -> DataFrame:
+                                loaded_at: dt.datetime | None = None, source: str | None = None) -> DataFrame:
         """Full refresh that publishes accepted rows and sets the rest aside.
 
         Silver receives the accepted rows only (one per published key);
@@ -274,7 +279,7 @@ class Warehouse:
         loaded_at = loaded_at or _now()
         self.land_bronze(feeds, loaded_at)
         landed = self.bronze_feeds()
-        self.publish_gold(build_gold(landed, as_of, loaded_at))
+        self.publish_feeds(landed, as_of, loaded_at, source)
         gold = self.gold()  # as stored, so that nothing below computes it again
         rejected = quarantine(landed, gold).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
         self._write(QUARANTINE_TABLE, rejected)
@@ -284,37 +289,58 @@ class Warehouse:
 
     def apply_drops(self, drop_lines: DataFrame, loaded_at: dt.datetime | None = None,
                     drops: str | None = None) -> DataFrame:
-        """Merge parsed drop files into the stored fact, rewriting only touched years.
-
-        Malformed lines, with their text, and invalid rows go to the
-        ``drop_rejects`` table.  The years touched are those of the winning
-        versions and of the lines they replace.  Finding the latter reads key
-        columns only.  The new version of the fact holds the touched years and
-        refers to the older version for all others.  Running it again with the
-        same drops changes nothing but loaded_at.  ``drops`` identifies the
-        drop files.  Returns the rejected rows.
+        """Merge the drop files that are new into the stored fact, rewriting only touched years.
+
+        A fact line from a drop file keeps the file, line and arrival of its
+        version, so a file that comes late replaces only older versions, and any
+        order of files gives the same fact.  The years touched are those of the
+        winning versions and of the lines they replace.  The new version of the
+        fact holds these years and refers to older versions for all others.
+
+        The table ``loaded_drop_files`` lists the files taken in.  Which of its
+        versions counts is noted with the fact, so both change in one step, and a
+        run that breaks off can be repeated.  Without new files nothing is written.
+        Malformed lines, with their text, and invalid rows go to ``drop_rejects``.
+        ``drops`` identifies the drop table.  Returns the rejected rows.
         """
         loaded_at = loaded_at or _now()
-        rows, malformed = parse_drop_lines(drop_lines)
+        note = read_note(self.spark, current_version(self.spark, self.path("fact_orders")))
+        files = drop_lines.select("DropFile").distinct()
+        if note.get("loaded_files"):
+            files = files.join(self.spark.read.parquet(note["loaded_files"]), "DropFile", "left_anti")
+        files = _cut(files)
+        if files.isEmpty() and note.get("loaded_files"):
+            return self.read("drop_rejects")
+
+        rows, malformed = parse_drop_lines(drop_lines.join(files, "DropFile", "left_semi"))
         judged = _cut(judge_drop_rows(rows, self.gold()))
-        winners = _cut(latest_versions(judged.where(F.col("reason").isNull()).drop("reason")))
-        fact = self.read("fact_orders")
-        replaced = fact.select(*ORDER_KEY, "OrderYear").join(winners.select(*ORDER_KEY), ORDER_KEY, "left_semi")
+        arrived = _cut(latest_versions(judged.where(F.col("reason").isNull()).drop("reason")))
+        fact, place = self._fact_with_places(), F.struct(*DROP_ORDER)
+        before = _cut(fact.select(*ORDER_KEY, "OrderYear", place.alias("_before"))
+                      .join(arrived.select(*ORDER_KEY), ORDER_KEY, "left_semi"))
+        winners = _cut(arrived.join(before, ORDER_KEY, "left").where(
+            F.col("_before.ArrivedAt").isNull() | (place > F.col("_before"))).drop("_before"))
         # A handful of years.
-        years = sorted(r[0] for r in winners.select(F.year("OrderDate").alias("OrderYear"))
-                       .unionByName(replaced.select("OrderYear")).distinct().collect())
-        if years:
-            kept = {}
-            for folder, stored_years in self._fact_folders():
-                if left := [y for y in stored_years if y not in years]:
-                    kept[folder] = left
-            source = read_note(self.spark, current_version(self.spark, self.path("fact_orders"))).get("source")
-            merged = merge_into_fact(fact.where(F.col("OrderYear").isin(years)), winners, loaded_at)
-            self._write("fact_orders", merged, source=source, drops=drops, kept=kept)
+        years = sorted(r[0] for r in winners.select(F.explode(F.array(F.year("OrderDate"), "OrderYear")).alias("y"))
+                       .where("y IS NOT NULL").distinct().collect())
+        kept = {}
+        for folder, stored_years in self._fact_folders():
+            if left := [y for y in stored_years if y not in years]:
+                kept[folder] = left
+        merged = merge_into_fact(fact.where(F.col("OrderYear").isin(years)), winners.drop("OrderYear"), loaded_at, DROP_ORDER)
+
         rejects = (malformed.select("DropFile", "LineNo", F.lit("malformed_line").alias("reason"), "Line")
                    .unionByName(judged.where(F.col("reason").isNotNull())
-                                .select("DropFile", "LineNo", "reason", F.lit(None).cast("string").alias("Line"))))
-        self._write("drop_rejects", rejects.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
+                                .select("DropFile", "LineNo", "reason", F.lit(None).cast("string").alias("Line")))
+                   .withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")))
+        if note.get("loaded_files"):
+            files = files.unionByName(self.spark.read.parquet(note["loaded_files"]))
+            rejects = rejects.unionByName(self.spark.read.parquet(note["rejects"]))
+        self._write("loaded_drop_files", files)
+        self._write("drop_rejects", rejects)
+        self._write("fact_orders", merged, source=note.get("source"), drops=drops, kept=kept,
+                    loaded_files=current_version(self.spark, self.path("loaded_drop_files")),
+                    rejects=current_version(self.spark, self.path("drop_rejects")))
         return self.read("drop_rejects")
 
     # ------------------------------------------------------------ reading
@@ -327,16 +353,28 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The current version of a stored table; the fact keeps its declared column order."""
+        if table == "fact_orders":
+            return self._fact_with_places().select(*FACT_COLUMNS)
+        folder = self._current(table)
+        return self.spark.read.schema(T.StructType.fromJson(read_note(self.spark, folder)["schema"])).parquet(folder)
+
+    def _current(self, table: str) -> str:
         folder = current_version(self.spark, self.path(table))
         if folder is None:
             raise ValueError(f"no table {table} is stored under {self.root}")
+        return folder
+
+    def _fact_with_places(self) -> DataFrame:
+        """The fact with the arrival, file and line of each version that came from a drop file."""
+        folder = self._current("fact_orders")
         schema = T.StructType.fromJson(read_note(self.spark, folder)["schema"])
+        for field in DROP_LINE_SCHEMA:
+            if field.name in DROP_ORDER and field.name not in schema.names:
+                schema = schema.add(field)
         reader = self.spark.read.schema(schema)
-        if table != "fact_orders":
-            return reader.parquet(folder)
         parts = [reader.parquet(path).where(F.col("OrderYear").isin(years)) if path != folder else reader.parquet(path)
                  for path, years in self._fact_folders()]
-        return reduce(DataFrame.unionByName, parts).select(*FACT_COLUMNS)
+        return reduce(DataFrame.unionByName, parts)
 
     def gold(self) -> Gold:
         """The published star schema, read from storage."""
@@ -377,10 +415,15 @@ class Warehouse:
 
     def monthly_view(self) -> DataFrame:
         """The rows of the monthly view, from the current version of the fact."""
-        return (self.read("fact_orders").groupBy("OrderYear", "OrderMonth")
-                .agg(F.countDistinct("OrderID").alias("TotalOrders"),
-                     F.sum("Quantity").cast("bigint").alias("TotalQuantity"),
-                     F.sum("Sales").cast("decimal(22,2)").alias("TotalSales")))
+        return monthly_summary(self.read("fact_orders"))
+
+
+def monthly_summary(fact: DataFrame) -> DataFrame:
+    """Distinct orders, units and sales per month with fact rows."""
+    return (fact.groupBy("OrderYear", "OrderMonth")
+            .agg(F.countDistinct("OrderID").alias("TotalOrders"),
+                 F.sum("Quantity").cast("bigint").alias("TotalQuantity"),
+                 F.sum("Sales").cast("decimal(22,2)").alias("TotalSales")))
 
 
 def accepted_silver(gold: Gold, loaded_at) -> dict[str, DataFrame]:
