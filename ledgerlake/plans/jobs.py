@@ -19,10 +19,12 @@ from ledgerlake.operators.gold import DEFAULT_AS_OF, Gold, build_gold
 from ledgerlake.operators.merge import judge_drop_rows, upsert_drops
 from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import analytics as A
+from ledgerlake.plans import changes as X
 from ledgerlake.plans import dashboard as D
 from ledgerlake.plans import lifecycle as L
 from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import order_lines as O
+from ledgerlake.plans import patterns as T
 from ledgerlake.plans import reports as R
 from ledgerlake.plans import service as P
 from ledgerlake.plans.serving import ServedGold, feeds_fingerprint, same_folder
@@ -30,7 +32,7 @@ from ledgerlake.plans.versions import current_version
 from ledgerlake.plans.warehouse import Warehouse, monthly_summary
 from ledgerlake.streaming import drops_stream as S
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
-from ledgerlake.sources.feeds import read_csv_feeds, read_employment, read_feeds
+from ledgerlake.sources.feeds import read_csv_feeds, read_employment, read_feed, read_feeds
 
 
 def gold_from_feeds(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Gold:
@@ -610,3 +612,68 @@ def drop_status_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Order lines per drop day whose status moved forward, backward or to Cancelled."""
     gold = report_gold(spark, feed_dir)
     return O.drop_status_changes(gold.fact, _valid_drops(spark, feed_dir, gold), read_drop_lines(spark, feed_dir))
+
+
+# ---------------------------------------------------- changes over time
+
+def monthly_summary_deltas(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How each day's drops change the monthly figures; also brings the table ``monthly_summary`` up to date.
+
+    Both tables are written once for each state of the feeds and drops.
+    """
+    wh, gold = Warehouse(spark), report_gold(spark, feed_dir)
+    source = feeds_fingerprint(spark, feed_dir, extra_tables=("order_drops",))
+    if not all(wh.holds(t, source) for t in ("monthly_summary_changes", "monthly_summary")):
+        changes = wh.replace("monthly_summary_changes",
+                             X.monthly_changes(gold.fact, _valid_drops(spark, feed_dir, gold)), source)
+        wh.replace("monthly_summary", X.monthly_with_changes(monthly_summary(gold.fact), changes), source)
+    return wh.read("monthly_summary_changes")
+
+
+def order_state_on_dates(spark: SparkSession, feed_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Orders, units and sales per status at the end of each date; by default, of each day on which drops arrived."""
+    gold, lines = report_gold(spark, feed_dir), read_drop_lines(spark, feed_dir)
+    if dates is None:  # one row a day
+        dates = [r[0] for r in lines.select(L.utc_date("ArrivedAt")).distinct().collect()]
+    return X.order_states(O.order_line_history(gold.fact, _valid_drops(spark, feed_dir, gold)), dates)
+
+
+def changed_feed_rows(spark: SparkSession, feed_dir: str, earlier: str = "order_archive_feed",
+                      later: str = "order_feed") -> DataFrame:
+    """Order lines that two loads of an order feed don't share: added, removed or changed, and in which columns."""
+    return X.changed_rows(read_feed(spark, feed_dir, earlier), read_feed(spark, feed_dir, later), ["OrderID", "ProductID"])
+
+
+# ------------------------------------------------------------- patterns
+
+def sales_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sales by country, category and year with all subtotals."""
+    return T.sales_cube(report_gold(spark, feed_dir))
+
+
+def time_to_next_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per value segment, how long customers take to order again."""
+    return T.time_to_next_order(report_gold(spark, feed_dir))
+
+
+def unusual_sales_days(spark: SparkSession, feed_dir: str, factor: float = 5.0) -> DataFrame:
+    """Days whose sales stand out from the same weekday of their quarter."""
+    return T.unusual_sales_days(report_gold(spark, feed_dir), factor)
+
+
+def frequent_baskets(spark: SparkSession, feed_dir: str, per_thousand: int = 2) -> DataFrame:
+    """Sets of three or more products that many orders contain together."""
+    return T.frequent_baskets(report_gold(spark, feed_dir), per_thousand)
+
+
+def returning_buyers_between_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Estimated buyers of any two months and of both, from one stored sketch for each month."""
+    wh, source = Warehouse(spark), feeds_fingerprint(spark, feed_dir)
+    if not wh.holds("buyer_sketches", source):
+        wh.replace("buyer_sketches", T.buyer_sketches(report_gold(spark, feed_dir)), source)
+    return T.returning_buyers(wh.read("buyer_sketches"))
+
+
+def similar_customers(spark: SparkSession, feed_dir: str, least: float = 0.6) -> DataFrame:
+    """Per customer, others with nearly the same name, to find people entered twice."""
+    return T.similar_customers(report_gold(spark, feed_dir), least)

@@ -243,6 +243,11 @@ class Warehouse:
         """Whether all stored gold tables were built from these feeds, drops merged later included."""
         return all(note.get("source") == source for note in self.gold_notes())
 
+    def holds(self, table: str, source: str) -> bool:
+        """Whether a table is stored and was built from this state of its sources."""
+        version = current_version(self.spark, self.path(table))
+        return version is not None and read_note(self.spark, version).get("source") == source
+
     def holds_drops(self, source: str) -> bool:
         """Whether the stored fact was built from these feeds and drop files were merged into it."""
         note = self.gold_notes()[-1]
