@@ -2,8 +2,9 @@
 
 What earlier batches held is kept as sorted runs of line digests, in levels.
 Each new batch is joined with the runs to tell new lines from known ones, and
-then adds a run of its own.  Once a level holds ``fan_in`` runs, they are merged
-into one run on the next level, so a store of n batches has about log(n) runs.
+then adds a run of its own.  Once a level holds ``fan_in`` runs, the next batch
+merges them into one run on the next level, so a store of n batches has about
+log(n) runs.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from ledgerlake.llm.storage import lower_ascii, stored
 
 BLANKS = " \t\n\x0b\f\r"
 RUN_SCHEMA = "line binary, docs long, last_id long"
+MANIFEST_SCHEMA = "version long, run string, level int, batch string"
 
 
 def _lines(text: Column) -> Column:
@@ -35,16 +37,16 @@ class LineRuns:
         self.spark, self.path, self.fan_in = spark, path, fan_in
         self._append(0, [])  # makes the manifest readable; an older one goes on to count
 
-    def _append(self, version: int, runs: list[tuple[str, int]]) -> None:
-        rows = [(version, None, None), *((version, run, level) for run, level in runs)]
-        (self.spark.createDataFrame(rows, "version long, run string, level int").coalesce(1)
+    def _append(self, version: int, runs: list[tuple[str, int, str]]) -> None:
+        rows = [(version, None, None, None), *((version, *run) for run in runs)]
+        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.path}/manifest"))
 
-    def live(self) -> tuple[int, list[tuple[str, int]]]:
-        """The newest version and its runs with their levels."""
-        rows = self.spark.read.schema("version long, run string, level int").parquet(f"{self.path}/manifest").collect()
+    def live(self) -> tuple[int, list[tuple[str, int, str]]]:
+        """The newest version and its runs with their levels and batches."""
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/manifest").collect()
         version = max(r["version"] for r in rows)
-        return version, sorted({(r["run"], r["level"]) for r in rows if r["version"] == version and r["run"]})
+        return version, sorted({(r["run"], r["level"], r["batch"] or "") for r in rows if r["version"] == version and r["run"]})
 
     def read(self, runs: list[str]) -> DataFrame:
         if not runs:
@@ -57,22 +59,40 @@ class LineRuns:
         lines.repartitionByRange("line").sortWithinPartitions("line").write.parquet(f"{self.path}/{run}")
         return run
 
-    def add(self, run: str) -> None:
-        """Make a run live, and merge levels that are full."""
+    def before(self, batch: str) -> DataFrame:
+        """The lines of all batches but this one; merges levels that are full.
+
+        The run of the last batch stays by itself until another one begins, so
+        the last batch can be repeated.
+        """
+        version, runs = self.live()
+        others = [r for r in runs if r[2] != batch]
+        if len(others) == len(runs):
+            level, merged_any = 0, False
+            while len(full := [r for r in runs if r[1] == level]) >= self.fan_in:
+                merged = self.write(self.read([run for run, *_ in full]).groupBy("line").agg(
+                    F.sum("docs").alias("docs"), F.max("last_id").alias("last_id")))
+                runs = [r for r in runs if r[1] != level] + [(merged, level + 1, "")]
+                level, merged_any = level + 1, True
+            if merged_any:
+                self._append(version + 1, runs)
+            others = runs
+        return self.read([run for run, *_ in others])
+
+    def add(self, run: str, batch: str) -> None:
+        """Make a run live in place of an earlier run of its batch."""
         version, runs = self.live()
-        runs.append((run, 0))
-        level = 0
-        while len(full := [r for r, at in runs if at == level]) >= self.fan_in:
-            merged = self.write(self.read(full).groupBy("line").agg(
-                F.sum("docs").alias("docs"), F.max("last_id").alias("last_id")))
-            runs = [(r, at) for r, at in runs if at != level] + [(merged, level + 1)]
-            level += 1
-        self._append(version + 1, runs)
+        self._append(version + 1, [r for r in runs if r[2] != batch] + [(run, 0, batch)])
 
 
-def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 3, min_length: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 3, min_length: int = 20,
+                        batch: str | None = None) -> DataFrame:
     """Remove lines that at least ``min_docs`` documents hold, and add the batch to ``runs``.
 
+    The last batch can be repeated under its name, say after a crash, with the
+    same result; an older one can't, since its lines may have been merged with
+    others.  A batch without a name is always a new one.
+
     Lines are compared without the ASCII white space at their ends and with
     A-Z in lower case; shorter ones than ``min_length`` code points always
     stay.  A repeated line stays in the document with the largest id if no
@@ -90,12 +110,12 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 3, min_
     keys = F.transform(_lines(lower_ascii(F.col("text"))), lambda x: F.btrim(x, F.lit(BLANKS)))
     long_enough = lambda x: F.char_length(x) >= min_length
 
-    batch = (narrow.select("doc_id", F.explode(F.array_distinct(F.filter(keys, long_enough))).alias("key"))
-             .groupBy(F.unhex(F.md5("key")).alias("line"))
-             .agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_id")))
-    _, live = runs.live()
-    earlier = runs.read([run for run, _ in live])
-    run = runs.write(batch)
+    held = (narrow.select("doc_id", F.explode(F.array_distinct(F.filter(keys, long_enough))).alias("key"))
+            .groupBy(F.unhex(F.md5("key")).alias("line"))
+            .agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_id")))
+    batch = batch or uuid.uuid4().hex
+    earlier = runs.before(batch)
+    run = runs.write(held)
     lines = runs.read([run])
     fresh = lines.join(earlier, "line", "left_anti").where(F.col("docs") >= min_docs)
     known = (lines.join(earlier.groupBy("line").agg(F.sum("docs").alias("before")), "line")
@@ -107,7 +127,7 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 3, min_
     dropped = stored(places.join(repeated, "line").where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
                      .groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
                      .agg(F.collect_set("at").alias("dropped")), "dropped-lines")
-    runs.add(run)
+    runs.add(run, batch)
 
     whole = narrow.select("doc_id", "text", mark.alias("mark"), _lines(F.col("text")).alias("lines"))
     joined = whole.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")), "left")

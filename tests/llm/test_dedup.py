@@ -207,7 +207,19 @@ def test_runs_remember_earlier_batches_and_merge_by_level(spark):
     # The third document with the line comes later: the line is known by now, so it goes.
     second = drop_repeated_lines(docs_frame(spark, [(3, LONG), (4, "another line, new with this batch")]), runs)
     assert {r.doc_id: r.n_dropped for r in second.collect()} == {3: 1, 4: 0}
+    drop_repeated_lines(docs_frame(spark, [(5, "x")]), runs).collect()  # full levels are merged by the next batch
     _, live = runs.live()
-    assert [level for _, level in live] == [1]
-    merged = runs.read([run for run, _ in live])
+    assert sorted(level for _, level, _ in live) == [0, 1]
+    merged = runs.read([run for run, level, _ in live if level == 1])
     assert sorted(r.docs for r in merged.collect()) == [1, 3]
+
+
+def test_a_batch_of_lines_can_be_repeated(spark):
+    runs = LineRuns(spark, scratch_path(spark, "test-runs"), fan_in=2)
+    drop_repeated_lines(docs_frame(spark, [(1, LONG)]), runs, batch="monday").collect()
+    batch = docs_frame(spark, [(2, LONG), (3, "a line that three documents of one batch share"),
+                               (4, "a line that three documents of one batch share"),
+                               (5, "a line that three documents of one batch share"), (6, "a line that a single document holds")])
+    results = [sorted((r.doc_id, r.text) for r in drop_repeated_lines(batch, runs, batch="tuesday").collect()) for _ in range(3)]
+    assert results[0] == results[1] == results[2]
+    assert [i for i, text in results[0] if text] == [2, 5, 6]
