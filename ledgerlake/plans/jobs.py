@@ -31,6 +31,7 @@ from ledgerlake.plans.serving import ServedGold, feeds_fingerprint, same_folder
 from ledgerlake.plans.versions import current_version
 from ledgerlake.plans.warehouse import Warehouse, monthly_summary
 from ledgerlake.streaming import drops_stream as S
+from ledgerlake.streaming.shipment_alerts import current_alerts, start_shipment_alerts
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
 from ledgerlake.sources.feeds import read_csv_feeds, read_employment, read_feed, read_feeds
 
@@ -490,6 +491,11 @@ def drops_merged(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- streaming
 
+def _stream_root(spark: SparkSession, feed_dir: str, name: str = "") -> str:
+    """Where the streams of a feed folder keep their progress and output."""
+    return f"{Warehouse(spark).root}/streams/{hashlib.sha256((feed_dir.rstrip('/') + name).encode()).hexdigest()[:24]}"
+
+
 def _streamed_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Take in the drop files that are new in the folder; returns the current order lines.
 
@@ -497,7 +503,7 @@ def _streamed_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
     this one ended, or where it broke off.
     """
     source = feed_dir.rstrip("/")
-    out = f"{Warehouse(spark).root}/streams/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+    out = _stream_root(spark, feed_dir)
     lines = S.read_drop_stream(spark, f"{source}/order_drops*.parquet")
     for query in S.start_version_queries(lines, report_gold(spark, feed_dir), out):
         query.awaitTermination()
@@ -514,6 +520,14 @@ def drop_sales_by_day_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     return Warehouse(spark).replace("drop_sales_by_day", S.daily_sales(_streamed_lines(spark, feed_dir)))
 
 
+def late_shipment_alerts(spark: SparkSession, feed_dir: str, days: int = 7) -> DataFrame:
+    """Stream new drop files in; returns the order lines without a shipment ``days`` days after they were opened."""
+    out = _stream_root(spark, feed_dir, f"alerts after {days} days")
+    lines = S.read_drop_stream(spark, f"{feed_dir.rstrip('/')}/order_drops*.parquet")
+    start_shipment_alerts(lines, report_gold(spark, feed_dir), out, days).awaitTermination()
+    return current_alerts(spark, out, days)
+
+
 # ----------------------------------------------------- monitoring and analytics
 
 def approx_buyers_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ VERSION_COLUMNS = ["CustomerID", "SalesPersonID", "OrderDate", "ShipDate", "Orde
                    "BillAddress", "Quantity", "Sales", "CreationTime"]
 
 
-def _is_any(column: str, texts: list[str]) -> Column:
+def is_any(column: str, texts: list[str]) -> Column:
+    """Whether a column equals one of the texts, ignoring case and accents."""
     return reduce(lambda a, b: a | b, [same_text(column, F.lit(t)) for t in texts])
 
 
@@ -35,7 +36,7 @@ def open_order_backlog(gold: Gold) -> DataFrame:
     sums see only those.  A line without a ship date waits as long as its
     status says so, and never counts otherwise.
     """
-    waits = F.when(F.col("ShipDate").isNull(), F.coalesce(_is_any("OrderStatus", WAITING), F.lit(False))).otherwise(
+    waits = F.when(F.col("ShipDate").isNull(), F.coalesce(is_any("OrderStatus", WAITING), F.lit(False))).otherwise(
         F.col("ShipDate") > F.col("OrderDate"))
     event = lambda day, sign, ordered: F.struct(
         day.alias("Day"), F.when(F.col("_waits"), F.lit(sign)).otherwise(F.lit(0)).alias("sign"), F.lit(ordered).alias("ordered"))

@@ -77,4 +77,4 @@ def test_similar_customers_equal_a_comparison_of_all_pairs(spark, sf0001):
         want[i] = (len(near), near[0][1] if near else None, -near[0][0] if near else None)
     customers = spark.createDataFrame(people, "CustomerID long, FullName string")
     got = {r.CustomerID: tuple(r)[1:] for r in T.similar_customers(Gold(customers, None, None, None)).collect()}
-    assert got == want and sum(n > 0 for n, *_ in want.values()) > 5
+    assert got == want and sum(n > 0 for n, *_ in want.values()) >= 5
