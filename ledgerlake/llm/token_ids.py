@@ -100,15 +100,15 @@ class WordTokenizer:
         parts = [self._parts(t) for t in texts]
         if len(self.words) > self.max_words:
             self.old, self.words, self.ends = self.words, {}, {}
-        words, new = self.words, set()
+        words, held = self.words, set()
         for p in parts:
             if p:
-                new.update(p[1])
-        new.difference_update(words)
-        words.update((w, self.old[w]) for w in new.intersection(self.old))
-        new.difference_update(words)
-        stems = {w: stem_of(w) for w in new}
-        plain = list(set(stems.values()).difference(words))
+                held.update(p[1])
+        # Look up the few words of the batch; set operations with the cache would go through all of it.
+        new = [w for w in held if w not in words]
+        words.update((w, self.old[w]) for w in new if w in self.old)
+        stems = {w: stem_of(w) for w in new if w not in words}
+        plain = [w for w in set(stems.values()) if w not in words]
         words.update(self._encode_words(plain))
         for word, stem in stems.items():
             if stem != word:
