@@ -35,7 +35,9 @@ JOINED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:(?:[^\w\s]|[\d_]){1,2}[^\W\d_]++
 # Words that announce someone else's words, in the languages of the corpus.
 REPORTING = {"called", "said", "says", "wrote", "quote", "quoted", "word", "term", "insult", "slur",
              "sagte", "schrieb", "wort", "dit", "mot", "dijo", "palabra"}
-OPEN_QUOTE = re.compile(r'["“„«‘][^"“”„«»‘’\n]*$')
+# Someone who is spoken to: "I said you ..." is no report.
+ADDRESSED = {"you", "your", "u", "du", "dich", "dein", "ihr", "euch", "tu", "toi", "vous", "tú", "te", "usted", "vosotros"}
+OPEN_QUOTE = re.compile(r'[“„«‘][^"“”„«»‘’\n]*$')
 CLOSE_QUOTE = re.compile(r'^[^"“”„«»‘’\n]*["”“»’]')
 CONTEXT = 80  # characters on each side of a hit
 EVIDENCE = 14.0  # log-likelihood ratio of a term; random words pass it about once in a million
@@ -126,11 +128,18 @@ def marked_words(text: str) -> Iterator[tuple[int, int]]:
 
 
 def quoted(text: str, begin: int, end: int) -> bool:
-    """Whether the words around a hit show a quotation rather than an attack."""
+    """Whether the words around a hit show a quotation rather than an attack.
+
+    Straight quote marks look alike at both ends: an odd number of them before
+    the hit, on its line, leaves a quotation open.
+    """
     before, after = text[max(0, begin - CONTEXT):begin], text[end:end + CONTEXT]
-    if OPEN_QUOTE.search(before) and CLOSE_QUOTE.search(after):
+    is_open = text.count('"', text.rfind("\n", 0, begin) + 1, begin) % 2 or OPEN_QUOTE.search(before)
+    if is_open and CLOSE_QUOTE.search(after):
         return True
-    return any(w.lower() in REPORTING for w in WORD.findall(before)[-3:])
+    words = [w.lower() for w in WORD.findall(before)[-3:]]
+    reports = [i for i, w in enumerate(words) if w in REPORTING]
+    return bool(reports) and not ADDRESSED.intersection(words[reports[-1]:])
 
 
 @dataclass
