@@ -89,22 +89,19 @@ def check_not_null(silver: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(silver: dict[str, DataFrame]) -> DataFrame:
-    """Order lines naming a customer, product or seller absent from silver."""
-    orders = silver["silver_orders"]
-    references = [
-        ("customer", "CustomerID", silver["silver_customers"].select("CustomerID")),
-        ("product", "ProductID", silver["silver_products"].select("ProductID")),
-        ("salesperson", "SalesPersonID",
-         silver["silver_employees"].select(F.col("EmployeeID").alias("SalesPersonID"))),
-    ]
-    parts = []
-    for dimension, col, ids in references:
-        parts.append(orders.select("OrderID", "ProductID", col)
-                     .where(F.col(col).isNotNull())
-                     .join(ids, col, "left_anti")
-                     .select("OrderID", "ProductID", F.lit(dimension).alias("dimension"),
-                             F.col(col).cast("bigint").alias("missing_id")))
-    return _union(parts).distinct()
+    """Order lines naming a customer, product or seller absent from silver; reads the lines once."""
+    lines = silver["silver_orders"].select("OrderID", "ProductID", "CustomerID", "SalesPersonID")
+    references = [("customer", "CustomerID", silver["silver_customers"], "CustomerID"),
+                  ("product", "ProductID", silver["silver_products"], "ProductID"),
+                  ("salesperson", "SalesPersonID", silver["silver_employees"], "EmployeeID")]
+    missing = []
+    for dimension, column, table, key in references:
+        known = table.select(F.col(key).alias(f"_{dimension}")).distinct()
+        lines = lines.join(known, lines[column] == known[f"_{dimension}"], "left")
+        missing.append(F.when(F.col(column).isNotNull() & F.col(f"_{dimension}").isNull(), F.struct(
+            F.lit(dimension).alias("dimension"), F.col(column).cast("bigint").alias("missing_id"))))
+    return (lines.select("OrderID", "ProductID", F.explode(F.array_compact(F.array(*missing))).alias("m"))
+            .select("OrderID", "ProductID", "m.dimension", "m.missing_id").distinct())
 
 
 def check_manager_exists(silver_employees: DataFrame) -> DataFrame:

@@ -91,16 +91,21 @@ def order_line_history(fact: DataFrame, drops: DataFrame) -> DataFrame:
     """Every version of each order line with the time from and until which it was valid.
 
     ``drops`` holds the valid drop rows.  Of rows that arrived together the last
-    one counts, and a version that changes nothing is left out.
+    one counts, and a version that changes nothing is left out.  Lines of the
+    fact that no drop touches have one version and are appended as they are.
     """
-    values = F.struct(*VERSION_COLUMNS)
-    arrived = line_versions(fact, drops).groupBy(*ORDER_KEY, "ArrivedAt").agg(
+    values, keys = F.struct(*VERSION_COLUMNS), drops.select(*ORDER_KEY).distinct()
+    replaced, untouched = (fact.join(keys, ORDER_KEY, how) for how in ("left_semi", "left_anti"))
+    arrived = line_versions(replaced, drops).groupBy(*ORDER_KEY, "ArrivedAt").agg(
         F.max(F.struct("DropFile", "LineNo", *VERSION_COLUMNS)).alias("_v")).select(*ORDER_KEY, "ArrivedAt", "_v.*")
     by_time = Window.partitionBy(*ORDER_KEY).orderBy(F.col("ArrivedAt").asc_nulls_first())
     changed = (arrived.withColumn("_n", F.row_number().over(by_time)).withColumn("_before", F.lag(values).over(by_time))
                .where((F.col("_n") == 1) | ~values.eqNullSafe(F.col("_before"))))
-    return changed.select(*ORDER_KEY, F.row_number().over(by_time).alias("Version"), F.col("ArrivedAt").alias("ValidFrom"),
-                          F.lead("ArrivedAt").over(by_time).alias("ValidTo"), *VERSION_COLUMNS)
+    versions = changed.select(*ORDER_KEY, F.row_number().over(by_time).alias("Version"), F.col("ArrivedAt").alias("ValidFrom"),
+                              F.lead("ArrivedAt").over(by_time).alias("ValidTo"), *VERSION_COLUMNS)
+    never = F.lit(None).cast("timestamp")
+    return versions.unionByName(untouched.select(*ORDER_KEY, F.lit(1).alias("Version"), never.alias("ValidFrom"),
+                                                 never.alias("ValidTo"), *VERSION_COLUMNS))
 
 
 def drop_status_changes(fact: DataFrame, drops: DataFrame, drop_lines: DataFrame) -> DataFrame:
