@@ -89,9 +89,22 @@ def _scanner(items: list[tuple[str, str | None]], window: int):
     return scan
 
 
-def _merged(scans: list[Column]) -> Column:
-    """One scan result from those of several automata."""
-    hits = F.array_sort(F.flatten(F.array(*[s["hits"] for s in scans])))
+def _scanned_in_parts(docs: DataFrame, items: DataFrame, parts: int, window: int, column: str) -> DataFrame:
+    """``docs`` with the scan results of several automata in ``column``.
+
+    What a scan finds depends on the text alone, so only the digests of texts
+    with hits are stored, once each, and no text is written.
+    """
+    text = F.col("text").cast("string")
+    own, key = free_name(docs, "_digest"), F.sha2(text, 256)
+    found = None
+    for k in range(parts):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
+        scan = _scanner([tuple(r) for r in some.collect()], window)
+        hit = stored(docs.select(key.alias("digest"), scan(text).alias("scan")).where(F.size("scan.hits") > 0)
+                     .select("digest", "scan.item_ids", "scan.hits").dropDuplicates(["digest"]), "benchmark-hits")
+        found = hit if found is None else found.unionAll(hit)
+    hits = F.array_sort(F.flatten(F.collect_list("hits")))
     merged = F.reduce(hits, F.array().cast("array<struct<first:int,last:int,begin:int,end:int>>"), lambda done, x: F.when(
         (F.size(done) > 0) & (F.element_at(done, -1)["last"] >= x["first"] - 1),
         F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
@@ -99,9 +112,16 @@ def _merged(scans: list[Column]) -> Column:
             F.greatest(F.element_at(done, -1)["last"], x["last"]).alias("last"),
             F.element_at(done, -1)["begin"].alias("begin"),
             F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end"))))).otherwise(F.concat(done, F.array(x))))
-    return F.struct(scans[0]["n_words"].alias("n_words"),
-                    F.array_sort(F.array_distinct(F.flatten(F.array(*[s["item_ids"] for s in scans])))).alias("item_ids"),
-                    merged.alias("hits"))
+    found = stored(found.groupBy(F.col("digest").alias(own)).agg(F.struct(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        merged.alias("hits")).alias("_found")), "benchmark-hits")
+    # Without items, the scan only counts words.
+    counted = docs.withColumn(column, _scanner([], window)(text)).withColumn(own, key)
+    found = found.withColumnRenamed("_found", free := free_name(counted, "_found"))
+    return (counted.join(found, own, "left")
+            .withColumn(column, F.when(F.col(free).isNull(), F.col(column)).otherwise(F.struct(
+                F.col(column)["n_words"].alias("n_words"), F.col(free)["item_ids"].alias("item_ids"),
+                F.col(free)["hits"].alias("hits")))).drop(own, free))
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20,
@@ -115,23 +135,20 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
     other, but item_ids can't name it.
 
     The benchmark is read in parts of at most ``automaton_bytes`` of text (or
-    one item), whose automaton takes some 400 MB.  One part is the rule; for more, the texts are scanned once for
-    each part with the results stored in between, so that no worker ever holds
-    more than one automaton.
+    one item), whose automaton takes some 400 MB.  One part is the rule; for
+    more, the texts are read once for each part, so that no worker ever holds
+    more than one automaton, and the hits are joined back.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // automaton_bytes) or 1
-    kept = docs
-    names = [free_name(docs, f"_scan_{k}") for k in range(parts)]
-    for k, name in enumerate(names):
-        some = items if parts == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k)
-        scan = _scanner([tuple(r) for r in some.collect()], window)
-        kept = kept.withColumn(name, scan(F.col("text").cast("string")))
-        if parts > 1:
-            kept = stored(kept, "scanned")
-    found = F.col(names[0]) if parts == 1 else _merged([F.col(n) for n in names])
-    kept = kept.withColumn(column, found).drop(*names)
+    if parts == 1:
+        # Named anew first, so that the plan runs the scan once.
+        scan = _scanner([tuple(r) for r in items.collect()], window)
+        name = free_name(docs, "_scan")
+        kept = docs.withColumn(name, scan(F.col("text").cast("string"))).withColumn(column, F.col(name)).drop(name)
+    else:
+        kept = _scanned_in_parts(docs, items, parts, window, column)
     n_hit = F.reduce(F.col(column)["hits"], F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
     kept = kept.withColumn(column, F.col(column).withField("n_hit", n_hit))
     n_hit, n_words = F.col(column)["n_hit"], F.col(column)["n_words"]
