@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.storage import stored, with_row_numbers
+
 # Kind, pattern, and the group whose length must reach the minimum.
 PATTERNS = [
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -154,18 +156,27 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_ranks(docs: DataFrame, max_words: int = 50_000) -> dict[str, int]:
-    """Ranks of the built-in words and of the ``max_words`` words that most documents hold, three at least."""
-    rows = (docs.select(docs["text"].cast("string")).mapInArrow(_word_counts, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where("n >= 3")
-            .orderBy(F.desc("n"), "word").limit(max_words).collect())
-    ranks = {r["word"]: rank for rank, r in enumerate(rows, len(COMMON_WORDS) + 1)}
+    """Ranks of the built-in words and of the ``max_words`` words that most documents hold, three at least.
+
+    The words are numbered in order of their frequency before any reach the
+    driver, so it receives no more than ``max_words`` however large the input.
+    """
+    counts = (docs.select(docs["text"].cast("string")).mapInArrow(_word_counts, "word string, n long")
+              .groupBy("word").agg(F.sum("n").alias("n")).where("n >= 3"))
+    numbered = with_row_numbers(stored(counts.select((-F.col("n")).alias("order"), "word"), "word-counts"),
+                                ["order", "word"], "rank")
+    rows = numbered.where(F.col("rank") < max_words).select("word", "rank").collect()
+    ranks = {r["word"]: len(COMMON_WORDS) + 1 + r["rank"] for r in rows}
     return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANK.items()}
 
 
 def scan_secrets(docs: DataFrame, column: str = "secrets") -> DataFrame:
     """``docs`` with an array of spans (kind, start, end) in ``column``, empty where there are none.
 
-    The documents are read once before, to learn their most frequent words.
+    A column of that name is replaced.  A null text has no spans, and repeated
+    rows come out as often as they occur.  The documents are read once before,
+    to learn their 50,000 most frequent words; rarer words are priced like
+    random letters, so a passphrase of rare words counts as a secret.
     """
     ranks = word_ranks(docs)
 
