@@ -1,8 +1,9 @@
 """Removing lines that many documents share, batch after batch.
 
 What earlier batches held is kept as sorted runs of line digests, in levels.
-Each new batch is joined with the runs to tell new lines from known ones, and
-then adds a run of its own.  Once a level holds ``fan_in`` runs, the next batch
+Each new batch is written as a run of its own and joined with the earlier ones
+to tell new lines from known ones.  All runs are bucketed by digest alike, so
+these joins and merges never shuffle them.  Once a level holds ``fan_in`` runs, the next batch
 merges them into one run on the next level, so a store of n batches has about
 log(n) runs.
 """
@@ -28,13 +29,20 @@ def _lines(text: Column) -> Column:
 class LineRuns:
     """The lines of all batches so far: digest, number of documents and their largest id.
 
-    ``path`` is a folder on shared storage.  A manifest table lists the live
-    runs of each version; the newest version counts, so a reader never sees
-    half a change.  Merged runs are left in place for readers of older versions.
+    ``path`` is a folder on shared storage.  Open it again in a later session
+    with the same ``buckets`` to go on where the last one ended.  A manifest
+    table lists the live runs of each version; the newest version counts, so a
+    reader never sees half a change.  Merged runs are left in place for readers
+    of older versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8):
-        self.spark, self.path, self.fan_in = spark, path, fan_in
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8, buckets: int = 64):
+        self.spark, self.path, self.fan_in, self.buckets = spark, path, fan_in, buckets
+        self.table = f"line_runs_{uuid.uuid4().hex[:12]}"
+        location = f"{path}/runs".replace("'", "\\'")
+        spark.sql(f"""CREATE TABLE {self.table} ({RUN_SCHEMA}, run STRING)
+                      USING parquet PARTITIONED BY (run) CLUSTERED BY (line) SORTED BY (line) INTO {buckets} BUCKETS
+                      LOCATION '{location}'""")
         self._append(0, [])  # makes the manifest readable; an older one goes on to count
 
     def _append(self, version: int, runs: list[tuple[str, int, str]]) -> None:
@@ -51,12 +59,14 @@ class LineRuns:
     def read(self, runs: list[str]) -> DataFrame:
         if not runs:
             return self.spark.createDataFrame([], RUN_SCHEMA)
-        return self.spark.read.schema(RUN_SCHEMA).parquet(*(f"{self.path}/{run}" for run in runs))
+        for run in runs:  # an earlier session may have written it
+            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS PARTITION (run = '{run}')")
+        return self.spark.table(self.table).where(F.col("run").isin(runs)).drop("run")
 
     def write(self, lines: DataFrame) -> str:
-        """Write a sorted run; it counts once a manifest names it."""
-        run = f"run-{uuid.uuid4().hex}"
-        lines.repartitionByRange("line").sortWithinPartitions("line").write.parquet(f"{self.path}/{run}")
+        """Write a run, one task for each bucket; it counts once a manifest names it."""
+        run = uuid.uuid4().hex
+        lines.select("line", "docs", "last_id", F.lit(run).alias("run")).write.insertInto(self.table)
         return run
 
     def before(self, batch: str) -> DataFrame:
@@ -85,6 +95,14 @@ class LineRuns:
         self._append(version + 1, [r for r in runs if r[2] != batch] + [(run, 0, batch)])
 
 
+def repeated_lines(lines: DataFrame, earlier: DataFrame, min_docs: int) -> DataFrame:
+    """Those of a batch's lines that ``min_docs`` documents hold by now; last_id is null if an earlier batch held one."""
+    fresh = lines.join(earlier, "line", "left_anti").where(F.col("docs") >= min_docs)
+    known = (lines.join(earlier.groupBy("line").agg(F.sum("docs").alias("before")), "line")
+             .where(F.col("docs") + F.col("before") >= min_docs).select("line", "docs", F.lit(None).cast("long").alias("last_id")))
+    return fresh.unionAll(known)
+
+
 def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 3, min_length: int = 20,
                         batch: str | None = None) -> DataFrame:
     """Remove lines that at least ``min_docs`` documents hold, and add the batch to ``runs``.
@@ -115,12 +133,8 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 3, min_
             .agg(F.count("*").alias("docs"), F.max("doc_id").alias("last_id")))
     batch = batch or uuid.uuid4().hex
     earlier = runs.before(batch)
-    run = runs.write(held)
-    lines = runs.read([run])
-    fresh = lines.join(earlier, "line", "left_anti").where(F.col("docs") >= min_docs)
-    known = (lines.join(earlier.groupBy("line").agg(F.sum("docs").alias("before")), "line")
-             .where(F.col("docs") + F.col("before") >= min_docs).select("line", "docs", F.lit(None).cast("long").alias("last_id")))
-    repeated = stored(fresh.unionAll(known), "repeated-lines")
+    run = runs.write(held.repartition(runs.buckets, "line"))
+    repeated = stored(repeated_lines(runs.read([run]), earlier, min_docs), "repeated-lines")
 
     places = (narrow.select("doc_id", mark.alias("mark"), F.posexplode(keys).alias("at", "key"))
               .where(long_enough(F.col("key"))).select("doc_id", "mark", "at", F.unhex(F.md5("key")).alias("line")))

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.exact_dedup import DigestIndex, drop_copies
-from ledgerlake.llm.line_dedup import LineRuns, drop_repeated_lines
+from ledgerlake.llm.line_dedup import LineRuns, drop_repeated_lines, repeated_lines
 from ledgerlake.llm.simhash import (
     close_fingerprints,
     covering_masks,
@@ -214,6 +214,25 @@ def test_runs_remember_earlier_batches_and_merge_by_level(spark):
     assert sorted(r.docs for r in merged.collect()) == [1, 3]
 
 
+def test_stored_runs_are_joined_and_merged_without_a_shuffle(spark):
+    path = scratch_path(spark, "test-runs")
+    for k in range(2):
+        drop_repeated_lines(docs_frame(spark, [(k, LONG), (k + 10, f"{LONG} and {k}")]), LineRuns(spark, path, buckets=4))
+    runs = LineRuns(spark, path, buckets=4)  # as a later session opens them
+    new, old = [run for run, *_ in runs.live()[1]]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_lines(runs.read([new]), runs.read([old]), min_docs=2)
+        merged = runs.read([new, old]).groupBy("line").count()
+        assert [r.docs for r in found.collect()] == [1]
+        assert sorted(r["count"] for r in merged.collect()) == [1, 1, 2]
+        for df in (found, merged):
+            assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_a_batch_of_lines_can_be_repeated(spark):
     runs = LineRuns(spark, scratch_path(spark, "test-runs"), fan_in=2)
     drop_repeated_lines(docs_frame(spark, [(1, LONG)]), runs, batch="monday").collect()
