@@ -20,6 +20,8 @@ from ledgerlake.llm.storage import free_name, stored
 # Digits, lower-case letters and everything beyond ASCII.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FIRST_CHARACTER = 0x10000  # beyond the surrogates
+# The same rule on UTF-8 bytes: A-Z in lower case, a blank for all that is in no word.
+IN_WORDS = bytes(ord(c) if WORD.fullmatch(c := chr(b).lower()) else 32 for b in range(128)) + bytes(range(128, 256))
 SCAN_TYPE = ("n_words long, item_ids array<string>, hits array<struct<first:int,last:int,begin:int,end:int>>")
 
 
@@ -28,8 +30,9 @@ def lower(text: str | None) -> str:
     return (text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall(lower(text))
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(IN_WORDS).split()
 
 
 class WindowAutomaton:
@@ -38,7 +41,7 @@ class WindowAutomaton:
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         import ahocorasick
 
-        self.characters: dict[str, str] = {}
+        self.characters: dict[bytes, str] = {}
         owners: dict[str, set[str]] = {}
         for item_id, text in items:
             codes = "".join(self.characters.setdefault(w, chr(FIRST_CHARACTER + len(self.characters)))
