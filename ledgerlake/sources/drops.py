@@ -1,19 +1,17 @@
 """Daily order drop files, one row per text line.
 
-Each file is comma-separated text whose first line is a header.  A field
-enclosed in double quotes may hold commas, and a doubled quote inside it
-is one quote; an unquoted ``\\N`` is NULL and an empty field is the empty
-string.  Lines are split with one regular expression on the JVM, so
-parsing is a narrow projection that runs in whole-stage code generation.
+Each file is comma-separated text whose first line is a header.  Parsing a
+line is a narrow projection that runs in whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.sources.feeds import ORDER_COLUMNS
+from ledgerlake.sources.fields import split_fields, unquote
 
 # Columns of the drop-line table.
 DROP_LINE_SCHEMA = T.StructType([
@@ -23,23 +21,9 @@ DROP_LINE_SCHEMA = T.StructType([
     T.StructField("Line", T.StringType()),
 ])
 
-# One field after its separating comma: a quoted field (closed right before
-# a comma or the end of the line) or any run of non-comma characters.  The
-# possessive repeats never backtrack, so a field of any length needs no stack.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
-NULL_MARK = "\\N"
 DROP_FIELDS = len(ORDER_COLUMNS)
 
 
-def _unquote(field: Column) -> Column:
-    """Field text: quotes removed and doubled quotes undone; unquoted \\N is NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return (F.when(field == F.lit(NULL_MARK), F.lit(None).cast("string"))
-            .when(quoted, inner)
-            .otherwise(field))
-
-
 def split_lines(drop_lines: DataFrame) -> DataFrame:
     """Drop-line rows with ``_fields`` (array of texts) and ``_text`` (line without CR).
 
@@ -49,8 +33,7 @@ def split_lines(drop_lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("Line"), "\r\\z", "")
     return (drop_lines.select("DropFile", "LineNo", "ArrivedAt", "Line", text.alias("_text"))
             .where((F.col("LineNo") != 1) & (F.col("_text") != ""))
-            .withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")),
-                                                        F.lit(FIELD_PATTERN), 1)))
+            .withColumn("_fields", split_fields(F.col("_text"))))
 
 
 def parse_drop_lines(drop_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,7 +46,7 @@ def parse_drop_lines(drop_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     split = split_lines(drop_lines)
     good = split.where(F.size("_fields") == DROP_FIELDS)
     rows = good.select("DropFile", "LineNo", "ArrivedAt",
-                       *[_unquote(F.col("_fields")[i]).alias(c) for i, c in enumerate(ORDER_COLUMNS)])
+                       *[unquote(F.col("_fields")[i]).alias(c) for i, c in enumerate(ORDER_COLUMNS)])
     rejects = split.where(F.size("_fields") != DROP_FIELDS).select(
         "DropFile", "LineNo", "Line", F.size("_fields").alias("FieldCount"))
     return rows, rejects

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.session import checkpoint_root
+from ledgerlake.sources.fields import split_fields, unquote
 
 # Column order of each feed, as exported upstream.
 CUSTOMER_COLUMNS = ["CustomerID", "FirstName", "LastName", "Country", "Score"]
@@ -122,41 +123,32 @@ CSV_FILES = {
     "order_archive_feed": "OrdersArchive.csv",
 }
 
-_CORRUPT = "_corrupt_record"
-# A null marker no export contains, so that ``\N`` reaches us as text.
-_NO_NULL_MARKER = "\u0001"
-
 
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
     """(rows, rejected records) of one CSV export with a header line.
 
     Fields are comma-separated; ``"`` encloses a field, which may then hold
     commas and line breaks, and ``""`` is a quote.  A blank field stays ``''``
-    and ``\\N`` is NULL.  A record with fewer or more fields than the header
-    names is rejected whole rather than padded.  Every field, ids included,
-    stays text as written: the load checks judge it.
+    and an unquoted ``\\N`` is NULL.  A record with fewer or more fields than the
+    header names is rejected whole rather than padded.  Every field, ids
+    included, stays text as written: the load checks judge it.
 
     ``path`` may be one file or a folder of files.  Because of the line breaks,
     one task reads each file, so a large export should be a folder.  The parse
-    is checkpointed before the rejects are split off, so later column pruning
-    cannot hide a short record.
+    is checkpointed, so that splitting off the rejects reads no file twice.
     """
     columns = FEED_COLUMNS[name]
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns]
-                          + [T.StructField(_CORRUPT, T.StringType(), True)])
-    parsed = (spark.read.schema(schema)
-              .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
-              .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "").option("maxCharsPerColumn", -1)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT)
-              .csv(path))
+    # A record of more fields than the one declared is delivered as written, which tells a quoted \N from a plain one.
+    records = (spark.read.schema("first string, record string")
+               .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+               .option("maxCharsPerColumn", -1).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "record")
+               .csv(path))
+    record = F.regexp_replace(F.coalesce("record", "first"), r"\A[\r\n]+|[\r\n]+\z", "")
     checkpoint_root(spark)
-    parsed = parsed.checkpoint(eager=True)
-    text = lambda c: F.coalesce(F.col(c), F.lit(""))
-    rows = parsed.where(F.col(_CORRUPT).isNull()).select(
-        *[F.when(text(c) != "\\N", text(c)).alias(c) for c in columns])
-    rejected = parsed.where(F.col(_CORRUPT).isNotNull()).select(
-        F.lit(name).alias("feed"), F.col(_CORRUPT).alias("line"))
-    return rows, rejected
+    parsed = records.select(record.alias("line")).withColumn("fields", split_fields(F.col("line"))).checkpoint(eager=True)
+    complete = F.size("fields") == len(columns)
+    rows = parsed.where(complete).select(*[unquote(F.col("fields")[i]).alias(c) for i, c in enumerate(columns)])
+    return rows, parsed.where(~complete).select(F.lit(name).alias("feed"), "line")
 
 
 def read_csv_feeds(spark: SparkSession, folder: str,

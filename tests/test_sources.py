@@ -27,6 +27,10 @@ def test_csv_blanks_nulls_quotes_and_bad_lines(spark, tmp_path):
         "4,short,row",
         "5,a,b,c,d,extra",
         "x7,Ida,Moe,Peru,10",
+        "",
+        '8,"\\N","two\nlines, one field","a ""b""",\\N',
+        '9,5" pipe,\\n,C:\\N,""',
+        "single",
     ]
     _write_exports(tmp_path, lines)
     feeds, rejected = read_csv_feeds(spark, str(tmp_path))
@@ -35,10 +39,12 @@ def test_csv_blanks_nulls_quotes_and_bad_lines(spark, tmp_path):
         ("1", "Ann", "Lee", "Spain", ""),
         ("2", 'Bo, "Jr"', "Kim", None, "50"),
         ("3", "", "Ray", " USA ", " 49 "),
+        ("8", "\\N", "two\nlines, one field", 'a "b"', None),
+        ("9", '5" pipe', "\\n", "C:\\N", ""),
         ("x7", "Ida", "Moe", "Peru", "10"),
     ]
     bad = sorted(r.line for r in rejected.collect())
-    assert bad == ["4,short,row", "5,a,b,c,d,extra"]
+    assert bad == ["4,short,row", "5,a,b,c,d,extra", "single"]
     assert feeds.orders.count() == 0
 
 
