@@ -12,6 +12,7 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import checks as C
 from ledgerlake.operators import hierarchy as H
@@ -21,6 +22,7 @@ from ledgerlake.operators.silver import silver_tables
 from ledgerlake.plans import analytics as A
 from ledgerlake.plans import changes as X
 from ledgerlake.plans import dashboard as D
+from ledgerlake.plans import exports as E
 from ledgerlake.plans import lifecycle as L
 from ledgerlake.plans import monitoring as M
 from ledgerlake.plans import order_lines as O
@@ -33,7 +35,7 @@ from ledgerlake.plans.warehouse import Warehouse, monthly_summary
 from ledgerlake.streaming import drops_stream as S
 from ledgerlake.streaming.shipment_alerts import current_alerts, start_shipment_alerts
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
-from ledgerlake.sources.feeds import read_csv_feeds, read_employment, read_feed, read_feeds
+from ledgerlake.sources.feeds import FEED_COLUMNS, ORDER_SOURCES, read_csv_feeds, read_employment, read_feed, read_feeds
 
 
 def gold_from_feeds(spark: SparkSession, feed_dir: str, as_of=DEFAULT_AS_OF) -> Gold:
@@ -658,6 +660,28 @@ def changed_feed_rows(spark: SparkSession, feed_dir: str, earlier: str = "order_
     return X.changed_rows(read_feed(spark, feed_dir, earlier), read_feed(spark, feed_dir, later), ["OrderID", "ProductID"])
 
 
+# ----------------------------------------------------------- raw exports
+
+def profile_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What each column of the raw exports holds: nulls, blanks, padding, different values, lengths."""
+    tables = {name: read_feed(spark, feed_dir, name) for name in FEED_COLUMNS}
+    return E.profile(tables | {"employment_feed": read_employment(spark, feed_dir)})
+
+
+def archive_rollover(spark: SparkSession, feed_dir: str, first_open_day: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Move orders from before ``first_open_day`` to the archive; stores and returns both feeds as they are afterwards.
+
+    The given feeds stay as they are.  The archive is written first: a run that
+    breaks off leaves no row out, and repeating it sets both tables right.
+    """
+    wh, feeds = Warehouse(spark), read_feeds(spark, feed_dir)
+    closed = wh.replace("closed_orders", E.closed_orders(feeds.orders, first_open_day))
+    current, archive = E.roll_over(feeds.orders, feeds.orders_archive, closed)
+    archive, current = wh.replace("archived_order_feed", archive), wh.replace("open_order_feed", current)
+    return (current.select(F.lit(ORDER_SOURCES["order_feed"]).alias("Feed"), "*")
+            .unionByName(archive.select(F.lit(ORDER_SOURCES["order_archive_feed"]).alias("Feed"), "*")))
+
+
 # ------------------------------------------------------------- patterns
 
 def sales_cube(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -680,6 +704,11 @@ def frequent_baskets(spark: SparkSession, feed_dir: str, per_thousand: int = 2)
     return T.frequent_baskets(report_gold(spark, feed_dir), per_thousand)
 
 
+def product_recommendations(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFrame:
+    """For each customer, the products to offer next."""
+    return T.product_recommendations(report_gold(spark, feed_dir), k)
+
+
 def returning_buyers_between_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Estimated buyers of any two months and of both, from one stored sketch for each month."""
     wh, source = Warehouse(spark), feeds_fingerprint(spark, feed_dir)

@@ -43,7 +43,20 @@ FREQUENT_BASKETS_SQL = with_model("""
 SELECT items AS Products, count(*) AS Orders, count(*) / (SELECT n FROM total) AS OrderShare
 FROM sets WHERE len(items) >= 3 GROUP BY items HAVING count(*) * 1000 >= 2 * (SELECT n FROM total)""").replace("WITH", "WITH RECURSIVE", 1)
 
+PRODUCT_RECOMMENDATIONS_SQL = with_model("""
+, lines AS (SELECT DISTINCT OrderID, ProductID FROM fact_orders)
+, sold AS (SELECT ProductID, count(*) AS n FROM lines GROUP BY ProductID)
+, pulls AS (SELECT a.ProductID AS q, b.ProductID AS p, CAST(round(count(*)::DECIMAL(18,0) / any_value(n), 6) AS DECIMAL(22,6)) AS pull
+            FROM lines a JOIN lines b ON a.OrderID = b.OrderID AND a.ProductID != b.ProductID JOIN sold ON sold.ProductID = a.ProductID GROUP BY ALL)
+, bought AS (SELECT DISTINCT CustomerID, ProductID FROM fact_orders)
+, scores AS (SELECT CustomerID, p, sum(pull) AS s FROM bought JOIN pulls ON q = ProductID
+             WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.CustomerID = bought.CustomerID AND b.ProductID = p) GROUP BY ALL)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY s DESC, p) AS r FROM scores)
+SELECT CustomerID, CAST(r AS INTEGER) AS Rank, p AS ProductID, Product, CAST(s AS DECIMAL(22,6)) AS Score
+FROM ranked JOIN dim_products ON ProductID = p WHERE r <= 5""")
+
 PATTERN_SQL = {
+    "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "time_to_next_order": TIME_TO_NEXT_ORDER_SQL,
     "unusual_sales_days": UNUSUAL_SALES_DAYS_SQL,

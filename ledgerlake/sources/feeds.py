@@ -33,6 +33,11 @@ FEED_COLUMNS = {
     "order_archive_feed": ORDER_COLUMNS,
 }
 
+EMPLOYMENT_COLUMNS = ["EmployeeID", "HireDate", "LeaveDate"]
+
+# All exports whose columns are profiled: the five feeds and payroll's stretches of employment.
+PROFILED_COLUMNS = {**FEED_COLUMNS, "employment_feed": EMPLOYMENT_COLUMNS}
+
 # Key columns that upstream already delivers as integers.
 FEED_ID_COLUMNS = {
     "customer_feed": ["CustomerID"],
