@@ -7,7 +7,7 @@ streaming queries read it:
   latest valid version of every (OrderID, ProductID) in Spark's state store
   (a ``max`` over a struct led by ArrivedAt, DropFile, LineNo, so a file
   that arrives late still loses to newer ones), and writes the versions
-  changed by each micro-batch to ``current/batch=<id>``;
+  changed by each micro-batch to a table that is merged now and then;
 * the **rejects** query appends malformed and invalid lines to ``rejects``.
 
 Daily sales are an aggregate over the current lines, so a replaced version
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.gold import ORDER_KEY, Gold
 from ledgerlake.operators.merge import DROP_ORDER, judge_drop_rows
 from ledgerlake.sources.drops import DROP_LINE_SCHEMA, parse_drop_lines
+from ledgerlake.streaming.batches import BatchTable
 
 CURRENT_COLUMNS = ["OrderID", "ProductID", "CustomerID", "SalesPersonID", "OrderDate", "ShipDate",
                    "OrderStatus", "Quantity", "Sales", "ArrivedAt"]
@@ -54,21 +55,23 @@ def _rejects(judged: DataFrame, malformed: DataFrame) -> DataFrame:
                          .select("DropFile", "LineNo", "reason", F.lit(None).cast("string").alias("Line"))))
 
 
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return write
+def latest_of_each(versions: DataFrame) -> DataFrame:
+    """Per order line, the version that came last."""
+    return (versions.groupBy(*ORDER_KEY).agg(F.max(F.struct(*[F.col(c) for c in _VERSION_FIELDS])).alias("_v"))
+            .select(*ORDER_KEY, *[F.col("_v")[c].alias(c) for c in _VERSION_FIELDS]))
+
+
+def version_table(spark: SparkSession, out_root: str) -> BatchTable:
+    """The changed versions that each micro-batch wrote."""
+    return BatchTable(spark, out_root, "current", latest_of_each)
 
 
 def start_version_queries(lines: DataFrame, dims: Gold, out_root: str,
                           available_now: bool = True):
     """Start the versions and rejects queries; returns both StreamingQuery handles."""
     judged, malformed = judged_stream(lines, dims)
-    valid = judged.where(F.col("reason").isNull())
-    latest = (valid.groupBy(*ORDER_KEY)
-              .agg(F.max(F.struct(*[F.col(c) for c in _VERSION_FIELDS])).alias("_v"))
-              .select(*ORDER_KEY, *[F.col("_v")[c].alias(c) for c in _VERSION_FIELDS]))
-    versions = latest.writeStream.outputMode("update").foreachBatch(_write_batch(f"{out_root}/current"))
+    latest, table = latest_of_each(judged.where(F.col("reason").isNull())), version_table(lines.sparkSession, out_root)
+    versions = latest.writeStream.outputMode("update").foreachBatch(table.write)
     rejects = _rejects(judged, malformed).writeStream.format("parquet").outputMode("append")
     versions = versions.option("checkpointLocation", f"{out_root}/_checkpoints/versions")
     rejects = rejects.option("checkpointLocation", f"{out_root}/_checkpoints/rejects")
@@ -80,11 +83,7 @@ def start_version_queries(lines: DataFrame, dims: Gold, out_root: str,
 
 def current_order_lines(spark: SparkSession, out_root: str) -> DataFrame:
     """The kept version of every order line, from the versions query's output."""
-    written = spark.read.parquet(f"{out_root}/current")
-    return (written.groupBy(*ORDER_KEY)
-            .agg(F.max(F.struct(*[F.col(c) for c in _VERSION_FIELDS])).alias("_v"))
-            .select(*[F.col(c) if c in ORDER_KEY else F.col("_v")[c].alias(c)
-                      for c in CURRENT_COLUMNS]))
+    return version_table(spark, out_root).read().select(*CURRENT_COLUMNS)
 
 
 def daily_sales(current: DataFrame) -> DataFrame:
