@@ -78,3 +78,11 @@ def test_similar_customers_equal_a_comparison_of_all_pairs(spark, sf0001):
     customers = spark.createDataFrame(people, "CustomerID long, FullName string")
     got = {r.CustomerID: tuple(r)[1:] for r in T.similar_customers(Gold(customers, None, None, None)).collect()}
     assert got == want and sum(n > 0 for n, *_ in want.values()) >= 5
+
+
+def test_names_with_one_piece_in_common_are_not_compared(spark):
+    # Made-up names: all end alike, and only the last two are nearly the same.
+    names = [f"{a}{b}{a}{c}mann" for a in "bdfgk" for b in "aeiou" for c in "lnrst"] + ["margarethe wagenmann", "margarethe wagenman"]
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    assert [(r.a, r.b) for r in T.similar_names(frame, 0.9).where("a > b").collect()] == [("margarethe wagenmann", "margarethe wagenman")]
+    assert T.likely_pairs(frame, 0.9).count() < len(names)
