@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlake.operators.gold import single_version_orders
+from ledgerlake.operators.silver import tagged_order_feeds
 from ledgerlake.plans import jobs
+from ledgerlake.sources.feeds import read_feeds
 
 REPORTS = ["business_kpis", "sales_by_country", "category_contribution", "salesperson_yoy",
            "segment_revenue", "customer_rank_in_segment", "dash_kpis", "top_products",
@@ -47,3 +50,9 @@ def test_the_dimension_is_broadcast_never_the_fact(spark, sf001, name):
 
 def test_sales_by_status_scans_the_fact_once(spark, sf001):
     assert _plan(jobs.sales_by_status(spark, sf001)).count("Sales:decimal(12,2)") == 1
+
+
+def test_order_lines_are_shuffled_once_to_judge_their_keys(spark, sf001):
+    feeds = read_feeds(spark, sf001)
+    plan = _plan(single_version_orders(tagged_order_feeds(feeds.orders, feeds.orders_archive)))
+    assert plan.count("Exchange") == 1
