@@ -86,3 +86,9 @@ def test_names_with_one_piece_in_common_are_not_compared(spark):
     frame = spark.createDataFrame([(n,) for n in names], "name string")
     assert [(r.a, r.b) for r in T.similar_names(frame, 0.9).where("a > b").collect()] == [("margarethe wagenmann", "margarethe wagenman")]
     assert T.likely_pairs(frame, 0.9).count() < len(names)
+
+
+def test_the_cube_adds_up_counts_and_not_sets_of_orders(spark, sf001):
+    plan = jobs.sales_cube(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert len(expanded) == 1 and "OrderID" not in expanded[0] and "CustomerID" not in expanded[0]
