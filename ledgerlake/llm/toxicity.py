@@ -45,6 +45,9 @@ SHRINK = 4.0  # documents' worth of prior belief in each measured share
 # Ordinary words close to a term that don't yet speak against its misspellings: more texts hold more rare words.
 NEIGHBOURS = 2.0
 TEXTS_PER_NEIGHBOUR = 2000
+# What a worker keeps at most of the words and automaton states met so far; beyond that it starts afresh.
+KEPT_WORDS = 100_000
+KEPT_STATES = 20_000
 
 
 def allowed_errors(term: str) -> int:
@@ -161,8 +164,10 @@ class ToxicityModel:
 
     def hits(self, text: str) -> list[tuple[str, str, int, bool]]:
         """Each distinct word that matches, with its term, the errors and whether it is only ever quoted."""
-        if len(self.seen) > 400_000:
+        if len(self.seen) > KEPT_WORDS:
             self.seen.clear()
+        if len(self.automaton.places) > KEPT_STATES:
+            self.automaton = LexiconAutomaton(sorted(self.terms))
         seen, found, text = self.seen, {}, text.lower()
         marked = list(marked_words(text))
         for word in {*WORD.findall(text), *(text[begin:end] for begin, end in marked)}:
