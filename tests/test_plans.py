@@ -56,3 +56,8 @@ def test_order_lines_are_shuffled_once_to_judge_their_keys(spark, sf001):
     feeds = read_feeds(spark, sf001)
     plan = _plan(single_version_orders(tagged_order_feeds(feeds.orders, feeds.orders_archive)))
     assert plan.count("Exchange") == 1
+
+
+def test_order_lines_meet_only_the_keys_that_dimensions_lack(spark, sf0001):
+    plan = jobs.gold_from_raw(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan and plan.count("Repartition 4") == 3
