@@ -16,19 +16,28 @@ from ledgerlake.plans.order_lines import line_versions
 from ledgerlake.plans.reports import MONEY_SUM
 
 MONTH = ["OrderYear", "OrderMonth"]
+# What the monthly figures need of an order line.
+MONTHLY_VALUES = ["OrderDate", "Quantity", "Sales"]
 
 
-def presence_changes(moves: DataFrame, group: list[str], at: str) -> DataFrame:
+def presence_changes(moves: DataFrame, group: list[str], at: str, totals: tuple[str, ...] = ()) -> DataFrame:
     """How the number of distinct orders in a group changes at each time.
 
     ``moves`` has the group's columns, OrderID, ``at`` and ``lines``: how many
     lines the order gains or loses then.  An order counts from its first line
     to its last, so only times at which it comes or goes add to ``orders``.
+    Columns named in ``totals`` are added up on the way, so that ``moves`` is
+    computed once.
+
+    Moves are short and compress well, so the number of tasks is fixed: going by
+    size alone, Spark would fill the memory of a few.
     """
+    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     so_far = Window.partitionBy(*group, "OrderID").orderBy(F.col(at).asc_nulls_first())
-    held = moves.groupBy(*group, "OrderID", at).agg(F.sum("lines").alias("n")).withColumn("held", F.sum("n").over(so_far))
+    held = (moves.repartition(tasks, *group, "OrderID").groupBy(*group, "OrderID", at).agg(F.sum("lines").alias("n"), *[F.sum(c).alias(c) for c in totals])
+            .withColumn("held", F.sum("n").over(so_far)))
     change = (F.col("held") > 0).cast("int") - (F.col("held") - F.col("n") > 0).cast("int")
-    return held.groupBy(*group, at).agg(F.sum(change).alias("orders"))
+    return held.groupBy(*group, at).agg(F.sum(change).alias("orders"), F.sum("n").alias("lines"), *[F.sum(c).alias(c) for c in totals])
 
 
 def monthly_changes(fact: DataFrame, drops: DataFrame) -> DataFrame:
@@ -38,12 +47,11 @@ def monthly_changes(fact: DataFrame, drops: DataFrame) -> DataFrame:
     added to the month it is in now.  Of the fact, only lines of the keys and
     orders that the drops touch take part.
     """
-    values = ["OrderDate", "Quantity", "Sales"]
     replaced = fact.join(drops.select(*ORDER_KEY).distinct(), ORDER_KEY, "left_semi")
     # The state after a day is the version that arrived last by then; lines of the fact come first, without a day.
-    states = (line_versions(replaced, drops).groupBy(*ORDER_KEY, utc_date("ArrivedAt").alias("DropDay"))
-              .agg(F.max(F.struct(*DROP_ORDER, *values)).alias("_v")).select(*ORDER_KEY, "DropDay", F.struct(
-                  *[F.col("_v")[c].alias(c) for c in values]).alias("now")))
+    states = (line_versions(replaced, drops, MONTHLY_VALUES).groupBy(*ORDER_KEY, utc_date("ArrivedAt").alias("DropDay"))
+              .agg(F.max(F.struct(*DROP_ORDER, *MONTHLY_VALUES)).alias("_v")).select(*ORDER_KEY, "DropDay", F.struct(
+                  *[F.col("_v")[c].alias(c) for c in MONTHLY_VALUES]).alias("now")))
     by_day = Window.partitionBy(*ORDER_KEY).orderBy(F.col("DropDay").asc_nulls_first())
     sides = states.withColumn("before", F.lag("now").over(by_day)).where("DropDay IS NOT NULL").select(
         "OrderID", "DropDay", F.explode(F.array(F.struct(F.lit(1).alias("lines"), F.col("now").alias("v")),
@@ -54,9 +62,8 @@ def monthly_changes(fact: DataFrame, drops: DataFrame) -> DataFrame:
     touched = moves.select("OrderID", *MONTH).distinct()
     at_first = (fact.select("OrderID", *MONTH).join(touched, ["OrderID", *MONTH], "left_semi")
                 .select("OrderID", F.lit(None).cast("date").alias("DropDay"), *MONTH, F.lit(1).alias("lines")))
-    orders = presence_changes(moves.select(*at_first.columns).unionByName(at_first), MONTH, "DropDay").where("DropDay IS NOT NULL")
-    sums = moves.groupBy("DropDay", *MONTH).agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
-    return (sums.join(orders, ["DropDay", *MONTH]).where("orders != 0 OR units != 0 OR sales != 0")
+    changes = presence_changes(moves.unionByName(at_first, allowMissingColumns=True), MONTH, "DropDay", ("units", "sales"))
+    return (changes.where("DropDay IS NOT NULL AND (orders != 0 OR units != 0 OR sales != 0)")
             .select("DropDay", *MONTH, F.col("orders").cast("bigint").alias("OrdersChange"),
                     F.col("units").cast("bigint").alias("QuantityChange"), F.col("sales").cast(MONEY_SUM).alias("SalesChange")))
 
@@ -69,29 +76,29 @@ def monthly_with_changes(summary: DataFrame, changes: DataFrame) -> DataFrame:
             .where("TotalOrders > 0"))
 
 
-def order_states(history: DataFrame, dates: list[dt.date]) -> DataFrame:
+def order_states(history: DataFrame, dates: list[dt.date], statuses: DataFrame | None = None) -> DataFrame:
     """Orders, units and sales per status as they stood at the end of each date (UTC).
 
     ``history`` has one row for each version of an order line with the time from
     and until which it was valid.  A version enters the figures at the first
     date that sees it and leaves at the first that doesn't, so its cost does not
     grow with the dates between; running sums over the few rows for each date
-    and status do the rest.
+    and status do the rest.  ``statuses`` is a spelling map of all statuses; by
+    default it is made from ``history``, which is then computed twice.
     """
     days = F.array(*[F.lit(d) for d in sorted(set(dates))]).cast("array<date>")
     first_from = lambda day: F.array_min(F.filter(days, lambda d: d >= day))
     enters = F.when(F.col("ValidFrom").isNull(), F.array_min(days)).otherwise(first_from(utc_date("ValidFrom")))
     leaves = F.when(F.col("ValidTo").isNotNull(), first_from(utc_date("ValidTo")))
     rows = canonicalize(history.select("OrderID", "OrderStatus", "Quantity", "Sales", enters.alias("enters"), leaves.alias("leaves"))
-                        .where("enters IS NOT NULL AND NOT enters <=> leaves"), "OrderStatus")
+                        .where("enters IS NOT NULL AND NOT enters <=> leaves"), "OrderStatus", statuses)
     moves = rows.select("OrderID", "OrderStatus", "Quantity", "Sales", F.explode(F.array(
         F.struct(F.col("enters").alias("StateDate"), F.lit(1).alias("lines")),
-        F.struct(F.col("leaves").alias("StateDate"), F.lit(-1).alias("lines")))).alias("m")).select("*", "m.*").where("StateDate IS NOT NULL")
-    sums = moves.groupBy("OrderStatus", "StateDate").agg(
-        F.sum("lines").alias("lines"), F.sum(F.col("lines") * F.col("Quantity")).alias("units"),
-        F.sum(F.col("lines") * F.col("Sales")).alias("sales"))
+        F.struct(F.col("leaves").alias("StateDate"), F.lit(-1).alias("lines")))).alias("m")).select(
+            "OrderID", "OrderStatus", "m.*", (F.col("m.lines") * F.col("Quantity")).alias("units"),
+            (F.col("m.lines") * F.col("Sales")).alias("sales")).where("StateDate IS NOT NULL")
     by_date = Window.partitionBy("OrderStatus").orderBy("StateDate")
-    levels = (sums.join(presence_changes(moves, ["OrderStatus"], "StateDate"), ["OrderStatus", "StateDate"])
+    levels = (presence_changes(moves, ["OrderStatus"], "StateDate", ("units", "sales"))
               .select("OrderStatus", "StateDate", F.lead("StateDate").over(by_date).alias("_next"),
                       *[F.sum(c).over(by_date).alias(c) for c in ("lines", "orders", "units", "sales")]).where("lines > 0"))
     until_next = F.filter(days, lambda d: (d >= F.col("StateDate")) & (F.col("_next").isNull() | (d < F.col("_next"))))

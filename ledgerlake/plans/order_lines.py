@@ -81,31 +81,33 @@ def products_bought_together(gold: Gold) -> DataFrame:
                      / (F.col("OrdersA").cast("double") * F.col("OrdersB"))).alias("Lift")))
 
 
-def line_versions(fact: DataFrame, drops: DataFrame) -> DataFrame:
+def line_versions(fact: DataFrame, drops: DataFrame, columns: list[str] = VERSION_COLUMNS) -> DataFrame:
     """The fact's lines and all valid drop rows; fact lines have no ArrivedAt and come first."""
-    first = fact.select(*ORDER_KEY, *VERSION_COLUMNS, *[F.lit(None).cast(drops.schema[c].dataType).alias(c) for c in DROP_ORDER])
-    return first.unionByName(drops.select(*ORDER_KEY, *VERSION_COLUMNS, *DROP_ORDER))
+    first = fact.select(*ORDER_KEY, *columns, *[F.lit(None).cast(drops.schema[c].dataType).alias(c) for c in DROP_ORDER])
+    return first.unionByName(drops.select(*ORDER_KEY, *columns, *DROP_ORDER))
 
 
-def order_line_history(fact: DataFrame, drops: DataFrame) -> DataFrame:
+def order_line_history(fact: DataFrame, drops: DataFrame, columns: list[str] = VERSION_COLUMNS) -> DataFrame:
     """Every version of each order line with the time from and until which it was valid.
 
     ``drops`` holds the valid drop rows.  Of rows that arrived together the last
     one counts, and a version that changes nothing is left out.  Lines of the
     fact that no drop touches have one version and are appended as they are.
+    With fewer ``columns``, a version is what differs in these, and only they are
+    carried along.
     """
-    values, keys = F.struct(*VERSION_COLUMNS), drops.select(*ORDER_KEY).distinct()
+    values, keys = F.struct(*columns), drops.select(*ORDER_KEY).distinct()
     replaced, untouched = (fact.join(keys, ORDER_KEY, how) for how in ("left_semi", "left_anti"))
-    arrived = line_versions(replaced, drops).groupBy(*ORDER_KEY, "ArrivedAt").agg(
-        F.max(F.struct("DropFile", "LineNo", *VERSION_COLUMNS)).alias("_v")).select(*ORDER_KEY, "ArrivedAt", "_v.*")
+    arrived = line_versions(replaced, drops, columns).groupBy(*ORDER_KEY, "ArrivedAt").agg(
+        F.max(F.struct("DropFile", "LineNo", *columns)).alias("_v")).select(*ORDER_KEY, "ArrivedAt", "_v.*")
     by_time = Window.partitionBy(*ORDER_KEY).orderBy(F.col("ArrivedAt").asc_nulls_first())
     changed = (arrived.withColumn("_n", F.row_number().over(by_time)).withColumn("_before", F.lag(values).over(by_time))
                .where((F.col("_n") == 1) | ~values.eqNullSafe(F.col("_before"))))
     versions = changed.select(*ORDER_KEY, F.row_number().over(by_time).alias("Version"), F.col("ArrivedAt").alias("ValidFrom"),
-                              F.lead("ArrivedAt").over(by_time).alias("ValidTo"), *VERSION_COLUMNS)
+                              F.lead("ArrivedAt").over(by_time).alias("ValidTo"), *columns)
     never = F.lit(None).cast("timestamp")
     return versions.unionByName(untouched.select(*ORDER_KEY, F.lit(1).alias("Version"), never.alias("ValidFrom"),
-                                                 never.alias("ValidTo"), *VERSION_COLUMNS))
+                                                 never.alias("ValidTo"), *columns))
 
 
 def drop_status_changes(fact: DataFrame, drops: DataFrame, drop_lines: DataFrame) -> DataFrame:

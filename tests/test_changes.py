@@ -8,8 +8,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import spelling_map
 from ledgerlake.plans import jobs
 from ledgerlake.plans.changes import changed_rows, monthly_changes, order_states
+from ledgerlake.plans.order_lines import order_line_history
 from ledgerlake.plans.warehouse import Warehouse, monthly_summary
 
 
@@ -108,3 +110,14 @@ def test_changed_feed_rows_of_the_tables(spark, sf0001):
         k = (r.OrderID, r.ProductID)
         differ = [c for i, c in enumerate(names) if {x[i] for x in was.get(k, ())} != {x[i] for x in now.get(k, ())}]
         assert r.ChangedColumns == (differ if r.Change == "CHANGED" else [])
+
+
+def test_order_states_read_the_history_once(spark):
+    drops = lines(spark, [(1, 1, dt.date(2025, 7, 1), 5, 2, 1), (1, 1, dt.date(2025, 7, 2), 5, 3, 1), (1, 1, dt.date(2025, 7, 2), 6, 4, 1)])
+    fact = lines(spark, [(2, 1, dt.date(2025, 7, 1), 3, None, None)])
+    history = order_line_history(fact, drops, ["OrderStatus", "Quantity", "Sales"]).cache()
+    assert rows(history.select("OrderID", "Version", "Quantity")) == [(1, 1, 5), (1, 2, 6), (2, 1, 3)]  # another date is no new version here
+    statuses = spelling_map(history, "OrderStatus").cache()
+    states = order_states(history, [dt.date(2025, 8, 1), dt.date(2025, 8, 4)], statuses)
+    assert rows(states) == [(dt.date(2025, 8, 1), "x", 1, 3, Decimal("3.00")), (dt.date(2025, 8, 4), "x", 2, 9, Decimal("9.00"))]
+    assert states._jdf.queryExecution().withCachedData().collectLeaves().size() == 2
