@@ -61,3 +61,8 @@ def test_order_lines_are_shuffled_once_to_judge_their_keys(spark, sf001):
 def test_order_lines_meet_only_the_keys_that_dimensions_lack(spark, sf0001):
     plan = jobs.gold_from_raw(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" not in plan and plan.count("Repartition 4") == 3
+
+
+def test_purchases_meet_pulls_in_a_fixed_number_of_tasks(spark, sf0001):
+    plan = jobs.product_recommendations(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [bought") == 2
