@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.operators.gold import single_version_orders
+from ledgerlake.operators.quarantine import order_rejects
 from ledgerlake.operators.silver import tagged_order_feeds
 from ledgerlake.plans import jobs
 from ledgerlake.sources.feeds import read_feeds
@@ -63,6 +64,14 @@ def test_order_lines_meet_only_the_keys_that_dimensions_lack(spark, sf0001):
     assert "LeftSemi" not in plan and plan.count("Repartition 4") == 3
 
 
+def test_rejected_order_lines_are_found_without_shuffling_their_texts(spark, sf0001):
+    feeds = read_feeds(spark, sf0001)
+    rejects = order_rejects(feeds.orders, feeds.orders_archive, jobs.report_gold(spark, sf0001))
+    plan = rejects._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "ShipAddress" in line and ("Aggregate" in line or "Window" in line)]
+    assert plan.count("Window [") == 1
+
+
 def test_purchases_meet_pulls_in_a_fixed_number_of_tasks(spark, sf0001):
     plan = jobs.product_recommendations(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression [bought") == 2
