@@ -147,3 +147,13 @@ def test_rows_without_a_key_are_set_aside(spark, tmp_path):
     rejected = wh.refresh_with_quarantine(_feeds(spark, rows)).collect()
     assert sorted(tuple(r) for r in rejected) == [
         ("customer_feed", None, None, "missing_value"), ("order_feed", None, 100, "missing_value")]
+
+
+def test_a_served_fact_is_published_without_a_copy(spark, sf0001, tmp_path):
+    wh, gold = Warehouse(spark, str(tmp_path), "ledgerlake_served"), jobs.report_gold(spark, sf0001)
+    wh.publish_gold(gold, "these feeds")
+    (_, own), (folder, years) = wh._fact_folders()
+    assert own == [] and folder == gold.fact_folder and years
+    assert wh.read("fact_orders").exceptAll(gold.fact).isEmpty() and wh.read("fact_orders").count() == gold.fact.count()
+    view = spark.table("ledgerlake_served.vw_monthly_sales_summary")
+    assert sorted(map(tuple, view.collect())) == sorted(map(tuple, wh.monthly_view().collect()))
